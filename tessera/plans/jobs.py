@@ -107,7 +107,11 @@ def bronze_ingest_job(spark: SparkSession, root: str, out: str, spec: ProductSpe
     done = partition_values(spark, f"{out}/bronze/manifest", "run_id")
     runs = chain.ingest_runs.filter(~F.col("run_id").isin(*done)) if done else chain.ingest_runs
     pending = runs.select("run_id")
-    landed = chain.landed.join(F.broadcast(pending), "run_id", "left_semi")
+    # A Bronze partition appears only when its write commits, so an existing one is a
+    # completely landed run: it is never written again (a failed run is only re-gated).
+    stored_runs = partition_values(spark, f"{out}/bronze/pages", "run_id")
+    to_land = pending.filter(~F.col("run_id").isin(*stored_runs)) if stored_runs else pending
+    landed = chain.landed.join(F.broadcast(to_land), "run_id", "left_semi")
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(f"{out}/bronze/pages"))
     # Gate what was landed, reading Bronze back so the verdict describes the stored pages.
