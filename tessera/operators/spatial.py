@@ -29,14 +29,36 @@ def _with_xyz(df: DataFrame, lon: str, lat: str) -> DataFrame:
     return df.withColumns({"_x": x, "_y": y, "_z": z})
 
 
+def base_cell_size(refs: DataFrame, per_cell: float = 4.0) -> float:
+    """Cell edge giving about ``per_cell`` reference points per cell over the points' extent.
+
+    Points lie on a surface, so the count per cell scales with the covered area; the area
+    is taken from the longitude/latitude bounding box (in radians, on the unit sphere).
+    """
+    import math
+
+    b = refs.agg(F.count(F.lit(1)).alias("n"),
+                 F.min("r_lon").alias("lo_lon"), F.max("r_lon").alias("hi_lon"),
+                 F.min("r_lat").alias("lo_lat"), F.max("r_lat").alias("hi_lat")).first()
+    if not b["n"]:
+        return 2.0
+    dlon = math.radians(b["hi_lon"] - b["lo_lon"]) or 1e-6
+    dlat = math.radians(b["hi_lat"] - b["lo_lat"]) or 1e-6
+    area = dlon * dlat * max(0.05, math.cos(math.radians((b["hi_lat"] + b["lo_lat"]) / 2)))
+    return min(2.0, max(1e-7, math.sqrt(per_cell * area / b["n"])))
+
+
 def nearest(queries: DataFrame, refs: DataFrame, qid: str, rid: str, partition: list[str],
-            tie: str, exclude_same_point: bool = False, base_cell: float = 0.002) -> DataFrame:
+            tie: str, exclude_same_point: bool = False) -> DataFrame:
     """Exact nearest reference point for every query point.
 
     ``queries``: ``qid, *partition, longitude, latitude``; ``refs``: ``rid, *partition,
     longitude, latitude, tie``. Returns ``qid, rid, tie, distance_km`` for queries that have
     a candidate; the minimum is by ``(distance_km, tie)``. With ``exclude_same_point`` a
     reference at exactly the query's coordinates is never a candidate.
+
+    The first cell size is derived from the density of the reference points, so most
+    queries are settled at the first level; each level's leftovers are checkpointed.
     """
     q = _with_xyz(queries.select(qid, *partition, F.col("longitude").alias("q_lon"),
                                  F.col("latitude").alias("q_lat")), "q_lon", "q_lat")
@@ -44,7 +66,7 @@ def nearest(queries: DataFrame, refs: DataFrame, qid: str, rid: str, partition:
                               F.col("latitude").alias("r_lat")), "r_lon", "r_lat")
     q, r = cut_lineage(q), cut_lineage(r)
     results = []
-    size = base_cell
+    size = base_cell_size(r)
     pending = q
     while True:
         last = size >= 2.0
@@ -64,15 +86,17 @@ def nearest(queries: DataFrame, refs: DataFrame, qid: str, rid: str, partition:
         best = (cand.groupBy(qid)
                 .agg(F.min(F.struct("distance_km", tie, rid)).alias("b"))
                 .select(qid, "b.*"))
-        bound_km = chord_to_km(size)
         if last:
             results.append(best)
             break
+        # Anything outside the 27-cell block is more than one cell edge away (as a chord).
         best = cut_lineage(best)
-        done = best.filter(F.col("distance_km") <= F.lit(bound_km * (1 - 1e-9)))
+        done = best.filter(F.col("distance_km") <= F.lit(chord_to_km(size) * (1 - 1e-9)))
         results.append(done)
         pending = cut_lineage(pending.join(done.select(qid), qid, "left_anti"))
-        size *= 4.0
+        if pending.isEmpty():
+            break
+        size = min(2.0, size * 4.0)
     out = results[0]
     for extra in results[1:]:
         out = out.unionByName(extra)
@@ -81,6 +105,7 @@ def nearest(queries: DataFrame, refs: DataFrame, qid: str, rid: str, partition:
 
 def nearest_other_object(points: DataFrame) -> DataFrame:
     """For each object (``object_id, longitude, latitude``), the nearest other object."""
+    points = cut_lineage(points.select("object_id", "longitude", "latitude"))
     places = (points.groupBy("longitude", "latitude")
               .agg(F.count(F.lit(1)).alias("n"), F.min("object_id").alias("min_id")))
     # Second smallest id at a shared place: the smallest id above the first.
@@ -121,6 +146,8 @@ def duplicate_locations(rows: DataFrame) -> DataFrame:
 
 def city_suggestions(silver: DataFrame, spec_ok: str = "OK", spec_warning: str = "WARNING") -> DataFrame:
     """Nearest same-state OK row's city for every WARNING row (ties by smallest city)."""
+    silver = cut_lineage(silver.select("ingest_run_id", "page_no", "position", "chapter_id", "city",
+                                       "state", "longitude", "latitude", "dq_status"))
     train = silver.filter((F.col("dq_status") == spec_ok) & F.col("city").isNotNull())
     # Several training rows at one place: the smallest city wins any tie there.
     places = (train.groupBy("state", "longitude", "latitude").agg(F.min("city").alias("city"))

@@ -33,12 +33,15 @@ from tessera.operators import changefeed as cf
 from tessera.operators import checks, grading, metrics
 from tessera.plans.chain import SnapshotChain, job_clock
 from tessera.session import scratch_folder
+from tessera.sources import pages as pg
+from tessera.sources.envelope import with_envelope_status
 from tessera.sources.tables import read_table
 from tessera.spec import GOLD_V1_COLUMNS, SPEC, ProductSpec
 
 log = logging.getLogger(__name__)
 
-PAGES_DDL = "run_id string, page_no int, page_id bigint, requested_at timestamp, body string"
+PAGES_DDL = ("run_id string, page_no int, page_id bigint, requested_at timestamp, body string, "
+             "parse_status string, feature_count bigint")
 MANIFEST_DDL = ("run_id string, ingest_timestamp_utc timestamp, record_count bigint, source string, "
                 "states array<string>")
 SILVER_EXTRA = ("object_id",)
@@ -111,20 +114,19 @@ def bronze_ingest_job(spark: SparkSession, root: str, out: str, spec: ProductSpe
     # completely landed run: it is never written again (a failed run is only re-gated).
     stored_runs = partition_values(spark, f"{out}/bronze/pages", "run_id")
     to_land = pending.filter(~F.col("run_id").isin(*stored_runs)) if stored_runs else pending
-    landed = chain.landed.join(F.broadcast(to_land), "run_id", "left_semi")
+    landed = with_envelope_status(chain.landed.join(F.broadcast(to_land), "run_id", "left_semi"))
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(f"{out}/bronze/pages"))
-    # Gate what was landed, reading Bronze back so the verdict describes the stored pages.
-    bronze = _read_partitioned(spark, f"{out}/bronze/pages", PAGES_DDL, "run_id")
-    bronze = bronze.join(F.broadcast(pending), "run_id", "left_semi")
-    stored = SnapshotChain(spark, root, spec, pages=bronze.withColumn("http_status", F.lit(200)))
-    stored.__dict__["ingest_runs"] = runs
-    gate = stored.gate.persist(StorageLevel.MEMORY_AND_DISK)
+    # Gate what was landed, from the stored pages' status columns (no body is read again).
+    stored = (_read_partitioned(spark, f"{out}/bronze/pages", PAGES_DDL, "run_id")
+              .select("run_id", "page_no", "parse_status", "feature_count")
+              .join(F.broadcast(pending), "run_id", "left_semi"))
+    gate = pg.run_gate(stored, runs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         failed = gate.filter(F.col("verdict") == "FAIL").select("run_id", "reason").collect()
         for row in failed:
             log.error("run %s failed its batch gate: %s", row["run_id"], row["reason"])
-        manifest = stored.manifest
+        manifest = pg.run_manifest(gate, runs)
         (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(f"{out}/bronze/manifest"))
         if strict and failed:

@@ -225,6 +225,27 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
+def _classify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        statuses, counts = [], []
+        for body in batch.column("body").to_pylist():
+            status, spans = scan_body(body)
+            statuses.append(status)
+            counts.append(len(spans) if status in (STATUS_OK, STATUS_EMPTY) else 0)
+        yield (batch.append_column("parse_status", pa.array(statuses, pa.string()))
+               .append_column("feature_count", pa.array(counts, pa.int64())))
+
+
+def with_envelope_status(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``parse_status`` and ``feature_count`` appended; other columns unchanged.
+
+    Used when landing, so the batch gate can later read two narrow columns instead of
+    parsing the bodies again.
+    """
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema.fields)
+    return pages.mapInArrow(_classify_batches, ddl + ", parse_status string, feature_count bigint")
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per input page: ``run_id, page_no, page_id, parse_status, feature_count, features``.
 
