@@ -135,3 +135,25 @@ def quality_regressions(graded_rows: DataFrame, successful: DataFrame, spec: Pro
     return (latest.join(before, "object_id").filter(F.col("now") > F.col("was"))
             .select("object_id", F.element_at(names, F.col("was") + 1).alias("previous_outcome"),
                     F.element_at(names, F.col("now") + 1).alias("latest_outcome")))
+
+
+def reconcile_snapshot_with_feed(snapshot_rows: DataFrame, feed_state: DataFrame,
+                                 spec: ProductSpec = SPEC) -> DataFrame:
+    """Per object: only_snapshot, only_feed, same (its one snapshot tuple equals the feed's) or differs."""
+    snap = (snapshot_rows.filter(F.col("object_id").isNotNull()).select("object_id", *TUPLE).distinct())
+    feed = feed_state.filter(F.col("state").isin(*spec.scope)).select(
+        "object_id", *[F.col(c).alias("f_" + c) for c in TUPLE])
+    equal = F.lit(True)
+    for col in TUPLE:
+        equal = equal & F.col(col).eqNullSafe(F.col("f_" + col))
+    per = (snap.join(feed, "object_id", "left")
+           .groupBy("object_id")
+           .agg(F.count(F.lit(1)).alias("tuples"), F.max(equal).alias("any_equal"),
+                F.max(F.col("f_state").isNotNull() | F.col("f_chapter_id").isNotNull()).alias("_f")))
+    status = (F.when(F.col("s").isNull(), F.lit("only_feed"))
+              .when(F.col("f").isNull(), F.lit("only_snapshot"))
+              .when((F.col("tuples") == 1) & F.coalesce(F.col("any_equal"), F.lit(False)), F.lit("same"))
+              .otherwise(F.lit("differs")))
+    s = per.select("object_id", "tuples", "any_equal", F.lit(True).alias("s"))
+    f = feed.select("object_id", F.lit(True).alias("f"))
+    return s.join(f, "object_id", "full").select("object_id", status.alias("status"))

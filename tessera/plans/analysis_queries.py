@@ -157,3 +157,23 @@ def run_health_report(spark: SparkSession, root: str) -> DataFrame:
     counts = metrics.outcome_counts(c.graded, c.successful, c.spec)
     coverage = checks.state_coverage(c.in_scope, c.successful, read_table(spark, root, "state_bounds"))
     return publishing.run_health(runs, c.gate, counts, coverage, pubs, publishing.freshness_sla(runs, pubs))
+
+
+def quality_review_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A reproducible Bernoulli sample of warned and quarantined rows for manual review.
+
+    Each row is kept when a seeded 64-bit hash of its key falls below ``fraction``, so the
+    same seed gives the same rows however the data is partitioned.
+    """
+    g = SnapshotChain(spark, root).graded.filter(F.col("outcome").isin("WARNING", "QUARANTINE"))
+    u = (F.pmod(F.xxhash64(F.lit(seed), "run_id", "page_no", "position"), F.lit(1 << 53))
+         / F.lit(float(1 << 53)))
+    return (g.filter(u < F.lit(fraction))
+            .select("run_id", "page_no", "position", "chapter_id", "city", "longitude", "latitude", "outcome"))
+
+
+def snapshot_vs_feed_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Latest snapshot versus the state built from the change feed, object by object."""
+    c = SnapshotChain(spark, root)
+    feed = cf.current_state(cf.flat_edits(cf.dedup_edits(read_table(spark, root, "chapter_edits"))))
+    return history.reconcile_snapshot_with_feed(c.of_latest(c.in_scope), feed, c.spec)

@@ -489,3 +489,41 @@ def test_approx_quantiles(spark, case):
         ranks = [i + 1 for i, x in enumerate(v) if x == g["value"]]
         assert ranks, "value must be an element"
         assert any(abs(rk - g["q"] * n) <= 0.001 * n + 1 for rk in ranks)
+
+
+def test_review_sample_is_reproducible_and_within_bounds(spark, case):
+    root, m = case
+    a = aq.quality_review_sample(spark, root).collect()
+    b = aq.quality_review_sample(spark, root).collect()
+    cols = ["run_id", "page_no", "position", "chapter_id", "city", "longitude", "latitude", "outcome"]
+    assert rowset(a, cols) == rowset(b, cols)
+    population = {(r["run_id"], r["page_no"], r["position"]): r for r in m.graded if r["outcome"] != "OK"}
+    strata = Counter((r["run_id"], r["outcome"]) for r in population.values())
+    kept = Counter()
+    for r in a:
+        ref = population[(r["run_id"], r["page_no"], r["position"])]
+        assert norm(r["city"]) == norm(ref["city"]) and r["outcome"] == ref["outcome"]
+        kept[(r["run_id"], r["outcome"])] += 1
+    for k, n in strata.items():
+        assert abs(kept[k] - n * 0.01) <= 3 * math.sqrt(n * 0.01 * 0.99) + 1
+
+
+def test_snapshot_vs_feed(spark, case):
+    root, m = case
+    from tessera.plans import edit_queries as eq
+    feed = {r["object_id"]: tuple(norm(r[c]) for c in TUPLE)
+            for r in eq.chapter_current_state(spark, root).collect() if r["state"] in ("CA", "OR", "WA")}
+    snap = defaultdict(set)
+    for r in m.of_latest(m.in_scope):
+        if r["object_id"] is not None:
+            snap[r["object_id"]].add(_tuple(r))
+    want = []
+    for o in set(feed) | set(snap):
+        if o not in snap:
+            s = "only_feed"
+        elif o not in feed:
+            s = "only_snapshot"
+        else:
+            s = "same" if snap[o] == {feed[o]} else "differs"
+        want.append(dict(object_id=o, status=s))
+    assert_same(aq.snapshot_vs_feed_reconcile(spark, root), want)
