@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators import features as feat
 from tessera.operators import grading
 from tessera.sources import pages as pg
-from tessera.sources.envelope import parse_pages
+from tessera.sources.envelope import parse_pages, with_envelope_status
 from tessera.sources.tables import read_table
 from tessera.spec import SPEC, ProductSpec
 
@@ -57,9 +57,15 @@ class SnapshotChain:
     def parsed(self) -> DataFrame:
         return parse_pages(self.landed)
 
+    @cached_property
+    def envelopes(self) -> DataFrame:
+        """Status and feature count of each landed page, without the feature structs."""
+        return with_envelope_status(self.landed.select("run_id", "page_no", "body")).select(
+            "run_id", "page_no", "parse_status", "feature_count")
+
     @cached_property
     def gate(self) -> DataFrame:
-        return pg.run_gate(self.parsed, self.ingest_runs)
+        return pg.run_gate(self.envelopes, self.ingest_runs)
 
     @cached_property
     def manifest(self) -> DataFrame:

@@ -24,7 +24,7 @@ def feature_service_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze_envelope_parse(spark: SparkSession, root: str) -> DataFrame:
     """Status (corrupt, error, no_features, empty, ok) and feature count of each landed page."""
-    return pg.envelope_status(SnapshotChain(spark, root).parsed)
+    return SnapshotChain(spark, root).envelopes
 
 
 def empty_batch_gate(spark: SparkSession, root: str) -> DataFrame:

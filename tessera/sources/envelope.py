@@ -236,6 +236,19 @@ def _classify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                .append_column("feature_count", pa.array(counts, pa.int64())))
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Give the Python parser at least one task per core.
+
+    A table stored as one large row group is scanned by a single task; then the pages are
+    spread round-robin over the default parallelism before parsing. Inputs that already
+    have that many partitions (any large table) are left as they are, with no shuffle.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < target:
+        return pages.repartition(target)
+    return pages
+
+
 def with_envelope_status(pages: DataFrame) -> DataFrame:
     """``pages`` with ``parse_status`` and ``feature_count`` appended; other columns unchanged.
 
@@ -243,7 +256,7 @@ def with_envelope_status(pages: DataFrame) -> DataFrame:
     parsing the bodies again.
     """
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema.fields)
-    return pages.mapInArrow(_classify_batches, ddl + ", parse_status string, feature_count bigint")
+    return spread(pages).mapInArrow(_classify_batches, ddl + ", parse_status string, feature_count bigint")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -252,6 +265,6 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``features`` is empty unless the page parsed as ``ok``. Offsets ``raw_start``/``raw_end``
     index the element's source text in ``body`` (0-based code points, end exclusive).
     """
-    return (pages.select("run_id", pages["page_no"].cast("int").alias("page_no"),
-                         pages["page_id"].cast("bigint").alias("page_id"), "body")
-            .mapInArrow(_parse_batches, PARSED_PAGE_DDL))
+    narrow = pages.select("run_id", pages["page_no"].cast("int").alias("page_no"),
+                          pages["page_id"].cast("bigint").alias("page_id"), "body")
+    return spread(narrow).mapInArrow(_parse_batches, PARSED_PAGE_DDL)
