@@ -76,15 +76,14 @@ def snapshot_history_scd2(valid: DataFrame, successful: DataFrame) -> DataFrame:
                     (F.col("valid_to_run") == F.col("_latest")).alias("is_current")))
 
 
-def first_last_seen(in_scope_rows: DataFrame, latest_run_id: DataFrame) -> DataFrame:
-    latest = F.broadcast(latest_run_id.select(F.col("run_id").alias("_latest")))
+def first_last_seen(in_scope_rows: DataFrame, latest_run_id: str) -> DataFrame:
+    """First and last successful run, number of runs, and presence in the latest run, per key."""
     return (in_scope_rows.filter(F.col("chapter_id").isNotNull())
             .select("chapter_id", "run_id").distinct()
-            .crossJoin(latest)
             .groupBy("chapter_id")
             .agg(F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"),
                  F.count(F.lit(1)).alias("runs_seen"),
-                 F.max(F.col("run_id") == F.col("_latest")).alias("in_latest")))
+                 F.max(F.col("run_id") == F.lit(latest_run_id)).alias("in_latest")))
 
 
 def key_churn(in_scope_rows: DataFrame, successful: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def snapshot_history_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 def chapter_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
     c = SnapshotChain(spark, root)
-    return history.first_last_seen(c.in_scope, c.latest)
+    return history.first_last_seen(c.in_scope, c.latest_run_id)
 
 
 def key_churn(spark: SparkSession, root: str) -> DataFrame:
@@ -42,17 +42,19 @@ def key_instability(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_regressions(spark: SparkSession, root: str) -> DataFrame:
     c = SnapshotChain(spark, root)
-    return history.quality_regressions(c.graded, c.successful)
+    runs = [r for r, _ in c.newest_successful(2)]
+    recent = c.restricted(runs)
+    return history.quality_regressions(recent.graded, recent.successful)
 
 
 # spatial
 def _latest_valid(c: SnapshotChain) -> DataFrame:
-    return c.of_latest(c.valid())
+    return c.latest_chain.valid()
 
 
 def grid_density(spark: SparkSession, root: str) -> DataFrame:
     c = SnapshotChain(spark, root)
-    return spatial.grid_density(c.of_latest(c.silver(), "ingest_run_id"))
+    return spatial.grid_density(c.latest_chain.silver())
 
 
 def duplicate_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -69,13 +71,13 @@ def nearest_chapter(spark: SparkSession, root: str) -> DataFrame:
 
 def city_imputation(spark: SparkSession, root: str) -> DataFrame:
     c = SnapshotChain(spark, root)
-    return spatial.city_suggestions(c.of_latest(c.silver(), "ingest_run_id"))
+    return spatial.city_suggestions(c.latest_chain.silver())
 
 
 def location_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Regional k-means clusters of the latest published points."""
     c = SnapshotChain(spark, root)
-    gold = c.of_latest(c.silver(keep=("object_id",)), "ingest_run_id")
+    gold = c.latest_chain.silver(keep=("object_id",))
     return spatial.location_clusters(gold.select("ingest_run_id", "page_no", "position", "object_id",
                                                  "chapter_id", "state", "longitude", "latitude"))
 
@@ -86,12 +88,12 @@ def duplicate_chapter_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def name_duplicates(spark: SparkSession, root: str) -> DataFrame:
     c = SnapshotChain(spark, root)
-    return dd.name_duplicates(c.of_latest(c.silver(), "ingest_run_id"))
+    return dd.name_duplicates(c.latest_chain.silver())
 
 
 def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
     c = SnapshotChain(spark, root)
-    return dd.dedup_by_key(c.of_latest(c.silver(keep=("object_id",)), "ingest_run_id"), c.clock, c.spec)
+    return dd.dedup_by_key(c.latest_chain.silver(keep=("object_id",)), c.clock, c.spec)
 
 
 # approximate
@@ -176,4 +178,4 @@ def snapshot_vs_feed_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Latest snapshot versus the state built from the change feed, object by object."""
     c = SnapshotChain(spark, root)
     feed = cf.current_state(cf.flat_edits(cf.dedup_edits(read_table(spark, root, "chapter_edits"))))
-    return history.reconcile_snapshot_with_feed(c.of_latest(c.in_scope), feed, c.spec)
+    return history.reconcile_snapshot_with_feed(c.latest_chain.in_scope, feed, c.spec)

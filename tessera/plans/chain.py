@@ -71,14 +71,53 @@ class SnapshotChain:
     def manifest(self) -> DataFrame:
         return pg.run_manifest(self.gate, self.ingest_runs)
 
+    def restricted(self, run_ids: list[str]) -> "SnapshotChain":
+        """The same chain over the given runs only.
+
+        The run filter sits on the raw page scan, below the parser, so Parquet skips other
+        runs' data (row-group statistics, or partition pruning for tables laid out by run).
+        """
+        pages = self.source_pages.filter(F.col("run_id").isin(*run_ids))
+        chain = SnapshotChain(self.spark, self.root, self.spec, self.clock, pages=pages)
+        chain.__dict__["ingest_runs"] = self.ingest_runs.filter(F.col("run_id").isin(*run_ids))
+        return chain
+
+    def newest_successful(self, n: int = 1, probe: int = 4) -> list[tuple[str, int]]:
+        """The ``n`` newest successful runs as ``(run_id, record_count)``, newest first.
+
+        Attempted runs (one row each, a small table) are probed newest first in growing
+        groups; each probe gates only that group's pages, so finding the latest run reads
+        the newest runs rather than the whole history.
+        """
+        run_ids = sorted((r[0] for r in self.ingest_runs.select("run_id").distinct().collect()
+                          if r[0] is not None), reverse=True)
+        found: list[tuple[str, int]] = []
+        i = 0
+        while i < len(run_ids) and len(found) < n:
+            group = run_ids[i:i + probe]
+            rows = (self.restricted(group).gate.filter(F.col("verdict") == "PASS")
+                    .select("run_id", "features").collect())
+            found += sorted(((r[0], r[1]) for r in rows), reverse=True)
+            i += probe
+            probe *= 2
+        return found[:n]
+
+    @cached_property
+    def latest_run_id(self) -> str:
+        found = self.newest_successful(1)
+        if not found:
+            raise RuntimeError("no successful run")
+        return found[0][0]
+
+    @cached_property
+    def latest_chain(self) -> "SnapshotChain":
+        """The chain restricted to the latest successful run."""
+        return self.restricted([self.latest_run_id])
+
     @cached_property
     def latest(self) -> DataFrame:
-        """One row (run_id, record_count); fails at run time when no run succeeded."""
-        top = pg.latest_run(self.manifest)
-        return self.spark.range(1).join(top, how="left").select(
-            F.when(F.col("run_id").isNull(), F.raise_error(F.lit("no successful run")))
-            .otherwise(F.col("run_id")).alias("run_id"),
-            "record_count")
+        """One row (run_id, record_count) for the latest successful run; fails when none succeeded."""
+        return self.latest_chain.manifest.select("run_id", "record_count")
 
     @cached_property
     def successful(self) -> DataFrame:
@@ -98,9 +137,8 @@ class SnapshotChain:
         return grading.graded(self.in_scope, self.spec)
 
     def of_latest(self, df: DataFrame, run_col: str = "run_id") -> DataFrame:
-        """Rows of ``df`` that belong to the latest successful run (a one-row broadcast)."""
-        latest = F.broadcast(self.latest.select(F.col("run_id").alias("_latest_run")))
-        return (df.join(latest, F.col(run_col) == F.col("_latest_run"), "left_semi"))
+        """Rows of ``df`` that belong to the latest successful run."""
+        return df.filter(F.col(run_col) == F.lit(self.latest_run_id))
 
     def silver(self, keep: tuple[str, ...] = ()) -> DataFrame:
         return grading.silver_rows(self.graded, self.clock, self.spec, keep)

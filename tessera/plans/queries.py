@@ -102,12 +102,12 @@ def coordinate_defect_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_projection(spark: SparkSession, root: str) -> DataFrame:
     c = SnapshotChain(spark, root)
-    return grading.gold_projection(c.of_latest(c.silver(), "ingest_run_id"), c.clock)
+    return grading.gold_projection(c.latest_chain.silver(), c.clock)
 
 
 def state_bbox_mismatch(spark: SparkSession, root: str) -> DataFrame:
     c = SnapshotChain(spark, root)
-    return checks.bbox_mismatch(c.of_latest(c.valid()), read_table(spark, root, "state_bounds"))
+    return checks.bbox_mismatch(c.latest_chain.valid(), read_table(spark, root, "state_bounds"))
 
 
 def _counts(c: SnapshotChain) -> DataFrame:
