@@ -178,7 +178,8 @@ def refine_job(spark: SparkSession, root: str, out: str, run_id: str | None = No
 
     Bronze is parsed once: the graded rows are persisted and both outputs are filters over
     them. Quarantine's partition for the run is replaced (cleared when there are no
-    rejects), then Silver is replaced, then the run's metrics row is written.
+    rejects), then Silver is replaced, the run's state coverage is stored (with an alert
+    for a missing required state), and finally the run's metrics row is written.
     """
     started = time.monotonic()
     clock = clock or job_clock()
@@ -192,6 +193,7 @@ def refine_job(spark: SparkSession, root: str, out: str, run_id: str | None = No
         silver.write.mode("overwrite").parquet(f"{out}/silver")
         _overwrite_partition(silver, f"{out}/silver_history", "ingest_run_id", run_id)
         counts = metrics.outcome_counts(graded, chain.successful, spec).collect()
+        _record_coverage(spark, root, out, graded, chain.successful)
     finally:
         graded.unpersist()
     elapsed = max(1, int((time.monotonic() - started) * 1000))
@@ -199,6 +201,18 @@ def refine_job(spark: SparkSession, root: str, out: str, run_id: str | None = No
     return spark.read.parquet(f"{out}/silver").select(*REFINE_COLUMNS)
 
 
+def _record_coverage(spark: SparkSession, root: str, out: str, graded: DataFrame,
+                     runs: DataFrame) -> None:
+    """Write each graded run's state coverage and raise an alert (a log error) per ALERT row."""
+    coverage = checks.state_coverage(graded, runs, read_table(spark, root, "state_bounds"))
+    (coverage.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(f"{out}/coverage"))
+    stored = spark.read.option("basePath", f"{out}/coverage").parquet(f"{out}/coverage")
+    alerts = stored.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
+    for row in alerts.filter(F.col("status") == "ALERT").collect():
+        log.error("state coverage alert: run %s has no %s rows", row["run_id"], row["state"])
+
+
 def _write_metrics(spark: SparkSession, out: str, counts, elapsed_ms: dict[str, int]) -> None:
     rows = [(r["run_id"], r["rows_in"], r["rows_ok"], r["rows_warning"], r["rows_quarantined"],
              elapsed_ms[r["run_id"]]) for r in counts]
@@ -241,6 +255,7 @@ def backfill_job(spark: SparkSession, root: str, out: str, clock: dt.datetime |
         (silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ingest_run_id").parquet(f"{out}/silver_history"))
         counts = metrics.outcome_counts(graded, chain.successful, spec).collect()
+        _record_coverage(spark, root, out, graded, chain.successful)
     finally:
         graded.unpersist()
     for r in counts:
@@ -373,11 +388,6 @@ def daily_product_run(spark: SparkSession, root: str) -> DataFrame:
     clock = job_clock()
     bronze_ingest_job(spark, root, out)
     refine_job(spark, root, out, clock=clock)
-    run_id = latest_manifest_run(spark, out)
-    chain = _bronze_chain(spark, root, out, [run_id], clock, SPEC)
-    alerts = checks.state_coverage(chain.in_scope, chain.successful, read_table(spark, root, "state_bounds"))
-    for row in alerts.filter(F.col("status") == "ALERT").collect():
-        log.warning("state coverage alert: run %s has no %s rows", row["run_id"], row["state"])
     return publish_job(spark, out, clock=clock)
 
 

@@ -98,6 +98,10 @@ def test_backfill_equals_graded_and_resumes(spark, out):
     assert _digest(f"{out}/silver_history") == before
     m = jobs.read_metrics(spark, out).collect()
     assert len(m) == q.run_manifest(spark, root).count() and all(r["execution_ms"] > 0 for r in m)
+    coverage = spark.read.option("basePath", f"{out}/coverage").parquet(f"{out}/coverage")
+    expected = q.state_coverage(spark, root)
+    assert_same(coverage, expected.collect(), expected.columns)
+    assert expected.filter("status = 'ALERT'").count() > 0
 
 
 def _split_edits(root: str, parts: int) -> str:
