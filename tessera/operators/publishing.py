@@ -56,7 +56,7 @@ def publish_lineage(publishes: DataFrame, gate: DataFrame, manifest: DataFrame)
 def contract_version_diff(contract: DataFrame) -> DataFrame:
     """Column changes between consecutive versions of each product's contract."""
     cols = contract.dropDuplicates(["product", "version", "position"])
-    vnum = F.regexp_extract("version", r"^v(\d+)$", 1).cast("int")
+    vnum = F.regexp_extract("version", r"^v(\d+)$", 1).try_cast("int")
     versions = cols.select("product", "version", vnum.alias("vnum")).distinct()
     w = Window.partitionBy("product").orderBy("vnum")
     pairs = (versions.select("product", F.col("version").alias("to_version"),

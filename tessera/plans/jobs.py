@@ -294,7 +294,8 @@ def publish_version_job(spark: SparkSession, root: str, out: str, version: str,
     and checks the output schema against the contract before writing.
     """
     clock = clock or job_clock()
-    contract = read_table(spark, root, "contract_columns").filter(F.col("version") == version)
+    contract = read_table(spark, root, "contract_columns").filter(
+        (F.col("version") == version) & (F.col("product") == spec.product))
     cols = [r["column_name"] for r in contract.dropDuplicates(["position"]).orderBy("position")
             .select("column_name").collect()]
     silver = spark.read.parquet(f"{out}/silver")
