@@ -126,24 +126,58 @@ def state_view(state: DataFrame) -> DataFrame:
                     F.col("last.edited_at").alias("last_edited_at"), "edits"))
 
 
-def chapter_state_stream_job(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Keep the current-state table up to date from the change feed, one version per batch.
+STATE_BUCKETS = 64
 
-    Batch ``n`` reads the newest committed version before ``n``, merges the batch and writes
-    version ``n``; a replayed batch rebuilds the same version from the same inputs.
+
+def _bucket(col: str = "object_id", buckets: int = STATE_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _state_index(spark: SparkSession, out: str, before: int | None = None) -> dict[int, int]:
+    """``bucket -> version`` of the newest committed index (older than ``before`` if given)."""
+    versions = [int(v) for v in jobs.partition_values(spark, f"{out}/state/index", "version")]
+    if before is not None:
+        versions = [v for v in versions if v < before]
+    if not versions:
+        return {}
+    rows = spark.read.parquet(f"{out}/state/index/version={max(versions)}").collect()
+    return {r["bucket"]: r["version"] for r in rows}
+
+
+def _read_state(spark: SparkSession, out: str, index: dict[int, int], buckets) -> DataFrame:
+    paths = [f"{out}/state/data/version={index[b]}/bucket={b}" for b in sorted(buckets) if b in index]
+    if not paths:
+        return spark.createDataFrame([], STATE_DDL)
+    return spark.read.schema(STATE_DDL).parquet(*paths)
+
+
+def chapter_state_stream_job(spark: SparkSession, root: str, out: str,
+                             buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Keep the current-state table up to date from the change feed, rewriting only touched buckets.
+
+    State rows are hashed into ``buckets`` by object id. Batch ``n`` reads, from the newest
+    index older than ``n``, only the buckets its edits touch, merges the batch into them
+    and writes them as version ``n``; it then writes index ``n`` (bucket -> version), which
+    commits the batch. A replayed batch rebuilds the same files from the same inputs.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        prior = [int(v) for v in jobs.partition_values(spark, f"{out}/state", "version")
-                 if int(v) < batch_id]
-        state = (spark.read.schema(STATE_DDL).parquet(f"{out}/state/version={max(prior)}") if prior
-                 else spark.createDataFrame([], STATE_DDL))
-        merge_state(state, batch).write.mode("overwrite").parquet(f"{out}/state/version={batch_id}")
+        index = _state_index(spark, out, before=batch_id)
+        batch = batch.withColumn("bucket", _bucket(buckets=buckets)).persist()
+        try:
+            touched = [r[0] for r in batch.select("bucket").distinct().collect()]
+            state = _read_state(spark, out, index, touched)
+            merged = merge_state(state, batch.drop("bucket")).withColumn("bucket", _bucket(buckets=buckets))
+            (merged.write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{out}/state/data/version={batch_id}"))
+        finally:
+            batch.unpersist()
+        index.update({b: batch_id for b in touched})
+        (spark.createDataFrame(sorted(index.items()), "bucket int, version bigint")
+         .write.mode("overwrite").parquet(f"{out}/state/index/version={batch_id}"))
 
     _run(deduplicated_edits(spark, root), f"{out}/_checkpoint", write)
-    versions = [int(v) for v in jobs.partition_values(spark, f"{out}/state", "version")]
-    if not versions:
-        return state_view(spark.createDataFrame([], STATE_DDL))
-    return state_view(spark.read.schema(STATE_DDL).parquet(f"{out}/state/version={max(versions)}"))
+    index = _state_index(spark, out)
+    return state_view(_read_state(spark, out, index, index.keys()))
 
 
 # --- graded edits -----------------------------------------------------------------------
