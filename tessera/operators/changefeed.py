@@ -132,8 +132,8 @@ def hot_objects_topk(edits: DataFrame, k: int = 10) -> DataFrame:
                     (F.col("edits") / F.col("_total")).alias("share")))
 
 
-def edit_outcomes(flat: DataFrame, spec: ProductSpec = SPEC) -> DataFrame:
+def edit_outcomes(flat: DataFrame, spec: ProductSpec = SPEC, keep: tuple[str, ...] = ()) -> DataFrame:
     """Snapshot quality rules applied to in-scope add and update edits."""
     return (flat.filter(F.col("nop").isin("add", "update") & in_scope("state", spec))
             .select("edit_id", "object_id", "state", "city", "longitude", "latitude",
-                    outcome(spec=spec).alias("outcome")))
+                    outcome(spec=spec).alias("outcome"), *keep))

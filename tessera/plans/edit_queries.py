@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_date
 from tessera.operators import changefeed as cf
 from tessera.sources.tables import read_table
 
@@ -104,3 +106,32 @@ f AS (SELECT edit_id, object_id, op,
 SELECT * FROM f WHERE anomaly IS NOT NULL
 UNION ALL
 SELECT edit_id, object_id, op, 'UNKNOWN_OP' FROM e WHERE nop NOT IN ('add', 'update', 'delete')"""
+
+
+def edit_quality_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of edit time: in-scope add and update edits graded by the snapshot rules.
+
+    The daily share of edits that would be quarantined shows whether the editing tools
+    drift in quality between snapshots.
+    """
+    graded = cf.edit_outcomes(cf.flat_edits(_edits(spark, root)), keep=("edited_at",))
+    o = F.col("outcome")
+    return (graded.groupBy(utc_date("edited_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("edits"), F.count_if(o == "OK").alias("ok"),
+                 F.count_if(o == "WARNING").alias("warning"), F.count_if(o == "QUARANTINE").alias("quarantined"))
+            .withColumn("quarantine_rate", F.col("quarantined") / F.col("edits")))
+
+
+EDIT_QUALITY_DAILY_SQL = f"""{_EDITS},
+g AS (SELECT CAST(timezone('UTC', edited_at) AS DATE) AS day,
+             CASE WHEN NOT (coalesce(geometry.x BETWEEN -180 AND 180 AND NOT isnan(geometry.x), false)
+                            AND coalesce(geometry.y BETWEEN -90 AND 90 AND NOT isnan(geometry.y), false))
+                  THEN 'QUARANTINE'
+                  WHEN attributes.City IS NULL OR lower(trim(attributes.City, ' ')) IN ('', 'unknown')
+                  THEN 'WARNING' ELSE 'OK' END AS outcome
+      FROM e WHERE nop IN ('add', 'update') AND attributes.State IN ('CA', 'OR', 'WA'))
+SELECT day, count(*) AS edits, count(*) FILTER (WHERE outcome = 'OK') AS ok,
+       count(*) FILTER (WHERE outcome = 'WARNING') AS warning,
+       count(*) FILTER (WHERE outcome = 'QUARANTINE') AS quarantined,
+       count(*) FILTER (WHERE outcome = 'QUARANTINE') / count(*) AS quarantine_rate
+FROM g GROUP BY day"""

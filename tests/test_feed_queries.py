@@ -40,6 +40,7 @@ CASES = [
     (eq.editor_sessions, eq.EDITOR_SESSIONS_SQL),
     (eq.hot_objects_topk, eq.HOT_OBJECTS_TOPK_SQL),
     (eq.edit_sequence_anomalies, eq.SEQUENCE_ANOMALIES_SQL),
+    (eq.edit_quality_daily, eq.EDIT_QUALITY_DAILY_SQL),
     (aq.freshness_sla, psql.FRESHNESS_SLA_SQL),
     (aq.sla_monthly_summary, psql.SLA_MONTHLY_SUMMARY_SQL),
     (aq.publish_latency, psql.PUBLISH_LATENCY_SQL),
