@@ -30,12 +30,15 @@ class SnapshotChain:
     """Lazy layers of the snapshot pipeline over one folder of raw tables."""
 
     def __init__(self, spark: SparkSession, root: str, spec: ProductSpec = SPEC,
-                 clock: dt.datetime | None = None, pages: DataFrame | None = None):
+                 clock: dt.datetime | None = None, pages: DataFrame | None = None,
+                 spread_by: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root
         self.spec = spec
         self.clock = clock or job_clock()
         self._pages = pages
+        # Columns that small inputs are hashed on before parsing (see envelope.spread).
+        self.spread_by = spread_by
 
     # raw inputs
     @cached_property
@@ -55,12 +58,12 @@ class SnapshotChain:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse_pages(self.landed)
+        return parse_pages(self.landed, self.spread_by)
 
     @cached_property
     def envelopes(self) -> DataFrame:
         """Status and feature count of each landed page, without the feature structs."""
-        return with_envelope_status(self.landed.select("run_id", "page_no", "body")).select(
+        return with_envelope_status(self.landed.select("run_id", "page_no", "body"), self.spread_by).select(
             "run_id", "page_no", "parse_status", "feature_count")
 
     @cached_property

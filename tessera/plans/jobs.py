@@ -114,7 +114,8 @@ def bronze_ingest_job(spark: SparkSession, root: str, out: str, spec: ProductSpe
     # completely landed run: it is never written again (a failed run is only re-gated).
     stored_runs = partition_values(spark, f"{out}/bronze/pages", "run_id")
     to_land = pending.filter(~F.col("run_id").isin(*stored_runs)) if stored_runs else pending
-    landed = with_envelope_status(chain.landed.join(F.broadcast(to_land), "run_id", "left_semi"))
+    landed = with_envelope_status(chain.landed.join(F.broadcast(to_land), "run_id", "left_semi"),
+                                  spread_by=("run_id",))
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(f"{out}/bronze/pages"))
     # Gate what was landed, from the stored pages' status columns (no body is read again).
@@ -159,12 +160,13 @@ def latest_manifest_run(spark: SparkSession, out: str) -> str:
 # --- refine -----------------------------------------------------------------------------
 
 def _bronze_chain(spark: SparkSession, root: str, out: str, run_ids: list[str] | None,
-                  clock: dt.datetime, spec: ProductSpec) -> SnapshotChain:
+                  clock: dt.datetime, spec: ProductSpec, spread_by: tuple[str, ...] = ()) -> SnapshotChain:
     """A snapshot chain reading stored Bronze pages of ``run_ids`` (partition-pruned)."""
     pages = _read_partitioned(spark, f"{out}/bronze/pages", PAGES_DDL, "run_id")
     if run_ids is not None:
         pages = pages.filter(F.col("run_id").isin(*run_ids))
-    chain = SnapshotChain(spark, root, spec, clock, pages=pages.withColumn("http_status", F.lit(200)))
+    chain = SnapshotChain(spark, root, spec, clock, pages=pages.withColumn("http_status", F.lit(200)),
+                          spread_by=spread_by)
     manifest_runs = read_manifest(spark, out).select("run_id")
     chain.__dict__["successful"] = manifest_runs if run_ids is None else manifest_runs.filter(
         F.col("run_id").isin(*run_ids))
@@ -245,7 +247,7 @@ def backfill_job(spark: SparkSession, root: str, out: str, clock: dt.datetime |
     todo = [r for r in partition_values(spark, f"{out}/bronze/manifest", "run_id") if r not in done]
     if not todo:
         return
-    chain = _bronze_chain(spark, root, out, todo, clock, spec)
+    chain = _bronze_chain(spark, root, out, todo, clock, spec, spread_by=("run_id",))
     graded = chain.graded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine = grading.quarantine_rows(graded, clock, spec, keep=("object_id",))

@@ -236,30 +236,32 @@ def _classify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                .append_column("feature_count", pa.array(counts, pa.int64())))
 
 
-def spread(pages: DataFrame) -> DataFrame:
+def spread(pages: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Give the Python parser at least one task per core.
 
     A table stored as one large row group is scanned by a single task; then the pages are
-    spread round-robin over the default parallelism before parsing. Inputs that already
-    have that many partitions (any large table) are left as they are, with no shuffle.
+    spread over the default parallelism before parsing: round-robin, or hashed on ``by``
+    when the output is written partitioned by those columns (one file per partition value
+    and task). Inputs that already have that many partitions (any large table) are left as
+    they are, with no shuffle.
     """
     target = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < target:
-        return pages.repartition(target)
+        return pages.repartition(target, *by)
     return pages
 
 
-def with_envelope_status(pages: DataFrame) -> DataFrame:
+def with_envelope_status(pages: DataFrame, spread_by: tuple[str, ...] = ()) -> DataFrame:
     """``pages`` with ``parse_status`` and ``feature_count`` appended; other columns unchanged.
 
     Used when landing, so the batch gate can later read two narrow columns instead of
     parsing the bodies again.
     """
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema.fields)
-    return spread(pages).mapInArrow(_classify_batches, ddl + ", parse_status string, feature_count bigint")
+    return spread(pages, spread_by).mapInArrow(_classify_batches, ddl + ", parse_status string, feature_count bigint")
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, spread_by: tuple[str, ...] = ()) -> DataFrame:
     """One row per input page: ``run_id, page_no, page_id, parse_status, feature_count, features``.
 
     ``features`` is empty unless the page parsed as ``ok``. Offsets ``raw_start``/``raw_end``
@@ -267,4 +269,4 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     narrow = pages.select("run_id", pages["page_no"].cast("int").alias("page_no"),
                           pages["page_id"].cast("bigint").alias("page_id"), "body")
-    return spread(narrow).mapInArrow(_parse_batches, PARSED_PAGE_DDL)
+    return spread(narrow, spread_by).mapInArrow(_parse_batches, PARSED_PAGE_DDL)

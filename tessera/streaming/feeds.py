@@ -167,7 +167,8 @@ def chapter_state_stream_job(spark: SparkSession, root: str, out: str,
             touched = [r[0] for r in batch.select("bucket").distinct().collect()]
             state = _read_state(spark, out, index, touched)
             merged = merge_state(state, batch.drop("bucket")).withColumn("bucket", _bucket(buckets=buckets))
-            (merged.write.mode("overwrite").partitionBy("bucket")
+            # One task per bucket: state rows have unique object ids, so buckets are even.
+            (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{out}/state/data/version={batch_id}"))
         finally:
             batch.unpersist()
