@@ -49,7 +49,7 @@ def edit_sequence_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return cf.sequence_anomalies(cf.flat_edits(_edits(spark, root)))
 
 
-# Reference SQL (DuckDB dialect) stating what each change-feed query returns, over a view
+# Expected-result SQL (DuckDB dialect) stating what each change-feed query returns, over a view
 # named chapter_edits. The tests run these and compare results with the Spark queries.
 _EDITS = ("WITH e AS (SELECT DISTINCT ON (edit_id) *, lower(trim(op, ' ')) AS nop "
           "FROM chapter_edits ORDER BY edit_id)")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the publish audits, over views named like the tables.
+"""Expected-result SQL (DuckDB dialect) for the publish audits, over views named like the tables.
 
 The tests run these statements and compare their rows with the Spark queries.
 """

@@ -1,4 +1,4 @@
-"""Change-feed and publish-audit queries against their reference SQL run in DuckDB."""
+"""Change-feed and publish-audit queries against their expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ CASES = [
 
 @pytest.mark.parametrize("root", ROOTS)
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, query, sql):
+def test_matches_expected_sql(spark, root, query, sql):
     r = data_dir(root)
     assert_same(query(spark, r), sql_rows(duck(r), sql))
 

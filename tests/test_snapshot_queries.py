@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from conftest import assert_same, data_dir, norm, rowset
-from reference_model import EXPECTED, Model, components, haversine, normalize_name, warns
+from plain_model import EXPECTED, Model, components, haversine, normalize_name, warns
 
 from tessera.plans import analysis_queries as aq
 from tessera.plans import queries as q
@@ -70,7 +70,7 @@ def test_explode_flatten_scope(spark, case):
 
 def test_rules(spark, case):
     root, m = case
-    from reference_model import invalid
+    from plain_model import invalid
     assert_same(q.invalid_coordinates(spark, root), [dict(r, invalid=invalid(r)) for r in m.in_scope],
                 ["run_id", "page_no", "position", "longitude", "latitude", "invalid"])
     assert_same(q.missing_city(spark, root), [dict(r, warn=warns(r["city"])) for r in m.in_scope],
@@ -212,7 +212,7 @@ def test_gold_and_bbox(spark, case):
 
 
 def pq_rows(root, name):
-    from reference_model import rows
+    from plain_model import rows
     return rows(root, name)
 
 
