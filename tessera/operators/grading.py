@@ -16,6 +16,8 @@ from tessera.sources.envelope import KIND_ABSENT, KIND_NOT_NUMERIC
 from tessera.spec import (FEATURE_COLUMNS, GOLD_V1_COLUMNS, GRADED_COLUMNS, QUARANTINE_COLUMNS,
                           SILVER_COLUMNS, SPEC, ProductSpec)
 
+__all__ = ["GRADED_COLUMNS"]
+
 
 def graded(in_scope_rows: DataFrame, spec: ProductSpec = SPEC) -> DataFrame:
     """Every in-scope row with exactly one outcome: OK, WARNING or QUARANTINE."""
@@ -101,8 +103,3 @@ def coordinate_defects(in_scope_rows: DataFrame, spec: ProductSpec = SPEC) -> Da
         )).alias("a"))
     return (axes.select("run_id", "a.axis", "a.defect").filter(F.col("defect").isNotNull())
             .groupBy("run_id", "axis", "defect").agg(F.count(F.lit(1)).alias("rows")))
-
-
-__all__ = ["graded", "quarantine_rows", "valid_rows", "silver_rows", "gold_projection",
-           "with_raw_feature", "coordinate_defects", "invalid_coordinate_flags",
-           "missing_city_flags", "GRADED_COLUMNS"]

@@ -164,8 +164,3 @@ def quality_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_rate_anomaly(spark: SparkSession, root: str) -> DataFrame:
     return metrics.quarantine_rate_anomaly(quality_trend(spark, root))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "checks", "grading", "metrics", "feat", "SnapshotChain",
-    "pg", "read_table", "SPEC", "annotations"}]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.sources.envelope import STATUS_EMPTY, STATUS_OK, parse_pages
+from tessera.sources.envelope import STATUS_EMPTY, STATUS_OK
 
 
 def landed_pages(pages: DataFrame) -> DataFrame:
@@ -47,11 +47,6 @@ def repeated_pages(pages: DataFrame) -> DataFrame:
             .filter(F.col("landings") > 1))
 
 
-def envelope_status(parsed: DataFrame) -> DataFrame:
-    """Page-level parse status and feature count of each landed page."""
-    return parsed.select("run_id", "page_no", "parse_status", "feature_count")
-
-
 def run_gate(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     """Verdict per attempted run: FAIL for no pages, a bad page, or zero records.
 
@@ -87,14 +82,3 @@ def run_manifest(gate: DataFrame, runs: DataFrame) -> DataFrame:
                     F.col("features").alias("record_count"),
                     F.col("source_url").alias("source"),
                     F.col("scope").alias("states")))
-
-
-def latest_run(manifest: DataFrame) -> DataFrame:
-    """The successful run with the greatest run_id (byte-wise string order)."""
-    top = manifest.agg(F.max_by(F.struct("run_id", "record_count"), F.col("run_id")).alias("r"))
-    return top.select("r.run_id", "r.record_count").filter(F.col("run_id").isNotNull())
-
-
-def parsed_landed_pages(pages: DataFrame) -> DataFrame:
-    """Landed pages parsed into status and feature structs (see ``envelope.parse_pages``)."""
-    return parse_pages(landed_pages(pages))
