@@ -19,14 +19,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
-    if not root:
-        root = sc._jsc.sc().getCheckpointDir().getOrElse(None) if sc._jsc else None
+    current = sc._jsc.sc().getCheckpointDir()
+    if not root and current.isDefined():
+        root = current.get()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if sc._jsc.sc().getCheckpointDir().isEmpty():
+    if current.isEmpty():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
