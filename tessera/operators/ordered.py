@@ -20,30 +20,29 @@ def hour_bucket(ts: Column | str) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(HOUR_MICROS))
 
 
-def _edges(df: DataFrame, keys: list[str], order: list[str], value: str, first: bool) -> DataFrame:
-    ordering = F.struct(*order)
-    agg = F.min_by if first else F.max_by
-    return df.groupBy(*keys, "_bucket").agg(agg(F.col(value), ordering).alias("_edge"))
-
-
 def with_neighbour(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
                    bucket: Column, direction: str = "previous") -> DataFrame:
     """Add ``name``: ``value`` of the previous (or next) row of the same key in ``order``.
 
     ``order`` must be a total order within a key. ``bucket`` must be non-decreasing in that
-    order (e.g. the hour of the leading timestamp).
+    order (e.g. the hour of the leading timestamp). Rows are shuffled once, by key and
+    bucket; the per-bucket edge table is cut from the same windowed rows, so the shuffle is
+    shared rather than repeated.
     """
     prev = direction == "previous"
-    d = df.withColumn("_bucket", bucket)
+    shift = F.lag if prev else F.lead
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    edge_rank = F.row_number().over(
-        w if prev else Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).desc() for c in order]))
-    d = d.withColumn(name, (F.lag if prev else F.lead)(F.col(value)).over(w)).withColumn("_edge_row", edge_rank == 1)
-    # Per (key, bucket): the last value (for the next bucket) or the first (for the previous).
-    edges = _edges(d, keys, order, value, first=not prev)
+    one = F.lit(1)
+    d = (df.withColumn("_bucket", bucket)
+         .withColumn(name, shift(F.col(value)).over(w))
+         .withColumn("_first", F.lag(one).over(w).isNull())
+         .withColumn("_last", F.lead(one).over(w).isNull()))
+    # The bucket's last value feeds the next bucket's first row, and the bucket's first
+    # value feeds the previous bucket's last row.
+    edges = d.filter(F.col("_last" if prev else "_first")).select(*keys, "_bucket", F.col(value).alias("_edge"))
     bw = Window.partitionBy(*keys).orderBy("_bucket")
-    carry = edges.select(*keys, "_bucket",
-                         (F.lag if prev else F.lead)("_edge").over(bw).alias("_carry"))
+    carry = edges.select(*keys, "_bucket", shift("_edge").over(bw).alias("_carry"))
     d = d.join(carry, [*keys, "_bucket"], "left")
-    return (d.withColumn(name, F.when(F.col("_edge_row"), F.col("_carry")).otherwise(F.col(name)))
-            .drop("_bucket", "_edge_row", "_carry"))
+    at_edge = F.col("_first" if prev else "_last")
+    return (d.withColumn(name, F.when(at_edge, F.col("_carry")).otherwise(F.col(name)))
+            .drop("_bucket", "_first", "_last", "_carry"))
