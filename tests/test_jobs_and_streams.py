@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 import os
 import tempfile
 from pathlib import Path
@@ -155,3 +156,43 @@ def test_incremental_refine_stream_equals_backfill(spark, out):
     root = data_dir(ROOT_NAME)
     got = feeds.incremental_refine_stream_job(spark, root, out)
     assert_same(got, q.graded_features(spark, root).collect())
+
+
+def test_gold_merge_from_edits(spark, out):
+    import math
+
+    from plain_model import invalid, warns
+
+    root = data_dir(ROOT_NAME)
+    jobs.bronze_ingest_job(spark, root, out)
+    jobs.refine_job(spark, root, out)
+    jobs.publish_job(spark, out)
+    merged = {(r["object_id"], r["source"]): r for r in jobs.merge_edits_into_gold(spark, root, out).collect()}
+    latest = jobs.latest_manifest_run(spark, out)
+    started = [r for r in pq.read_table(f"{root}/ingest_runs.parquet").to_pylist() if r["run_id"] == latest][0]["started_at"]
+    seen, last = set(), {}
+    for e in pq.read_table(f"{root}/chapter_edits.parquet").to_pylist():
+        if e["edit_id"] in seen or e["edited_at"] <= started:
+            continue
+        seen.add(e["edit_id"])
+        op = e["op"].strip().lower()
+        if op in ("add", "update", "delete"):
+            k = (e["edited_at"], e["edit_id"])
+            if e["object_id"] not in last or k > last[e["object_id"]][0]:
+                last[e["object_id"]] = (k, op, e)
+    silver = spark.read.parquet(f"{out}/silver").collect()
+    expected = Counter(("snapshot", r["object_id"]) for r in silver if r["object_id"] not in last)
+    for o, (_, op, e) in last.items():
+        a, g = e["attributes"] or {}, e["geometry"] or {}
+        row = dict(longitude=g.get("x"), latitude=g.get("y"), city=a.get("City"))
+        if op != "delete" and a.get("State") in ("CA", "OR", "WA") and not invalid(row):
+            expected[("edit", o)] += 1
+            got = merged[(o, "edit")]
+            assert got["dq_status"] == ("WARNING" if warns(row["city"]) else "OK")
+            assert got["last_edit_id"] == e["edit_id"]
+            assert math.isclose(got["longitude"], row["longitude"])
+    got_counts = Counter()
+    for (o, source) in merged:
+        got_counts[(source, o)] += 1
+    assert sum(expected.values()) == len(spark.read.parquet(f"{out}/gold/v1_merged").collect())
+    assert set(got_counts) == set(expected)
