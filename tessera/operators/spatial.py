@@ -59,12 +59,12 @@ def nearest(queries: DataFrame, refs: DataFrame, qid: str, rid: str, partition:
 
     The first cell size is derived from the density of the reference points, so most
     queries are settled at the first level; each level's leftovers are checkpointed.
+    Both inputs are read once per level, so callers pass materialised frames.
     """
     q = _with_xyz(queries.select(qid, *partition, F.col("longitude").alias("q_lon"),
                                  F.col("latitude").alias("q_lat")), "q_lon", "q_lat")
     r = _with_xyz(refs.select(rid, *partition, tie, F.col("longitude").alias("r_lon"),
                               F.col("latitude").alias("r_lat")), "r_lon", "r_lat")
-    q, r = cut_lineage(q), cut_lineage(r)
     results = []
     size = base_cell_size(r)
     pending = q
