@@ -17,6 +17,7 @@ from tessera.operators import features as feat
 from tessera.operators import grading
 from tessera.sources import pages as pg
 from tessera.sources.envelope import parse_pages, with_envelope_status
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 from tessera.spec import SPEC, ProductSpec
 
@@ -68,7 +69,12 @@ class SnapshotChain:
 
     @cached_property
     def gate(self) -> DataFrame:
-        return pg.run_gate(self.envelopes, self.ingest_runs)
+        """Verdict per attempted run, materialised once (one small row per run).
+
+        Many layers read the run list; materialising it keeps every one of them from
+        repeating the parse of all pages that the verdicts come from.
+        """
+        return cut_lineage(pg.run_gate(self.envelopes, self.ingest_runs))
 
     @cached_property
     def manifest(self) -> DataFrame:

@@ -37,6 +37,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a frame reading it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    One job computes the frame once (a plain ``checkpoint()`` of an unpersisted frame
+    computes it twice); the returned frame's plan starts at the written files, which
+    survive the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, "materialised")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
