@@ -153,3 +153,20 @@ def test_scan_agrees_with_json_module(coords, city):
             assert kind in ("number", "not_numeric")
         else:
             assert kind == "number"
+
+
+def test_raw_text_offsets_count_code_points(spark):
+    from tessera.operators import grading as gr
+
+    # Made-up body with characters outside the basic plane before the rejected element.
+    body = ('{"features":[{"attributes":{"OBJECTID":1,"State":"CA","City":"\U0001F3D4 Ridge é"},'
+            '"geometry":{"x":1,"y":2}}, {"attributes":{"OBJECTID":2,"State":"CA","City":"\U0001F30A"},'
+            '"geometry":{"x":500,"y":2.50}}]}')
+    pages = _pages(spark, [(1, "r1", 0, T0, 200, body)])
+    runs = spark.createDataFrame([("r1",)], "run_id string")
+    landed = landed_pages(pages)
+    parsed = parse_pages(landed)
+    rows = grading.graded(feat.scope_filter(feat.feature_elements(parsed, run_gate(parsed, runs))))
+    quarantine = gr.quarantine_rows(rows, dt.datetime(2026, 1, 1), keep=("page_id", "raw_start", "raw_end"))
+    raw = [r["raw_feature"] for r in gr.with_raw_feature(quarantine, landed).collect()]
+    assert raw == ['{"attributes":{"OBJECTID":2,"State":"CA","City":"\U0001F30A"},"geometry":{"x":500,"y":2.50}}']

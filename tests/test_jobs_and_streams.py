@@ -196,3 +196,24 @@ def test_gold_merge_from_edits(spark, out):
         got_counts[(source, o)] += 1
     assert sum(expected.values()) == len(spark.read.parquet(f"{out}/gold/v1_merged").collect())
     assert set(got_counts) == set(expected)
+
+
+def test_state_stream_resumes_when_more_of_the_feed_arrives(spark, out):
+    root = data_dir(ROOT_NAME)
+    table = pq.read_table(f"{root}/chapter_edits.parquet")
+    folder = tempfile.mkdtemp(prefix="tessera-feed-")
+    os.makedirs(f"{folder}/chapter_edits.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{folder}/chapter_edits.parquet/part-000.parquet")
+    feeds.chapter_state_stream_job(spark, folder, out)
+    pq.write_table(table.slice(half), f"{folder}/chapter_edits.parquet/part-001.parquet")
+    resumed = feeds.chapter_state_stream_job(spark, folder, out)
+    assert_same(resumed, eq.chapter_current_state(spark, root).collect())
+    hourly_out = tempfile.mkdtemp(prefix="tessera-job-")
+    part = tempfile.mkdtemp(prefix="tessera-feed-")
+    os.makedirs(f"{part}/chapter_edits.parquet")
+    pq.write_table(table.slice(0, half), f"{part}/chapter_edits.parquet/part-000.parquet")
+    feeds.edits_hourly_window_job(spark, part, hourly_out)
+    pq.write_table(table.slice(half), f"{part}/chapter_edits.parquet/part-001.parquet")
+    resumed_hours = feeds.edits_hourly_window_job(spark, part, hourly_out)
+    assert_same(resumed_hours, feeds.edits_hourly_window_job(spark, folder, tempfile.mkdtemp()).collect())
