@@ -30,10 +30,11 @@ def _with_xyz(df: DataFrame, lon: str, lat: str) -> DataFrame:
 
 
 def base_cell_size(refs: DataFrame, per_cell: float = 4.0) -> float:
-    """Cell edge giving about ``per_cell`` reference points per cell over the points' extent.
+    """First-level cell edge: about ``per_cell`` reference points in the densest cell.
 
     Points lie on a surface, so the count per cell scales with the covered area; the area
-    is taken from the longitude/latitude bounding box (in radians, on the unit sphere).
+    is taken from the longitude/latitude bounding box (in radians, on the unit sphere), and
+    the edge is then shrunk by the square root of the densest cell's excess.
     """
     import math
 
@@ -45,7 +46,12 @@ def base_cell_size(refs: DataFrame, per_cell: float = 4.0) -> float:
     dlon = math.radians(b["hi_lon"] - b["lo_lon"]) or 1e-6
     dlat = math.radians(b["hi_lat"] - b["lo_lat"]) or 1e-6
     area = dlon * dlat * max(0.05, math.cos(math.radians((b["hi_lat"] + b["lo_lat"]) / 2)))
-    return min(2.0, max(1e-7, math.sqrt(per_cell * area / b["n"])))
+    size = min(2.0, max(1e-7, math.sqrt(per_cell * area / b["n"])))
+    # Shrink the first level until the densest cell holds about per_cell points, so a dense
+    # cluster is compared cell by cell at a fine level; sparse points move up level by level.
+    densest = (refs.groupBy(_cell(F.col("_x"), size), _cell(F.col("_y"), size), _cell(F.col("_z"), size))
+               .count().agg(F.max("count")).first()[0])
+    return max(1e-7, size / math.sqrt(max(1.0, densest / per_cell)))
 
 
 def nearest(queries: DataFrame, refs: DataFrame, qid: str, rid: str, partition: list[str],
