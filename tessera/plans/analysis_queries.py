@@ -27,20 +27,24 @@ def snapshot_history_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chapter_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Per business key, the first and last successful runs it appears in."""
     c = SnapshotChain(spark, root)
     return history.first_last_seen(c.in_scope, c.latest_run_id)
 
 
 def key_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of runs in which an object vanishes from the snapshots and then returns."""
     c = SnapshotChain(spark, root)
     return history.key_churn(c.in_scope, c.successful)
 
 
 def key_instability(spark: SparkSession, root: str) -> DataFrame:
+    """Keys shared by several objects, and objects whose key changes between runs."""
     return history.key_instability(SnapshotChain(spark, root).in_scope)
 
 
 def quality_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Objects whose outcome got worse from the previous successful run to the latest."""
     c = SnapshotChain(spark, root)
     runs = [r for r, _ in c.newest_successful(2)]
     recent = c.restricted(runs)
@@ -53,11 +57,13 @@ def _latest_valid(c: SnapshotChain) -> DataFrame:
 
 
 def grid_density(spark: SparkSession, root: str) -> DataFrame:
+    """Published rows and distinct keys per one-degree grid cell."""
     c = SnapshotChain(spark, root)
     return spatial.grid_density(c.latest_chain.silver())
 
 
 def duplicate_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Exact points shared by more than one published object of the latest run."""
     return spatial.duplicate_locations(_latest_valid(SnapshotChain(spark, root)))
 
 
@@ -70,6 +76,7 @@ def nearest_chapter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """For warned rows, the city of the nearest clean row of the same state."""
     c = SnapshotChain(spark, root)
     return spatial.city_suggestions(c.latest_chain.silver())
 
@@ -83,27 +90,32 @@ def location_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_chapter_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Objects linked, directly or transitively, by a shared key or an exact point."""
     return graph.linked_object_groups(SnapshotChain(spark, root).valid())
 
 
 def name_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised chapter names held by more than one business key."""
     c = SnapshotChain(spark, root)
     return dd.name_duplicates(c.latest_chain.silver())
 
 
 def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """One published row per business key, preferring clean rows and the highest object id."""
     c = SnapshotChain(spark, root)
     return dd.dedup_by_key(c.latest_chain.silver(keep=("object_id",)), c.clock, c.spec)
 
 
 # approximate
 def approx_distinct_chapters(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct business keys per run and state, from HLL sketches."""
     s = SnapshotChain(spark, root).in_scope
     return (approx.approx_distinct(s, ["run_id", "state"], "chapter_id")
             .select("run_id", "state", F.col("estimate").alias("approx_chapters")))
 
 
 def approx_coordinate_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate coordinate quantiles per state and axis of the latest published rows."""
     v = _latest_valid(SnapshotChain(spark, root))
     axes = v.select("state", F.explode(F.array(
         F.struct(F.lit("longitude").alias("axis"), F.col("longitude").alias("v")),
@@ -113,11 +125,13 @@ def approx_coordinate_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_hot_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Heavily edited objects of the change feed, counted in bounded memory."""
     return (approx.heavy_hitters(read_table(spark, root, "chapter_edits"), "object_id", 0.01, 2000)
             .withColumnRenamed("est", "est_edits"))
 
 
 def edit_delivery_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of change-feed delivery delay per day of edit time."""
     e = cf.dedup_edits(read_table(spark, root, "chapter_edits"))
     d = e.select(utc_date("edited_at").alias("day"),
                  seconds_between("received_at", "edited_at").alias("delay"))
@@ -131,29 +145,35 @@ def _pub(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def freshness_sla(spark: SparkSession, root: str) -> DataFrame:
+    """Each day of the period judged against the 06:00 UTC publish deadline."""
     runs, pubs = _pub(spark, root)
     return publishing.freshness_sla(runs, pubs)
 
 
 def sla_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Days met, late and missed per calendar month, and the share met."""
     return publishing.sla_monthly_summary(freshness_sla(spark, root))
 
 
 def publish_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from a run's start to each publish of that run."""
     runs, pubs = _pub(spark, root)
     return publishing.publish_latency(runs, pubs)
 
 
 def publish_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Each publish traced to its run, the run's verdict and its record count."""
     c = SnapshotChain(spark, root)
     return publishing.publish_lineage(read_table(spark, root, "publish_events"), c.gate, c.manifest)
 
 
 def contract_version_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Column changes between consecutive contract versions, and whether each breaks consumers."""
     return publishing.contract_version_diff(read_table(spark, root, "contract_columns"))
 
 
 def run_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """One operational row per attempted run: gate, quality counts, CA coverage, publish and SLA."""
     c = SnapshotChain(spark, root)
     runs, pubs = _pub(spark, root)
     counts = metrics.outcome_counts(c.graded, c.successful, c.spec)

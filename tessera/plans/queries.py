@@ -43,47 +43,58 @@ def latest_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_features(spark: SparkSession, root: str) -> DataFrame:
+    """One row per element of the features array of every landed page of a successful run."""
     return feat.explode_features(SnapshotChain(spark, root).elements)
 
 
 def flatten_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every feature of successful runs as typed chapter columns; no row is dropped or fails."""
     return feat.flatten_features(SnapshotChain(spark, root).elements)
 
 
 def scope_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows whose state is exactly one of the product's states."""
     return feat.flatten_features(SnapshotChain(spark, root).in_scope)
 
 
 def repeated_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Run pages fetched or landed more than once, for landing audits."""
     return pg.repeated_pages(read_table(spark, root, "source_pages"))
 
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Expected attribute keys missing from a run, and unexpected keys present in it."""
     c = SnapshotChain(spark, root)
     return feat.schema_drift(c.elements, c.successful, c.spec)
 
 
 def invalid_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """The hard coordinate rule evaluated on every in-scope row."""
     return grading.invalid_coordinate_flags(SnapshotChain(spark, root).in_scope)
 
 
 def missing_city(spark: SparkSession, root: str) -> DataFrame:
+    """The soft city rule evaluated on every in-scope row."""
     return grading.missing_city_flags(SnapshotChain(spark, root).in_scope)
 
 
 def graded_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every in-scope row of every successful run with its outcome: OK, WARNING or QUARANTINE."""
     return SnapshotChain(spark, root).graded.select(*grading.GRADED_COLUMNS)
 
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The Quarantine layer: rejected in-scope rows with their reason, for all successful runs."""
     return SnapshotChain(spark, root).quarantine()
 
 
 def valid_rows(spark: SparkSession, root: str) -> DataFrame:
+    """In-scope rows passing the hard rule: the exact complement of the Quarantine rows."""
     return SnapshotChain(spark, root).valid()
 
 
 def dq_grading(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows: valid rows with status, warning list and ingest audit columns."""
     return SnapshotChain(spark, root).silver()
 
 
@@ -97,15 +108,18 @@ def quarantine_raw_payload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coordinate_defect_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, coordinate defects counted by axis and kind."""
     return grading.coordinate_defects(SnapshotChain(spark, root).in_scope)
 
 
 def gold_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows of the latest run in the v1 consumer columns, stamped with the publish audit."""
     c = SnapshotChain(spark, root)
     return grading.gold_projection(c.latest_chain.silver(), c.clock)
 
 
 def state_bbox_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Latest published points outside the bounding box of their stated state."""
     c = SnapshotChain(spark, root)
     return checks.bbox_mismatch(c.latest_chain.valid(), read_table(spark, root, "state_bounds"))
 
@@ -115,52 +129,64 @@ def _counts(c: SnapshotChain) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in and rows quarantined for every successful run."""
     return metrics.row_counts(_counts(SnapshotChain(spark, root)))
 
 
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows per status for every successful run, zero for an absent status."""
     return metrics.status_counts(_counts(SnapshotChain(spark, root)))
 
 
 def non_empty_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Per successful run, whether any row passed and its Silver may be published."""
     return metrics.non_empty_gate(_counts(SnapshotChain(spark, root)))
 
 
 def gold_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Total, OK and WARNING rows of the published table in one row."""
     return metrics.gold_metrics(gold_projection(spark, root))
 
 
 def count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, whether every in-scope row landed in exactly one of Silver and Quarantine."""
     c = SnapshotChain(spark, root)
     return metrics.count_reconciliation(c.in_scope, c.silver(), c.quarantine(), c.successful)
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Business keys occurring more than once in a run's Silver rows."""
     c = SnapshotChain(spark, root)
     return checks.duplicate_keys(c.silver(keep=("object_id",)))
 
 
 def range_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, accepted rows with missing or out-of-range coordinates (zero when correct)."""
     return checks.range_audit(SnapshotChain(spark, root).silver())
 
 
 def contract_check(spark: SparkSession, root: str) -> DataFrame:
+    """The published table's columns, types and nulls against the v1 column contract."""
     return checks.contract_check(spark, gold_projection(spark, root),
                                  read_table(spark, root, "contract_columns"), "v1")
 
 
 def state_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per successful run and scoped state: input rows, alerting on a missing required state."""
     c = SnapshotChain(spark, root)
     return checks.state_coverage(c.in_scope, c.successful, read_table(spark, root, "state_bounds"))
 
 
 def warning_breakdown_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and state, rows by outcome."""
     return metrics.state_breakdown(SnapshotChain(spark, root).graded)
 
 
 def quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per-run quarantine and warning rates and their change from the previous run."""
     return metrics.quality_trend(_counts(SnapshotChain(spark, root)))
 
 
 def quarantine_rate_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose quarantine rate jumps well above the preceding runs' baseline."""
     return metrics.quarantine_rate_anomaly(quality_trend(spark, root))
