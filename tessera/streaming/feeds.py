@@ -58,6 +58,7 @@ def _batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def deduplicated_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed as a stream, with redelivered copies dropped within a bounded window."""
     schema = read_table(spark, root, "chapter_edits").schema
     return (table_stream(spark, root, "chapter_edits", schema)
             .withWatermark("received_at", REDELIVERY_WINDOW)
@@ -120,6 +121,7 @@ def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def state_view(state: DataFrame) -> DataFrame:
+    """Current-state rows from the state table: the last known-op edit per object, deletes removed."""
     return (state.filter(F.col("last").isNotNull() & (F.col("last.nop") != "delete"))
             .select("object_id", "last.chapter_id", "last.chapter_name", "last.city", "last.state",
                     "last.longitude", "last.latitude", F.col("last.edit_id").alias("last_edit_id"),
@@ -225,16 +227,20 @@ def incremental_refine_stream_job(spark: SparkSession, root: str, out: str,
 
 
 def edits_hourly_window(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming count of distinct edits per UTC hour and operation, run to the end of the feed."""
     return edits_hourly_window_job(spark, root, scratch_folder(spark, "hourly"))
 
 
 def chapter_state_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The current-state table kept up to date from the change feed as a stream."""
     return chapter_state_stream_job(spark, root, scratch_folder(spark, "state"))
 
 
 def edit_quality_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Change-feed edits graded by the snapshot rules as they stream in."""
     return edit_quality_stream_job(spark, root, scratch_folder(spark, "edit-quality"))
 
 
 def incremental_refine_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Landed pages read as a stream; every successful run graded once its pages are known."""
     return incremental_refine_stream_job(spark, root, scratch_folder(spark, "incremental"))
