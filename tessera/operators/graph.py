@@ -1,34 +1,64 @@
-"""Connected components of objects linked through shared attribute values.
-
-The graph is bipartite: objects on one side, link values (a key, a point) on the other, one
-edge per distinct (object, value) pair. Labels propagate as minima: each value takes the
-smallest label of its objects, each object the smallest label of its values. Both steps are
-hash aggregates with map-side combining, so a value shared by a third of all objects costs
-one partial minimum per task, never a list of pairs. Each round is checkpointed so the plan
-does not grow with the number of rounds.
+"""Connected components, and groups of objects linked through shared attribute values.
+
+Components are found by alternating two steps on the edge list. The first hangs every larger
+neighbour of a node on the node's smallest neighbour, the second does the same with the smaller
+neighbours. Each pass shortens paths by a large factor, so a chain of thousands of links takes
+a handful of passes, and the loop ends when a pass changes nothing. An edge always becomes one
+edge, so no group is ever expanded into pairs. Nodes with very many edges are joined by
+broadcast (see ``skew``), and each pass is written to the checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.skew import lookup
 from tessera.session import cut_lineage
 
 
-def components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``node, label`` for every node of ``edges(node, link)``; label = smallest node in its component."""
-    e = cut_lineage(edges.select("node", "link").distinct())
-    labels = cut_lineage(e.groupBy("node").agg(F.min("node").alias("label")))
-    for _ in range(max_rounds):
-        link_min = e.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label"))
-        new = (e.join(link_min, "link").groupBy("node").agg(F.min("link_label").alias("new_label")))
-        joined = labels.join(new, "node")
-        changed = joined.filter(F.col("new_label") < F.col("label")).limit(1).count() > 0
-        labels = cut_lineage(joined.select("node", F.least("label", "new_label").alias("label")))
-        if not changed:
-            return labels
-    raise RuntimeError("components did not converge")
+def _rehang(edges: DataFrame, keep: Column) -> tuple[DataFrame, DataFrame]:
+    """For edges (u, v): each v that ``keep`` admits, hung on the smallest node around u; and those per u."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    least = cut_lineage(least.withColumn("m", F.least("m", "u")))
+    moved = lookup(edges.filter(keep), least, "u", "n", "v").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved, least
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def connected(edges: DataFrame) -> DataFrame:
+    """``node, label`` for every node of ``edges(u, v)`` that has an edge to another node.
+
+    ``label`` is the smallest node of the component. Repeated edges and loops are allowed.
+    """
+    up = lambda e: e.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    edges = cut_lineage(up(edges))
+    seen = _fingerprint(edges)
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        edges = cut_lineage(up(_rehang(both, F.col("v") > F.col("u"))[0]))
+        moved, least = _rehang(edges, F.lit(True))
+        edges = cut_lineage(up(moved.union(least.select("u", F.col("m").alias("v")))))
+        now = _fingerprint(edges)
+        if now == seen:
+            roots = edges.select(F.col("v").alias("node"), F.col("v").alias("label")).distinct()
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("label")).union(roots)
+        seen = now
+
+
+def components(memberships: DataFrame) -> DataFrame:
+    """``node, label`` for every node of ``memberships(node, link)``: nodes sharing a link belong together.
+
+    Each link is replaced by edges from its nodes to the smallest of them.
+    """
+    rows = cut_lineage(memberships.select("node", "link").distinct())
+    first = cut_lineage(rows.groupBy("link").agg(F.min("node").alias("v"), F.count(F.lit(1)).alias("n")))
+    labels = connected(lookup(rows, first, "link", "n", "node").select(F.col("node").alias("u"), "v"))
+    return (rows.select("node").distinct().join(labels, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))
 
 
 def linked_object_groups(rows: DataFrame) -> DataFrame:
