@@ -6,8 +6,8 @@ the table of all runs has a fixed size however large the corpus is. All trusted
 counted: each task counts its own, and the counts are added in shards by run. The table of
 probabilities is joined to the symbols of every document where it is read.
 
-A document is kept when its perplexity lies between two quantiles of the trusted documents of
-its language, with some room for short texts, whose perplexity varies more.
+A document is kept when its perplexity is no further from the usual than that of nearly all
+trusted documents of its language, measured by quantiles.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
@@ -98,23 +98,33 @@ def score(docs: DataFrame, text: str, trusted: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, id: str, text: str, language: str, trusted_ids: DataFrame,
-                  low: float = 0.001, high: float = 0.999, room: float = 3.0) -> DataFrame:
-    """``id, language, perplexity, low, high, keep`` for every document.
-
-    ``trusted_ids(id)`` names the documents to learn from. The bounds are the ``low`` and
-    ``high`` quantiles of the trusted documents of a language (of all, where it has none), and
-    they widen by ``room / sqrt(length)`` in logarithm. Without trusted texts all are kept.
+                  tail: float = 0.001, room: float = 1.5) -> DataFrame:
+    """``id, language, perplexity, deviation, low, high, keep`` for every document.
+
+    ``trusted_ids(id)`` names the documents to learn from. A document's deviation is the distance
+    of its log perplexity from the median of its language, times the square root of its length,
+    as short texts vary more. It is kept between ``room`` times the ``tail`` and ``1 - tail``
+    quantiles of trusted documents of its language (of all, where it has none). Without trusted
+    texts all are kept.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(language, F.lit("")).alias("language"))
     good = trusted_ids.select("id").distinct()
     scored = cut_lineage(score(rows, "text", rows.join(good, "id", "left_semi"))
-                         .select("id", "language", "perplexity", F.coalesce(F.length("text"), F.lit(0)).alias("length")))
+                         .select("id", "language", "perplexity", F.sqrt(F.coalesce(F.length("text"), F.lit(0)) + 1.0).alias("size")))
+    trusted = scored.join(good, "id", "left_semi")
+
+    def measured(frame: DataFrame, column: Column, at: list[float], name: str) -> DataFrame:
+        """``frame`` with quantiles of trusted documents of the same language, or of all."""
+        bounds = F.percentile_approx(column, at, 10_000)
+        return (frame.crossJoin(F.broadcast(trusted.agg(bounds.alias("_all"))))
+                .join(F.broadcast(trusted.groupBy("language").agg(bounds.alias("_own"))), "language", "left")
+                .withColumn(name, F.coalesce("_own", "_all")).drop("_own", "_all"))
+
+    off = (F.log("perplexity") - F.get("middle", F.lit(0))) * F.col("size")
+    scored = measured(scored, F.log("perplexity"), [0.5], "middle").withColumn("deviation", off)
     trusted = scored.join(good, "id", "left_semi")
-    bounds = lambda: F.percentile_approx("perplexity", [low, high], 10_000)
-    by_language = trusted.groupBy("language").agg(bounds().alias("own"))
-    widen = F.exp(F.lit(room) / F.sqrt(F.col("length") + 1))
-    limits = (scored.crossJoin(F.broadcast(trusted.agg(bounds().alias("all")))).join(F.broadcast(by_language), "language", "left")
-              .withColumn("b", F.coalesce("own", "all")).withColumn("low", F.get("b", F.lit(0)) / widen)
-              .withColumn("high", F.get("b", F.lit(1)) * widen))
-    keep = F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(True))
-    return limits.select(F.col("id").alias(id), F.col("language").alias(language), "perplexity", "low", "high", keep.alias("keep"))
+    judged = measured(scored, F.col("deviation"), [tail, 1 - tail], "bounds")
+    low, high = (F.get("bounds", F.lit(i)) * room for i in (0, 1))
+    keep = F.coalesce(F.col("deviation").between(low, high), F.lit(True))
+    return judged.select(F.col("id").alias(id), F.col("language").alias(language), "perplexity", "deviation",
+                         low.alias("low"), high.alias("high"), keep.alias("keep"))

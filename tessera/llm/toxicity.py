@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.words import words
+from tessera.llm.words import shingles, words
 from tessera.session import cut_lineage
 
 LABELLED, ENTRIES, VOTERS = 20_000, 512, 16
@@ -35,13 +35,20 @@ def entry_names(texts: pd.Series) -> pd.Series:
     return pd.Series([[e.decode("latin-1") for e in entries(t)] for t in texts], dtype=object)
 
 
+@F.pandas_udf(T.LongType())
+def family(texts: pd.Series) -> pd.Series:
+    return pd.Series([int(s[0] >> np.uint64(1)) if len(s := shingles(t)[0]) else -1 for t in texts], dtype="int64")
+
+
 def lexicon(train: DataFrame) -> list[str]:
-    """Entries that occur in toxic texts far more than chance allows, strongest first.
+    """Entries that occur mostly in toxic texts, and there more than chance allows, strongest first.
 
     The test is the likelihood ratio of a 2 x 2 table, and its limit rises with the number of
-    entries tried. Equal texts count once.
+    entries that occur as often. Texts with the same smallest shingle, which near copies mostly
+    share, count once.
     """
-    once = train.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("e", entry_names("text"))
+    once = (train.groupBy(family("text")).agg(F.min_by("text", "id").alias("text"), F.min_by("toxic", "id").alias("toxic"))
+            .withColumn("e", entry_names("text")))
     toxic, total = once.agg(F.sum("toxic"), F.count(F.lit(1))).first()
     if not toxic or toxic == total:
         return []
@@ -50,9 +57,11 @@ def lexicon(train: DataFrame) -> list[str]:
     base = toxic / total
     g = lambda k, n: part(k, n * base) + part(n - k, n * (1 - base))
     ratio = 2 * (g(F.col("a"), F.col("n")) + g(toxic - F.col("a"), total - F.col("n")))
-    strong = cut_lineage(seen.withColumn("g", F.when(F.col("a") > F.col("n") * base, ratio).otherwise(0)))
-    tried = strong.count()
-    return [r.e for r in strong.filter(F.col("g") > 2 * float(np.log(tried))).orderBy(F.desc("g"), "e").limit(ENTRIES).collect()]
+    rated = cut_lineage(seen.withColumn("g", F.when(F.col("a") * 2 > F.col("n"), ratio).otherwise(0)))
+    # One row per frequency, so at most one for each training text.
+    as_often = rated.groupBy("n").count().select("n", F.sum("count").over(Window.orderBy(F.desc("n"))).alias("tried"))
+    strong = rated.join(F.broadcast(as_often), "n").filter(F.col("g") > 2 * F.log("tried") + 1)
+    return [r.e for r in strong.orderBy(F.desc("g"), "e").limit(ENTRIES).collect()]
 
 
 def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
