@@ -109,7 +109,8 @@ def judge_quality(docs: DataFrame, id: str, text: str, language: str, trusted_id
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(language, F.lit("")).alias("language"))
     good = trusted_ids.select("id").distinct()
-    scored = cut_lineage(score(rows, "text", rows.join(good, "id", "left_semi"))
+    # Trusted ids grow with the corpus, so they are never broadcast.
+    scored = cut_lineage(score(rows, "text", rows.select("id", "text").join(good.hint("merge"), "id", "left_semi"))
                          .select("id", "language", "perplexity", F.sqrt(F.coalesce(F.length("text"), F.lit(0)) + 1.0).alias("size")))
     trusted = scored.join(good, "id", "left_semi")
 
