@@ -7,8 +7,8 @@ texts agree in a coordinate with a probability equal to their weighted similarit
 up to a time that is likely to fill all coordinates are thrown, whatever the text's length.
 
 Bands of the signature are joined to find candidates. Equal texts are reduced to one first. In
-each bucket, members are compared with a few leaders instead of with each other; then classes
-that still share a bucket are compared again through fresh members, until nothing new links.
+each bucket, members are compared with one leader instead of with each other; then classes that
+still share a bucket are compared again through fresh members, until nothing new links.
 Signatures settle the clear cases, and an exact comparison of shingles the rest.
 """
 
@@ -120,12 +120,9 @@ def similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, least: floa
     """The pairs whose texts are at least ``least`` alike."""
     both = beside(beside(pairs, sketches, "a", "signature", "_x"), sketches, "b", "signature", "_y")
     rated = cut_lineage(both.select("a", "b", agreement("_x", "_y").alias("about")).filter(F.col("about") >= least - 0.8 + UNLIKE))
-    unclear = rated.filter(F.col("about") < max(ALIKE, least)).select("a", "b")
-    ends = unclear.select(F.col("a").alias("id")).union(unclear.select("b")).distinct()
-    needed = cut_lineage(texts.join(ends, "id", "left_semi"))
-    read = beside(beside(unclear, needed, "a", "text", "_x"), needed, "b", "text", "_y")
-    return rated.filter(F.col("about") >= max(ALIKE, least)).select("a", "b").union(
-        read.filter(overlap("_x", "_y") >= least).select("a", "b"))
+    clear = F.col("about") >= max(ALIKE, least)
+    read = beside(beside(rated.filter(~clear), texts, "a", "text", "_x"), texts, "b", "text", "_y")
+    return rated.filter(clear).select("a", "b").union(read.filter(overlap("_x", "_y") >= least).select("a", "b"))
 
 
 def near_duplicate_classes(docs: DataFrame, id: str, text: str, least: float = 0.8) -> DataFrame:
@@ -140,29 +137,32 @@ def near_duplicate_classes(docs: DataFrame, id: str, text: str, least: float = 0
     made = cut_lineage(texts.filter(F.col("text").isNotNull()).select("id", F.xxhash64(key).alias("key"), sketch("text").alias("s"))
                        .select("id", "key", "s.*"))
     copies = cut_lineage(made.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")))
-    sketches = made.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
-    filed = sketches.select("id", F.explode("bands").alias("band"))
+    firsts = copies.select(F.col("first").alias("id"))
+    filed = made.join(firsts, "id", "left_semi").select("id", F.explode("bands").alias("band"))
     shared = filed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     crowded = cut_lineage(lookup(filed, shared, "band", "n", "id").filter("n > 1").select("id", "band"))
+    # Only texts that share a bucket are compared; they are set apart once for all turns.
+    compared = cut_lineage(crowded.select("id").distinct()).hint("merge")
+    sketches = cut_lineage(made.select("id", "signature").join(compared, "id", "left_semi"))
+    needed = cut_lineage(texts.join(compared, "id", "left_semi"))
 
     links = labels = tested = None
     turn = 0
     while True:
         turn += 1
-        members = crowded
+        members, leaders = crowded, [F.min("id")]
         if labels is not None:
-            # One fresh member stands for each class in a bucket.
+            # One fresh member stands for each class in a bucket, another one in each bucket.
+            fresh = lambda of: F.min_by("id", F.xxhash64("id", "band", F.lit(of)))
             members = (crowded.join(labels, crowded["id"] == labels["node"], "left")
-                       .groupBy("band", F.coalesce("label", "id").alias("_class"))
-                       .agg(F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("id")).select("id", "band"))
-        members = cut_lineage(members)
-        leaders = members.groupBy("band").agg(
-            F.array_distinct(F.array(F.min("id"), F.max("id"), F.min_by("id", F.xxhash64("id", F.lit(-turn))))).alias("leaders"),
-            F.count(F.lit(1)).alias("n")).filter("n > 1")
-        pairs = (lookup(members, leaders, "band", "n", "id").select("id", F.explode("leaders").alias("leader"))
+                       .groupBy("band", F.coalesce("label", "id").alias("_class")).agg(fresh(turn).alias("id")).select("id", "band"))
+            leaders = [F.min("id"), F.max("id"), fresh(-turn)]
+            members = cut_lineage(members)
+        led = members.groupBy("band").agg(F.array_distinct(F.array(*leaders)).alias("leaders"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+        pairs = (lookup(members, led, "band", "n", "id").select("id", F.explode("leaders").alias("leader"))
                  .filter("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
         pairs = cut_lineage(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        new = cut_lineage(similar(pairs, sketches, texts, least))
+        new = cut_lineage(similar(pairs, sketches, needed, least))
         links = new if links is None else links.union(new)
         if new.isEmpty():
             break
