@@ -29,7 +29,9 @@ SAMPLE = 20_000
 LEAF = 500
 #: Queries compared with every row to calibrate the search.
 PROBES = 64
-#: Rows and queries that one task compares at a time.
+#: Neighbouring leaves that one task searches together, so that it returns one list per query.
+BUNDLE = 16
+#: Rows and visits that one task compares at a time.
 ROWS, QUERIES = 20_000, 4_000
 
 
@@ -135,7 +137,7 @@ def first(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
-def search(vectors: DataFrame, id: str, vector: str, is_query, k: int = 20, recall: float = 0.97) -> DataFrame:
+def search(vectors: DataFrame, id: str, vector: str, is_query, k: int = 20, recall: float = 0.95) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k nearest other rows of each row for which ``is_query`` holds.
 
     ``is_query`` is a condition on ``vec_id``. Ids are unique. Unusable vectors (see ``usable``)
@@ -185,21 +187,26 @@ def search(vectors: DataFrame, id: str, vector: str, is_query, k: int = 20, reca
 
     asked = queries.mapInPandas(walk, f"query_id long, q {fine.schema['v'].dataType.simpleString()}, leaf int")
     asked = cut_lineage(asked)
-    # One row per leaf, of which there are at most SAMPLE / 20.
+    rows, asked = (x.withColumn("bundle", F.floor(F.col("leaf") / BUNDLE)) for x in (rows, asked))
+    # One row per bundle, of which there are fewer than leaves, so at most SAMPLE / 20.
     blocks = F.broadcast(cut_lineage(
-        rows.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / ROWS).cast("int").alias("row_blocks"))
-        .join(asked.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / QUERIES).cast("int").alias("query_blocks")), "leaf")))
+        rows.groupBy("bundle").agg(F.ceil(F.count(F.lit(1)) / ROWS).cast("int").alias("row_blocks"))
+        .join(asked.groupBy("bundle").agg(F.ceil(F.count(F.lit(1)) / QUERIES).cast("int").alias("query_blocks")), "bundle")))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     deal = lambda x, n: F.pmod(F.xxhash64(x), F.col(n)).cast("int")
-    left = (rows.join(blocks, "leaf").withColumn("a", deal("vec_id", "row_blocks")).withColumn("b", every("query_blocks"))
-            .select("leaf", "a", "b", "vec_id", "v"))
-    right = (asked.join(blocks, "leaf").withColumn("b", deal("query_id", "query_blocks")).withColumn("a", every("row_blocks"))
-             .select("leaf", "a", "b", "query_id", "q"))
+    left = (rows.join(blocks, "bundle").withColumn("a", deal("vec_id", "row_blocks")).withColumn("b", every("query_blocks"))
+            .select("bundle", "a", "b", "leaf", "vec_id", "v"))
+    right = (asked.join(blocks, "bundle").withColumn("b", deal("query_id", "query_blocks")).withColumn("a", every("row_blocks"))
+             .select("bundle", "a", "b", "leaf", "query_id", "q"))
 
     def meet(r: pd.DataFrame, q: pd.DataFrame) -> pd.DataFrame:
-        if not len(r) or not len(q):
+        held = dict(list(r.groupby("leaf")))
+        parts = [best(some["query_id"].to_numpy(), matrix(some["q"]), held[leaf]["vec_id"].to_numpy(), matrix(held[leaf]["v"]), k)
+                 for leaf, some in q.groupby("leaf") if leaf in held]
+        if not parts:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return best(q["query_id"].to_numpy(), matrix(q["q"]), r["vec_id"].to_numpy(), matrix(r["v"]), k)
+        return (pd.concat(parts).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+                .groupby("query_id").head(k))
 
-    near = left.groupBy("leaf", "a", "b").cogroup(right.groupBy("leaf", "a", "b")).applyInPandas(meet, found)
+    near = left.groupBy("bundle", "a", "b").cogroup(right.groupBy("bundle", "a", "b")).applyInPandas(meet, found)
     return first(near, k).select("query_id", "rank", "vec_id", "score")
