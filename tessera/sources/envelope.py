@@ -79,6 +79,11 @@ _TEXT_FIELDS = (("ChapterID", "chapter_id"), ("University_Chapter", "chapter_nam
                 ("City", "city"), ("State", "state"))
 
 
+def _whole(s: str | None) -> str | None:
+    """``s`` with half surrogate pairs, which JSON escapes can spell but UTF-8 cannot, replaced."""
+    return s if s is None or s.isascii() else s.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def _skip(s: str, i: int) -> int:
     return _WS.match(s, i).end()
 
@@ -197,14 +202,14 @@ def feature_record(position: int, start: int, end: int, value) -> dict:
         "position": position,
         "is_null": value is None,
         "has_attributes": isinstance(attributes, dict),
-        "attr_keys": list(attributes.keys()) if isinstance(attributes, dict) else None,
+        "attr_keys": [_whole(k) for k in attributes] if isinstance(attributes, dict) else None,
         "object_id": oid,
         "x_kind": x_kind, "longitude": lon,
         "y_kind": y_kind, "latitude": lat,
         "raw_start": start, "raw_end": end,
     }
     for source, target in _TEXT_FIELDS:
-        rec[target] = _as_text(attrs.get(source))
+        rec[target] = _whole(_as_text(attrs.get(source)))
     return rec
 
 

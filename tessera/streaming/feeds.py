@@ -5,9 +5,9 @@ Every stream reads its table as a file stream, is checkpointed, and writes throu
 with the same id and the same rows after a restart, and each batch overwrites only its own
 folder, so a replay rewrites identical files: nothing is lost or repeated.
 
-Redelivered change-feed messages are identical rows (same ``received_at``), so they are
-dropped with ``dropDuplicatesWithinWatermark`` on ``edit_id`` over a watermark on
-``received_at``; the deduplication state stays bounded.
+Redelivered change-feed messages are dropped by ``edit_id``. Files may arrive in any order, so
+there is no watermark that could discard late edits; the ids seen so far are kept in RocksDB
+on disk, partitioned over the executors.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from tessera.session import scratch_folder
 from tessera.sources.tables import read_table
 from tessera.spec import SPEC, ProductSpec
 
-REDELIVERY_WINDOW = "1 hour"
+STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: StructType,
@@ -43,9 +44,16 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
-def _run(stream: DataFrame, checkpoint: str, handler) -> None:
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+def _run(stream: DataFrame, checkpoint: str, handler, mode: str = "append") -> None:
+    """Process all of the stream that is there, with state kept on disk."""
+    conf = stream.sparkSession.conf
+    before = conf.get(STORE_KEY)
+    conf.set(STORE_KEY, DISK_STORE)  # a query keeps the setting that it starts with
+    try:
+        q = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    finally:
+        conf.set(STORE_KEY, before)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
@@ -58,11 +66,9 @@ def _batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def deduplicated_edits(spark: SparkSession, root: str) -> DataFrame:
-    """The change feed as a stream, with redelivered copies dropped within a bounded window."""
+    """The change feed as a stream, with redelivered copies dropped however late they come."""
     schema = read_table(spark, root, "chapter_edits").schema
-    return (table_stream(spark, root, "chapter_edits", schema)
-            .withWatermark("received_at", REDELIVERY_WINDOW)
-            .dropDuplicatesWithinWatermark(["edit_id"]))
+    return table_stream(spark, root, "chapter_edits", schema).dropDuplicates(["edit_id"])
 
 
 # --- hourly edit counts -----------------------------------------------------------------
@@ -83,11 +89,7 @@ def edits_hourly_window_job(spark: SparkSession, root: str, out: str) -> DataFra
                       "op", "edits")
          .write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}"))
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+    _run(counts, f"{out}/_checkpoint", write, "update")
     updates = _batches(spark, f"{out}/updates",
                        "window_start timestamp, window_end timestamp, op string, edits bigint")
     latest = Window.partitionBy("window_start", "op").orderBy(F.col("batch_id").desc())

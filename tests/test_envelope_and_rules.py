@@ -170,3 +170,16 @@ def test_raw_text_offsets_count_code_points(spark):
     quarantine = gr.quarantine_rows(rows, dt.datetime(2026, 1, 1), keep=("page_id", "raw_start", "raw_end"))
     raw = [r["raw_feature"] for r in gr.with_raw_feature(quarantine, landed).collect()]
     assert raw == ['{"attributes":{"OBJECTID":2,"State":"CA","City":"\U0001F30A"},"geometry":{"x":500,"y":2.50}}']
+
+
+def test_half_surrogate_pairs_do_not_fail_a_page():
+    import pyarrow as pa
+
+    from tessera.sources.envelope import _parse_batches
+
+    # Made-up page: a name and a key each hold an escape that is no character by itself.
+    body = r'{"features": [{"attributes": {"OBJECTID": 1, "University_Chapter": "a\ud83d", "k\ude00": 1}}, {"attributes": {"OBJECTID": 2}}]}'
+    page = pa.RecordBatch.from_pylist([{"run_id": "r", "page_no": 0, "page_id": 1, "body": body}])
+    rows = next(_parse_batches(iter([page]))).to_pylist()[0]["features"]
+    assert [r["object_id"] for r in rows] == [1, 2]
+    assert rows[0]["chapter_name"] == "a\ufffd" and "k\ufffd" in rows[0]["attr_keys"]
