@@ -3,7 +3,7 @@
 Components are found by alternating two steps on the edge list. The first hangs every larger
 neighbour of a node on the node's smallest neighbour, the second does the same with the smaller
 neighbours. Each pass shortens paths by a large factor, so a chain of thousands of links takes
-a handful of passes, and the loop ends when a pass changes nothing. An edge always becomes one
+a handful of passes, and the loop ends when every node hangs on the smallest of its component. An edge always becomes one
 edge, so no group is ever expanded into pairs. Nodes with very many edges are joined by
 broadcast (see ``skew``), and each pass is written to the checkpoint folder.
 """
@@ -25,28 +25,28 @@ def _rehang(edges: DataFrame, keep: Column) -> tuple[DataFrame, DataFrame]:
     return moved, least
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether distinct edges (u, v) are stars: no ``u`` has another edge, either way."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up")).union(edges.select("v", F.lit(0)))
+    tally = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("up").alias("n"))
+    return tally.filter("up > 0 AND n > 1").count() == 0
 
 
 def connected(edges: DataFrame) -> DataFrame:
     """``node, label`` for every node of ``edges(u, v)`` that has an edge to another node.
 
     ``label`` is the smallest node of the component. Repeated edges and loops are allowed.
+    Labels of an earlier result may be given again as edges, with new ones; they cost few passes.
     """
     up = lambda e: e.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     edges = cut_lineage(up(edges))
-    seen = _fingerprint(edges)
-    while True:
+    while not _settled(edges):
         both = edges.union(edges.select("v", "u"))
         edges = cut_lineage(up(_rehang(both, F.col("v") > F.col("u"))[0]))
         moved, least = _rehang(edges, F.lit(True))
         edges = cut_lineage(up(moved.union(least.select("u", F.col("m").alias("v")))))
-        now = _fingerprint(edges)
-        if now == seen:
-            roots = edges.select(F.col("v").alias("node"), F.col("v").alias("label")).distinct()
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("label")).union(roots)
-        seen = now
+    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("label")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("label")).union(roots)
 
 
 def components(memberships: DataFrame) -> DataFrame:
