@@ -167,7 +167,9 @@ def near_duplicate_classes(docs: DataFrame, id: str, text: str, least: float = 0
         if new.isEmpty():
             break
         tested = pairs if tested is None else tested.union(pairs)
-        labels = cut_lineage(connected(links.select(F.col("a").alias("u"), F.col("b").alias("v"))))
+        # Classes found so far are stars already, so only the new links need passes.
+        edges = new.select(F.col("a").alias("u"), F.col("b").alias("v"))
+        labels = cut_lineage(connected(edges if labels is None else edges.union(labels)))
 
     degree = links.select(F.col("a").alias("first")).union(links.select("b")).groupBy("first").agg(F.count(F.lit(1)).alias("links"))
     classes = copies.join(degree, "first", "left")
