@@ -3,11 +3,14 @@
 Each page is requested by the executor that reads its partition, so a snapshot of many
 pages is fetched by many tasks at once. A page that cannot be fetched raises, which fails
 the task (Spark retries it) and finally the scan: a run is never landed with a page missing.
+The scan also fails when the last page says that the service holds more features, or when the
+service returns shorter pages than asked for, since features would be left out between them.
 
 Options:
 
 * ``url``: the service's query endpoint; ``where``: the filter sent to the service (for
   example ``State IN ('CA','OR','WA')``); ``page_size`` and ``pages``: paging;
+  ``order_by``: the field that keeps pages apart (``OBJECTID``);
 * ``run_id``: the run the pages belong to;
 * ``replay_dir``: instead of requesting the service, read ``<replay_dir>/<page_no>.json``
   (landed responses replayed, for tests and reprocessing).
@@ -59,7 +62,7 @@ class FeatureServiceReader(DataSourceReader):
         size = int(o.get("page_size", "1000"))
         query = urllib.parse.urlencode({
             "where": o.get("where", "1=1"), "outFields": "*", "returnGeometry": "true", "f": "json",
-            "resultOffset": page_no * size, "resultRecordCount": size})
+            "orderByFields": o.get("order_by", "OBJECTID"), "resultOffset": page_no * size, "resultRecordCount": size})
         with urllib.request.urlopen(f"{o['url']}?{query}", timeout=float(o.get("timeout", "60"))) as r:
             return r.status, r.read().decode("utf-8")
 
@@ -68,7 +71,13 @@ class FeatureServiceReader(DataSourceReader):
         status, body = self._request(partition.page_no)
         if status != 200:
             raise OSError(f"page {partition.page_no}: HTTP {status}")
-        json.loads(body)  # an unreadable page fails the scan
+        page = json.loads(body)  # an unreadable page fails the scan
+        if isinstance(page, dict) and page.get("exceededTransferLimit") is True:
+            if partition.page_no == int(self.options.get("pages", "1")) - 1:
+                raise OSError(f"the service holds more than {partition.page_no + 1} pages; raise 'pages'")
+            asked = int(self.options.get("page_size", "1000"))
+            if "replay_dir" not in self.options and len(page.get("features") or []) < asked:
+                raise OSError(f"the service returns fewer than {asked} features a page; lower 'page_size'")
         yield (self.options.get("run_id"), partition.page_no, requested, status, body)
 
 

@@ -11,11 +11,11 @@ import pytest
 from tessera.sources.service import FeatureServiceSource
 
 
-def _pages(n: int, broken: int | None = None) -> str:
+def _pages(n: int, broken: int | None = None, more_until: int = 0) -> str:
     folder = tempfile.mkdtemp(prefix="tessera-pages-")
     for i in range(n):
         # Made-up service responses for the test.
-        body = json.dumps({"features": [{"attributes": {"OBJECTID": i * 10 + k, "State": "CA"},
+        body = json.dumps({"exceededTransferLimit": i < more_until, "features": [{"attributes": {"OBJECTID": i * 10 + k, "State": "CA"},
                                          "geometry": {"x": -120.0, "y": 35.0}} for k in range(3)]})
         Path(folder, f"{i}.json").write_text(body[:-5] if i == broken else body, encoding="utf-8")
     return folder
@@ -37,3 +37,11 @@ def test_an_unreadable_page_fails_the_scan(spark):
           .option("pages", 3).load())
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_too_few_pages_fail_the_scan(spark):
+    spark.dataSource.register(FeatureServiceSource)
+    source = spark.read.format("feature_service").option("replay_dir", _pages(3, more_until=2))
+    assert source.option("pages", 3).load().count() == 3
+    with pytest.raises(Exception, match="more than 2 pages"):
+        source.option("pages", 2).load().collect()
