@@ -33,7 +33,7 @@ KIND_NUMBER = "number"
 
 _WS = re.compile(r"[ \t\n\r]*")
 # A string counts as a coordinate when it is entirely a plain decimal number.
-_DECIMAL = re.compile(r"[+-]?(?:\d+\.?\d*|\.\d+)")
+_DECIMAL = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)")
 _DECODER = json.JSONDecoder()
 _SCAN = _DECODER.scan_once
 _SCANSTRING = json.decoder.scanstring
