@@ -15,14 +15,16 @@ SHARE = 0.001
 SLICES = 1024
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: str, total: int | None = None) -> DataFrame:
     """``rows`` with the columns of ``table`` for their ``key`` (left join; ``table`` has unique keys).
 
     ``weight`` is the column of ``table`` that counts the rows holding its key. Keys above
     ``SHARE`` of all rows are few by definition and are broadcast; their rows are then dealt
     out by the column ``spread`` instead of by key. Rows with a null key are dealt out too.
+    Give the number of rows as ``total`` where it is known; it is summed from ``weight`` otherwise.
     """
-    total = table.agg(F.sum(weight)).first()[0] or 0
+    if total is None:
+        total = table.agg(F.sum(weight)).first()[0] or 0
     names = [c for c in table.columns if c != key]
     found = F.struct(*names)
     heavy = table.filter(F.col(weight) > total * SHARE).select(key, found.alias("_heavy"))
