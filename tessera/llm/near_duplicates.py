@@ -109,20 +109,23 @@ def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([one(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
 
 
-def beside(pairs: DataFrame, table: DataFrame, end: str, column: str, name: str) -> DataFrame:
-    """``pairs(a, b, ...)`` plus ``name``, the ``column`` of ``table(id, column)`` for one end."""
-    counts = pairs.groupBy(end).agg(F.count(F.lit(1)).alias("_n"))
-    found = table.join(counts, table["id"] == counts[end]).select(F.col(end), F.col(column).alias(name), "_n")
-    return lookup(pairs, found, end, "_n", "b" if end == "a" else "a").drop("_n")
+def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """``pairs(a, b)`` of a written table plus ``_a`` and ``_b``, the ``column`` of ``table(id, column)`` for each end."""
+    total, out = pairs.count(), pairs
+    for end, other in (("a", "b"), ("b", "a")):
+        counts = pairs.groupBy(end).agg(F.count(F.lit(1)).alias("_n"))
+        found = table.join(counts, table["id"] == counts[end]).select(end, F.col(column).alias(f"_{end}"), "_n")
+        out = lookup(out, found, end, "_n", other, total).drop("_n")
+    return out
 
 
 def similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs whose texts are at least ``least`` alike."""
-    both = beside(beside(pairs, sketches, "a", "signature", "_x"), sketches, "b", "signature", "_y")
-    rated = cut_lineage(both.select("a", "b", agreement("_x", "_y").alias("about")).filter(F.col("about") >= least - 0.8 + UNLIKE))
+    both = with_both(pairs, sketches, "signature")
+    rated = cut_lineage(both.select("a", "b", agreement("_a", "_b").alias("about")).filter(F.col("about") >= least - 0.8 + UNLIKE))
     clear = F.col("about") >= max(ALIKE, least)
-    read = beside(beside(rated.filter(~clear), texts, "a", "text", "_x"), texts, "b", "text", "_y")
-    return rated.filter(clear).select("a", "b").union(read.filter(overlap("_x", "_y") >= least).select("a", "b"))
+    read = with_both(rated.filter(~clear).select("a", "b"), texts, "text")
+    return rated.filter(clear).select("a", "b").union(read.filter(overlap("_a", "_b") >= least).select("a", "b"))
 
 
 def near_duplicate_classes(docs: DataFrame, id: str, text: str, least: float = 0.8) -> DataFrame:
@@ -139,7 +142,7 @@ def near_duplicate_classes(docs: DataFrame, id: str, text: str, least: float = 0
     copies = cut_lineage(made.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")))
     firsts = copies.select(F.col("first").alias("id"))
     filed = made.join(firsts, "id", "left_semi").select("id", F.explode("bands").alias("band"))
-    shared = filed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = cut_lineage(filed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
     crowded = cut_lineage(lookup(filed, shared, "band", "n", "id").filter("n > 1").select("id", "band"))
     # Only texts that share a bucket are compared; they are set apart once for all turns.
     compared = cut_lineage(crowded.select("id").distinct()).hint("merge")
