@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from collections.abc import Collection
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -99,21 +100,20 @@ def _overwrite_partition(df: DataFrame, root: str, column: str, value: str) -> N
 # --- ingest -----------------------------------------------------------------------------
 
 def bronze_ingest_job(spark: SparkSession, root: str, out: str, spec: ProductSpec = SPEC,
-                      strict: bool = False, chain: SnapshotChain | None = None) -> DataFrame:
+                      strict: bool = False, chain: SnapshotChain | None = None,
+                      again: Collection[str] = ()) -> DataFrame:
     """Land each attempted run's pages in Bronze, gate each run, then write its manifest.
 
-    Runs that already have a manifest are complete and are neither re-landed nor re-gated,
-    so a restart lands only the rest. Returns the manifests written by this call.
+    A run with a manifest is complete and is neither re-landed nor re-gated, unless ``again``
+    names it because more of its pages came in. All others, failed ones included, are landed
+    anew with every page known by now. Returns the manifests written by this call.
     """
     chain = chain or SnapshotChain(spark, root, spec)
-    done = partition_values(spark, f"{out}/bronze/manifest", "run_id")
+    complete = successful_runs(spark, out)
+    done = sorted(complete - set(again))
     runs = chain.ingest_runs.filter(~F.col("run_id").isin(*done)) if done else chain.ingest_runs
     pending = runs.select("run_id")
-    # A Bronze partition appears only when its write commits, so an existing one is a
-    # completely landed run: it is never written again (a failed run is only re-gated).
-    stored_runs = partition_values(spark, f"{out}/bronze/pages", "run_id")
-    to_land = pending.filter(~F.col("run_id").isin(*stored_runs)) if stored_runs else pending
-    landed = with_envelope_status(chain.landed.join(F.broadcast(to_land), "run_id", "left_semi"),
+    landed = with_envelope_status(chain.landed.join(F.broadcast(pending), "run_id", "left_semi"),
                                   spread_by=("run_id",))
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(f"{out}/bronze/pages"))
@@ -129,6 +129,8 @@ def bronze_ingest_job(spark: SparkSession, root: str, out: str, spec: ProductSpe
         manifest = pg.run_manifest(gate, runs)
         (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(f"{out}/bronze/manifest"))
+        for run in complete.intersection(r["run_id"] for r in failed):
+            _overwrite_partition(manifest.limit(0), f"{out}/bronze/manifest", "run_id", run)
         if strict and failed:
             raise GateError(f"{len(failed)} run(s) failed the batch gate")
     finally:
@@ -137,17 +139,22 @@ def bronze_ingest_job(spark: SparkSession, root: str, out: str, spec: ProductSpe
     return written.join(F.broadcast(pending), "run_id", "left_semi").select(*MANIFEST_DDL_COLUMNS)
 
 
-def bronze_from_chain(spark: SparkSession, chain: SnapshotChain, out: str) -> DataFrame:
+def bronze_from_chain(spark: SparkSession, chain: SnapshotChain, out: str, again: Collection[str] = ()) -> DataFrame:
     """``bronze_ingest_job`` over the landed pages of an existing chain (e.g. streamed pages)."""
-    return bronze_ingest_job(spark, chain.root, out, chain.spec, chain=chain)
+    return bronze_ingest_job(spark, chain.root, out, chain.spec, chain=chain, again=again)
 
 
 def read_manifest(spark: SparkSession, out: str) -> DataFrame:
     return _read_partitioned(spark, f"{out}/bronze/manifest", MANIFEST_DDL, "run_id").select(*MANIFEST_DDL_COLUMNS)
 
 
+def successful_runs(spark: SparkSession, out: str) -> set[str]:
+    """Runs with a manifest row; a run that failed after late pages has an empty manifest."""
+    return {r["run_id"] for r in read_manifest(spark, out).select("run_id").collect()}
+
+
 def latest_manifest_run(spark: SparkSession, out: str) -> str:
-    runs = partition_values(spark, f"{out}/bronze/manifest", "run_id")
+    runs = successful_runs(spark, out)
     if not runs:
         raise GateError("no successful run in Bronze")
     return max(runs)
@@ -229,19 +236,22 @@ def read_metrics(spark: SparkSession, out: str) -> DataFrame:
 
 
 def backfill_job(spark: SparkSession, root: str, out: str, clock: dt.datetime | None = None,
-                 spec: ProductSpec = SPEC) -> None:
+                 spec: ProductSpec = SPEC, again: Collection[str] = ()) -> None:
     """Grade every successful run that has no metrics row yet, in one Spark job.
 
     Silver history and Quarantine are written with dynamic partition overwrite, so only the
     graded runs' partitions are replaced; runs without rejects get an empty Quarantine
-    partition. The metrics row is written last and marks the run as done. The job's time
-    is apportioned to runs by their share of input rows (at least 1 ms each).
+    partition. The metrics row is written last and marks the run as done. Runs in ``again``
+    are graded anew; where such a run no longer passes the gate, its rows are cleared. The
+    job's time is apportioned to runs by their share of input rows (at least 1 ms each).
     """
     started = time.monotonic()
     clock = clock or job_clock()
-    done = set(partition_values(spark, f"{out}/metrics", "run_id"))
-    todo = [r for r in partition_values(spark, f"{out}/bronze/manifest", "run_id") if r not in done]
-    if not todo:
+    done = {r["run_id"] for r in read_metrics(spark, out).select("run_id").collect()}
+    passed = successful_runs(spark, out)
+    todo = sorted(passed - (done - set(again)))
+    withdrawn = sorted(done - passed)
+    if not todo and not withdrawn:
         return
     chain = _bronze_chain(spark, root, out, todo, clock, spec, spread_by=("run_id",))
     graded = chain.graded.persist(StorageLevel.MEMORY_AND_DISK)
@@ -256,6 +266,10 @@ def backfill_job(spark: SparkSession, root: str, out: str, clock: dt.datetime |
         _record_coverage(spark, root, out, graded, chain.successful)
     finally:
         graded.unpersist()
+    for run in withdrawn:
+        _overwrite_partition(quarantine.limit(0), f"{out}/quarantine", "ingest_run_id", run)
+        _overwrite_partition(silver.limit(0), f"{out}/silver_history", "ingest_run_id", run)
+        _overwrite_partition(spark.createDataFrame([], METRICS_DDL), f"{out}/metrics", "run_id", run)
     for r in counts:
         if r["rows_quarantined"] == 0:
             _overwrite_partition(quarantine.limit(0), f"{out}/quarantine", "ingest_run_id", r["run_id"])

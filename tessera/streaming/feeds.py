@@ -206,10 +206,12 @@ def edit_quality_stream_job(spark: SparkSession, root: str, out: str, spec: Prod
 
 def incremental_refine_stream_job(spark: SparkSession, root: str, out: str,
                                   clock: dt.datetime | None = None) -> DataFrame:
-    """Land source pages as they stream in; refine each run once all its pages are known.
+    """Land source pages as they stream in; refine each run with all its pages known by the end.
 
-    Here the stream is finite, so runs are complete at its end: the landed pages then go
-    through the batch gate and every successful run is graded (as in the backfill job).
+    At the end of what the stream holds, the landed pages go through the batch gate and every
+    successful run is graded (as in the backfill job). When a later call brings more pages of
+    a run, that run is gated and graded again. The last landed batch that was refined is noted
+    at the very end, so a call that stopped midway is made good by the next.
     """
     clock = clock or job_clock()
     schema = read_table(spark, root, "source_pages").schema
@@ -219,12 +221,18 @@ def incremental_refine_stream_job(spark: SparkSession, root: str, out: str,
 
     _run(table_stream(spark, root, "source_pages", schema), f"{out}/_checkpoint", land)
     landed = _batches(spark, f"{out}/landing", ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                                                        for f in schema.fields)).drop("batch_id")
+                                                        for f in schema.fields))
+    refined = max(map(int, jobs.partition_values(spark, f"{out}/refined", "batch_id")), default=-1)
+    news = landed.filter(F.col("batch_id") > refined).groupBy("run_id").agg(F.max("batch_id").alias("last")).collect()
+    touched = [r["run_id"] for r in news if r["run_id"] is not None]
     from tessera.plans.chain import SnapshotChain
-    chain = SnapshotChain(spark, root, clock=clock, pages=landed)
+    chain = SnapshotChain(spark, root, clock=clock, pages=landed.drop("batch_id"))
     # Bronze and manifests from the streamed pages, then grading of every successful run.
-    jobs.bronze_from_chain(spark, chain, out)
-    jobs.backfill_job(spark, root, out, clock)
+    jobs.bronze_from_chain(spark, chain, out, touched)
+    jobs.backfill_job(spark, root, out, clock, again=touched)
+    if news:
+        last = max(r["last"] for r in news)
+        spark.range(1).write.mode("overwrite").parquet(f"{out}/refined/batch_id={last}")
     return jobs.graded_from_layers(spark, out)
 
 

@@ -9,6 +9,7 @@ import tempfile
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same, data_dir, rowset
@@ -38,10 +39,14 @@ def test_ingest_lands_runs_once_and_gates(spark, out):
     root = data_dir(ROOT_NAME)
     first = jobs.bronze_ingest_job(spark, root, out)
     assert_same(first, q.run_manifest(spark, root).collect())
-    before = _digest(f"{out}/bronze")
+    complete = jobs.successful_runs(spark, out)
+    files = lambda: {k: v for k, v in _digest(f"{out}/bronze").items() if k.split("run_id=")[-1].split("/")[0] in complete}
+    pages = lambda: spark.read.parquet(f"{out}/bronze/pages").drop("requested_at").collect()
+    before, landed = files(), pages()
     again = jobs.bronze_ingest_job(spark, root, out)
     assert again.count() == 0
-    assert _digest(f"{out}/bronze") == before
+    assert before and files() == before
+    assert Counter(pages()) == Counter(landed)  # failed runs are landed anew, with the same pages here
     gate = {r["run_id"]: r["verdict"] for r in q.empty_batch_gate(spark, root).collect()}
     manifests = set(jobs.partition_values(spark, f"{out}/bronze/manifest", "run_id"))
     assert manifests == {r for r, v in gate.items() if v == "PASS"}
@@ -158,6 +163,31 @@ def test_incremental_refine_stream_equals_backfill(spark, out):
     assert_same(got, q.graded_features(spark, root).collect())
 
 
+def test_incremental_refine_takes_late_pages_and_withdraws_runs_that_fail(spark, out):
+    """Pages of every run are dealt over two calls; a run whose error page comes late gives no rows."""
+    root = data_dir(ROOT_NAME)
+    folder = tempfile.mkdtemp(prefix="tessera-late-")
+    for name in ("ingest_runs", "state_bounds"):
+        os.symlink(f"{root}/{name}.parquet", f"{folder}/{name}.parquet")
+    pages = pq.read_table(f"{root}/source_pages.parquet")
+    os.makedirs(f"{folder}/source_pages.parquet")
+    broken = max(r["run_id"] for r in q.run_manifest(spark, root).collect())
+    # The error page is made up for this test.
+    error = {"page_id": 10**9, "run_id": broken, "page_no": 10**6, "http_status": 200, "body": '{"error": {"code": 500}}',
+             "requested_at": pages["requested_at"][0].as_py()}
+    odd = [i % 2 == 1 for i in range(pages.num_rows)]
+    late = pa.concat_tables([pages.filter(odd), pa.Table.from_pylist([error], pages.schema)])
+    pq.write_table(pages.filter([not o for o in odd]), f"{folder}/source_pages.parquet/part-000.parquet")
+    early = feeds.incremental_refine_stream_job(spark, folder, out).count()
+    pq.write_table(late, f"{folder}/source_pages.parquet/part-001.parquet")
+    got = feeds.incremental_refine_stream_job(spark, folder, out)
+    want = q.graded_features(spark, root).filter(f"run_id <> '{broken}'").collect()
+    assert 0 < early < len(want)
+    assert_same(got, want)
+    assert broken not in {r["run_id"] for r in jobs.read_metrics(spark, out).collect()}
+    assert jobs.latest_manifest_run(spark, out) < broken
+
+
 def test_gold_merge_from_edits(spark, out):
     import math
 
