@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Written tables of each open ``passing_tables`` block, the innermost last.
+_passing: ContextVar[tuple[list[str], ...]] = ContextVar("passing", default=())
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,14 +41,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that ``cut_lineage`` writes in this block when the block ends.
+
+    Frames that are still read afterwards must not depend on them; ``keep`` spares a table.
+    """
+    made: list[str] = []
+    token = _passing.set((*_passing.get(), made))
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for name in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def cut_lineage(df: DataFrame, keep: bool = False) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     One job computes the frame once (a plain ``checkpoint()`` of an unpersisted frame
     computes it twice); the returned frame's plan starts at the written files, which
-    survive the loss of any executor.
+    survive the loss of any executor. With ``keep``, the table outlives the innermost
+    ``passing_tables`` block and belongs to the one around it, if any.
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "materialised")
+    blocks = _passing.get()[:-1] if keep else _passing.get()
+    if blocks:
+        blocks[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
