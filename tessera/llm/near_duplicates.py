@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tessera.llm.words import mix, shingles
 from tessera.operators.graph import connected
 from tessera.operators.skew import lookup
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, passing_tables
 
 #: Bands and coordinates per band: at a similarity of 0.8, a pair shares a band with 0.9999.
 BANDS, ROWS = 24, 5
@@ -128,17 +128,8 @@ def similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, least: floa
     return rated.filter(clear).select("a", "b").union(read.filter(overlap("_a", "_b") >= least).select("a", "b"))
 
 
-def near_duplicate_classes(docs: DataFrame, id: str, text: str, least: float = 0.8) -> DataFrame:
-    """``id, class_id, links``: for each document, the smallest id of its class.
-
-    Documents of a class are linked by pairs of texts that share at least ``least`` of their
-    distinct runs of five words. ``links`` counts the pairs found for a document's text. Equal
-    texts are one class, also without words; a document with a null text is its own.
-    """
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    key = F.struct(F.xxhash64("text"), F.crc32("text"), F.length("text"))
-    made = cut_lineage(texts.filter(F.col("text").isNotNull()).select("id", F.xxhash64(key).alias("key"), sketch("text").alias("s"))
-                       .select("id", "key", "s.*"))
+def classes_of_copies(made: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``key, n, links, class_id`` for each distinct text of ``made(id, key, signature, bands)``."""
     copies = cut_lineage(made.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")))
     firsts = copies.select(F.col("first").alias("id"))
     filed = made.join(firsts, "id", "left_semi").select("id", F.explode("bands").alias("band"))
@@ -172,7 +163,8 @@ def near_duplicate_classes(docs: DataFrame, id: str, text: str, least: float = 0
         tested = pairs if tested is None else tested.union(pairs)
         # Classes found so far are stars already, so only the new links need passes.
         edges = new.select(F.col("a").alias("u"), F.col("b").alias("v"))
-        labels = cut_lineage(connected(edges if labels is None else edges.union(labels)))
+        with passing_tables(made.sparkSession):
+            labels = cut_lineage(connected(edges if labels is None else edges.union(labels)), keep=True)
 
     degree = links.select(F.col("a").alias("first")).union(links.select("b")).groupBy("first").agg(F.count(F.lit(1)).alias("links"))
     classes = copies.join(degree, "first", "left")
@@ -180,7 +172,22 @@ def near_duplicate_classes(docs: DataFrame, id: str, text: str, least: float = 0
         classes = classes.join(labels.withColumnRenamed("node", "first"), "first", "left")
     else:
         classes = classes.withColumn("label", F.col("first"))
-    classes = cut_lineage(classes.select("key", "n", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("label", "first").alias("class_id")))
+    return classes.select("key", "n", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("label", "first").alias("class_id"))
+
+
+def near_duplicate_classes(docs: DataFrame, id: str, text: str, least: float = 0.8) -> DataFrame:
+    """``id, class_id, links``: for each document, the smallest id of its class.
+
+    Documents of a class are linked by pairs of texts that share at least ``least`` of their
+    distinct runs of five words. ``links`` counts the pairs found for a document's text. Equal
+    texts are one class, also without words; a document with a null text is its own.
+    """
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    key = F.struct(F.xxhash64("text"), F.crc32("text"), F.length("text"))
+    made = cut_lineage(texts.filter(F.col("text").isNotNull()).select("id", F.xxhash64(key).alias("key"), sketch("text").alias("s"))
+                       .select("id", "key", "s.*"))
+    with passing_tables(docs.sparkSession):
+        classes = cut_lineage(classes_of_copies(made, texts, least), keep=True)
     found = lookup(made.select("id", "key"), classes, "key", "n", "id").select("id", "class_id", "links")
     alone = texts.filter(F.col("text").isNull()).select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("links"))
     return found.union(alone).withColumnRenamed("id", id)
