@@ -7,13 +7,15 @@ texts agree in a coordinate with a probability equal to their weighted similarit
 up to a time that is likely to fill all coordinates are thrown, whatever the text's length.
 
 Bands of the signature are joined to find candidates. Equal texts are reduced to one first. In
-each bucket, members are compared with one leader instead of with each other; then classes that
-still share a bucket are compared again through fresh members, until nothing new links.
-Signatures settle the clear cases, and an exact comparison of shingles the rest.
+each bucket, members are compared with one leader, which joins most copies. Then all members of
+different classes that still share a bucket are compared, crowded buckets in slices, so that no
+pair is left out. Signatures settle the clear cases, and an exact comparison of shingles the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,6 +34,8 @@ SIZE = BANDS * ROWS
 UNLIKE, ALIKE = 0.62, 0.94
 #: Texts whose darts are thrown together.
 BATCH = 1000
+#: Members in a slice of a crowded bucket; two slices meet in a task.
+SLICE = 500
 SKETCH = T.StructType([T.StructField("signature", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])
 
 
@@ -128,50 +132,112 @@ def similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, least: floa
     return rated.filter(clear).select("a", "b").union(read.filter(overlap("_a", "_b") >= least).select("a", "b"))
 
 
+def with_partners(signatures: np.ndarray, classes: np.ndarray, slices: np.ndarray, band: int, about: float) -> np.ndarray:
+    """Which members of a bucket seem alike to one of another class with which they share no band before ``band``."""
+    found = np.zeros(len(signatures), bool)
+    one = slices.min() == slices.max()
+    for i in range(len(signatures) - 1):
+        other = i + 1 + np.flatnonzero((classes[i + 1:] != classes[i]) & (one | (slices[i + 1:] != slices[i])))
+        same = signatures[other] == signatures[i]
+        near = same.mean(axis=1) >= about
+        near[near] = same[near].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band
+        found[other[near]] = True
+        found[i] |= near.any()
+    return found
+
+
+def joining(parts: list[np.ndarray], classes: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of texts at least ``least`` alike that join all classes which any such pair joins.
+
+    Each text is compared with all of other classes. Those just reached come first: a text that
+    links many is found early, and what it joins needs no more comparisons.
+    """
+    size = np.array([len(p) for p in parts])
+    start = np.cumsum(size) - size
+    codes = np.unique(np.concatenate(parts), return_inverse=True)[1]
+    classes, open_, held = classes.copy(), np.ones(len(parts), bool), np.zeros(codes.max() + 1, bool)
+    links, turn = [], list(range(len(parts)))
+    while turn:
+        i = turn.pop()
+        if not open_[i]:
+            continue
+        open_[i] = False
+        other = open_ & (classes != classes[i])
+        if not other.any():
+            continue
+        own = codes[start[i]:start[i] + size[i]]
+        held[own] = True
+        both = np.add.reduceat(held[codes], start, dtype=np.int64)
+        held[own] = False
+        for j in np.flatnonzero(other & (both / (size + size[i] - both) >= least)):
+            if classes[j] != classes[i]:
+                links.append((i, int(j)))
+                classes[classes == classes[j]] = classes[i]
+            turn.append(int(j))
+    return links
+
+
+def all_other_links(crowded: DataFrame, labels: DataFrame, sketches: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` that join classes of ``labels(node, label)`` wherever two members of a bucket are alike.
+
+    ``crowded(id, band, no, leader)`` holds the buckets, whose members were compared with the leader.
+    """
+    rows = (crowded.filter("id <> leader").join(labels, F.col("id") == F.col("node"), "left")
+            .select("id", "band", "no", F.coalesce("label", "id").alias("class")))
+    rows = cut_lineage(rows)
+    mixed = cut_lineage(rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"), (F.min("class") < F.max("class")).alias("mixed")))
+    slices = F.ceil(F.col("n") / SLICE).cast("int")
+    own = F.pmod(F.xxhash64("id"), slices).cast("int")
+    meets = F.transform(F.sequence(F.lit(0), slices - 1), lambda j: F.struct(F.least("slice", j).alias("low"), F.greatest("slice", j).alias("high")))
+    dealt = (lookup(rows, mixed, "band", "n", "id").filter("mixed").withColumn("slice", own)
+             .select("id", "class", "no", "slice", "band", F.explode(meets).alias("meet"))
+             .select("id", "class", "no", "slice", F.xxhash64("band", "meet").alias("part")))
+    about = least - 0.8 + UNLIKE
+
+    def unlike_left_out(part: pd.DataFrame) -> pd.DataFrame:
+        signature = np.frombuffer(b"".join(part["signature"]), np.uint32).reshape(-1, SIZE)
+        found = with_partners(signature, pd.factorize(part["class"])[0], part["slice"].to_numpy(), part["no"].iloc[0], about)
+        return part.loc[found, ["part", "id", "class"]]
+
+    def compared(part: pd.DataFrame) -> pd.DataFrame:
+        found = joining([shingles(t)[0] for t in part["text"]], pd.factorize(part["class"])[0], least)
+        ids = part["id"].to_numpy()
+        return pd.DataFrame([sorted((ids[i], ids[j])) for i, j in found], columns=["a", "b"])
+
+    def in_parts(frame: DataFrame, do: Callable[[pd.DataFrame], pd.DataFrame], columns: dict[str, str]) -> DataFrame:
+        return frame.groupBy("part").applyInPandas(do, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+
+    kind = dict(crowded.dtypes)["id"]
+    near = cut_lineage(in_parts(dealt.join(sketches, "id"), unlike_left_out, {"part": "long", "id": kind, "class": kind}))
+    return in_parts(near.join(texts, "id"), compared, {"a": kind, "b": kind}).distinct()
+
+
 def classes_of_copies(made: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """``key, n, links, class_id`` for each distinct text of ``made(id, key, signature, bands)``."""
     copies = cut_lineage(made.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")))
     firsts = copies.select(F.col("first").alias("id"))
-    filed = made.join(firsts, "id", "left_semi").select("id", F.explode("bands").alias("band"))
-    shared = cut_lineage(filed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
-    crowded = cut_lineage(lookup(filed, shared, "band", "n", "id").filter("n > 1").select("id", "band"))
-    # Only texts that share a bucket are compared; they are set apart once for all turns.
+    filed = made.join(firsts, "id", "left_semi").select("id", F.posexplode("bands").alias("no", "band"))
+    shared = cut_lineage(filed.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    crowded = cut_lineage(lookup(filed, shared, "band", "n", "id").filter("n > 1").select("id", "band", "no", "leader", "n"))
+    # Only texts that share a bucket are compared; they are set apart once.
     compared = cut_lineage(crowded.select("id").distinct()).hint("merge")
     sketches = cut_lineage(made.select("id", "signature").join(compared, "id", "left_semi"))
     needed = cut_lineage(texts.join(compared, "id", "left_semi"))
 
-    links = labels = tested = None
-    turn = 0
-    while True:
-        turn += 1
-        members, leaders = crowded, [F.min("id")]
-        if labels is not None:
-            # One fresh member stands for each class in a bucket, another one in each bucket.
-            fresh = lambda of: F.min_by("id", F.xxhash64("id", "band", F.lit(of)))
-            members = (crowded.join(labels, crowded["id"] == labels["node"], "left")
-                       .groupBy("band", F.coalesce("label", "id").alias("_class")).agg(fresh(turn).alias("id")).select("id", "band"))
-            leaders = [F.min("id"), F.max("id"), fresh(-turn)]
-            members = cut_lineage(members)
-        led = members.groupBy("band").agg(F.array_distinct(F.array(*leaders)).alias("leaders"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-        pairs = (lookup(members, led, "band", "n", "id").select("id", F.explode("leaders").alias("leader"))
-                 .filter("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
-        pairs = cut_lineage(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        new = cut_lineage(similar(pairs, sketches, needed, least))
-        links = new if links is None else links.union(new)
-        if new.isEmpty():
-            break
-        tested = pairs if tested is None else tested.union(pairs)
+    pairs = cut_lineage(crowded.filter("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
+    links = cut_lineage(similar(pairs, sketches, needed, least))
+    edges = lambda of: of.select(F.col("a").alias("u"), F.col("b").alias("v"))
+    with passing_tables(made.sparkSession):
+        labels = cut_lineage(connected(edges(links)), keep=True)
+    more = cut_lineage(all_other_links(crowded.filter("n > 2"), labels, sketches, needed, least))
+    if not more.isEmpty():
+        links = links.union(more)
         # Classes found so far are stars already, so only the new links need passes.
-        edges = new.select(F.col("a").alias("u"), F.col("b").alias("v"))
         with passing_tables(made.sparkSession):
-            labels = cut_lineage(connected(edges if labels is None else edges.union(labels)), keep=True)
+            labels = cut_lineage(connected(edges(more).union(labels)), keep=True)
 
     degree = links.select(F.col("a").alias("first")).union(links.select("b")).groupBy("first").agg(F.count(F.lit(1)).alias("links"))
-    classes = copies.join(degree, "first", "left")
-    if labels is not None:
-        classes = classes.join(labels.withColumnRenamed("node", "first"), "first", "left")
-    else:
-        classes = classes.withColumn("label", F.col("first"))
+    classes = copies.join(degree, "first", "left").join(labels.withColumnRenamed("node", "first"), "first", "left")
     return classes.select("key", "n", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("label", "first").alias("class_id"))
 
 
