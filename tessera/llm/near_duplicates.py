@@ -1,10 +1,10 @@
-"""Near-duplicate documents through weighted MinHash signatures made with darts.
+"""Near-duplicate documents through MinHash signatures made with darts.
 
-Each distinct shingle of a text owns a region as wide as its weight, 1 + ln(count). Darts fall
-on a shingle's region at hashed times, a coordinate of the signature catches each dart, and the
-earliest dart per coordinate is the signature. The darts depend on the shingle alone, so two
-texts agree in a coordinate with a probability equal to their weighted similarity. Only darts
-up to a time that is likely to fill all coordinates are thrown, whatever the text's length.
+Each distinct shingle of a text throws darts at hashed times, however often the text repeats it. A
+coordinate of the signature catches each dart, and the earliest dart per coordinate is the
+signature. The darts depend on the shingle alone, so two texts agree in a coordinate with a
+probability equal to the share of distinct shingles that they have in common. Only darts up to a
+time that is likely to fill all coordinates are thrown, whatever the text's length.
 
 Bands of the signature are joined to find candidates. Equal texts are reduced to one first. In
 each bucket, members are compared with one leader, which joins most copies. Then all members of
@@ -39,27 +39,20 @@ SLICE = 500
 SKETCH = T.StructType([T.StructField("signature", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])
 
 
-def throw(shingle: np.ndarray, weight: np.ndarray, owner: np.ndarray, n: int, until: np.ndarray) -> np.ndarray:
+def throw(shingle: np.ndarray, owner: np.ndarray, n: int, until: np.ndarray) -> np.ndarray:
     """Signatures of ``n`` texts from the darts up to each text's time; all ones where none fell."""
-    cells = np.ceil(weight).astype(np.int64)
-    at = np.repeat(np.arange(len(shingle)), cells)
-    cell = np.arange(len(at)) - np.repeat(np.cumsum(cells) - cells, cells)
-    seed = mix(shingle[at] + cell.astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
-    room, owner = weight[at] - cell, owner[at]
-    time, end = np.zeros(len(at)), until[owner]
+    seed, time, end = mix(shingle), np.zeros(len(shingle)), until[owner]
     signature = np.full(n * SIZE, np.iinfo(np.uint64).max, np.uint64)
     while len(seed):
         seed = seed + np.uint64(0xE7037ED1A0B428DB)
         dart = mix(seed)
         time = time - np.log(((dart >> np.uint64(11)).astype(np.float64) + 1) / 2.0**53)
         open_ = time <= end
-        seed, time, end, owner, room, dart = (x[open_] for x in (seed, time, end, owner, room, dart))
-        where = mix(dart + np.uint64(1))
-        inside = (where >> np.uint64(40)).astype(np.float64) / 2.0**24 < room
+        seed, time, end, owner, dart = (x[open_] for x in (seed, time, end, owner, dart))
         # The upper half of a time's bits orders it; the lower half tells darts apart.
         mark = (time.view(np.uint64) & np.uint64(0xFFFFFFFF00000000)) | (dart & np.uint64(0xFFFFFFFF))
-        slot = owner * SIZE + ((where & np.uint64(0xFFFFFFFF)) % np.uint64(SIZE)).astype(np.int64)
-        np.minimum.at(signature, slot[inside], mark[inside])
+        slot = owner * SIZE + ((mix(dart + np.uint64(1)) & np.uint64(0xFFFFFFFF)) % np.uint64(SIZE)).astype(np.int64)
+        np.minimum.at(signature, slot, mark)
     return signature.reshape(n, SIZE)
 
 
@@ -69,11 +62,9 @@ def signatures(parts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     open_ = [i for i, (s, _) in enumerate(parts) if len(s)]
     darts = SIZE * (np.log(SIZE) + 3)
     while open_:
-        shingle = np.concatenate([parts[i][0] for i in open_])
-        weight = 1 + np.log(np.concatenate([parts[i][1] for i in open_]))
-        owner = np.repeat(np.arange(len(open_)), [len(parts[i][0]) for i in open_])
-        mass = np.bincount(owner, weight, len(open_))
-        marks = throw(shingle, weight, owner, len(open_), darts / mass)
+        size = np.array([len(parts[i][0]) for i in open_])
+        owner = np.repeat(np.arange(len(open_)), size)
+        marks = throw(np.concatenate([parts[i][0] for i in open_]), owner, len(open_), darts / size)
         full = (marks != np.iinfo(np.uint64).max).all(axis=1)
         out[np.array(open_)[full]] = (mix(marks[full]) >> np.uint64(32)).astype(np.uint32)
         open_ = [i for i, f in zip(open_, full, strict=True) if not f]
