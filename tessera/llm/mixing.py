@@ -47,10 +47,11 @@ def mix(docs: DataFrame, id: str, source: str, size: str, weights: DataFrame, pa
     ``weights(source, weight, begin, end)`` has a row for every source, null included. ``turns``
     holds one ``(position, words)`` per pass that takes words of the document, in training
     order, and ``taken`` is their sum. The last document a source gives is cut to reach its
-    target exactly. Documents without words are never taken. ``id`` is unique.
+    target exactly. Documents without words are never taken. Rows with a null or repeated ``id``
+    are documents of their own.
     """
     name = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("null"))
-    work = cut_lineage(docs.select(F.col(id).alias("_id"), name.alias("source"), F.col(size).alias("_size")))
+    work = cut_lineage(docs.select(F.struct(*docs.columns).alias("_row"), F.col(id).alias("_id"), name.alias("source"), F.col(size).alias("_size")))
     sizes = work.groupBy("source").agg(F.sum("_size").alias("source_size"))
     total = work.agg(F.sum("_size")).first()[0] or 0
     shares = targets(sizes.join(weights.withColumn("source", F.coalesce(
@@ -67,5 +68,4 @@ def mix(docs: DataFrame, id: str, source: str, size: str, weights: DataFrame, pa
     turns = F.filter(F.transform(F.sequence(F.lit(0), F.lit(passes - 1)), lambda k: F.struct(
         F.coalesce(position(k), F.lit(0.0)).alias("position"), words(k).alias("words"))), lambda t: t["words"] > 0)
     taken = F.aggregate("turns", F.lit(0).cast("long"), lambda a, t: a + t["words"])
-    placed = at.select(F.col("_id").alias(id), "source_size", "target", turns.alias("turns")).withColumn("taken", taken)
-    return docs.join(placed, id)
+    return at.select("_row.*", "source_size", "target", turns.alias("turns")).withColumn("taken", taken)

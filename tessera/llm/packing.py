@@ -66,11 +66,12 @@ def pack(items: DataFrame, id: str, size: str, group: str, shards: int | None =
     """``items`` plus ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard).
 
     Give either ``capacity``, to use few shards of that size, or ``shards``, to fill that many
-    evenly. ``id`` is unique, ``size`` a positive whole number, and rows with equal ``group``
-    stay together (a null group is one group). An empty table gives an empty result.
+    evenly. ``size`` is a positive whole number, and rows with equal ``group`` stay together (a
+    null group is one group). Rows with a null or repeated ``id`` are placed one by one, in no
+    fixed order among themselves. An empty table gives an empty result.
     """
     work = cut_lineage(items.select(
-        F.col(id).alias("_id"), F.col(size).cast("long").alias("_size"),
+        F.struct(*items.columns).alias("_row"), F.col(id).alias("_id"), F.col(size).cast("long").alias("_size"),
         F.coalesce(F.xxhash64(group), F.lit(0)).alias("_group"), F.col(group).alias("_exact")))
     total = work.agg(F.sum("_size")).first()[0]
     if not total:
@@ -81,7 +82,7 @@ def pack(items: DataFrame, id: str, size: str, group: str, shards: int | None =
     piece = F.coalesce(F.pmod(F.xxhash64("_id"), F.col("_pieces")), F.lit(0))
     # Fewer groups than shards exceed a shard, so this side of the join is small.
     work = cut_lineage(work.join(F.broadcast(over), F.col("_exact").eqNullSafe(F.col("_over")), "left")
-                       .select("_id", "_size", F.xxhash64("_exact", F.isnull("_exact"), piece).alias("_unit")))
+                       .select("_row", "_id", "_size", F.xxhash64("_exact", F.isnull("_exact"), piece).alias("_unit")))
 
     units = work.groupBy("_unit").agg(F.sum("_size").alias("_all"), F.count(F.lit(1)).alias("_rows"))
     step = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2("_all")) - (BITS - 1), F.lit(0)))
@@ -97,5 +98,4 @@ def pack(items: DataFrame, id: str, size: str, group: str, shards: int | None =
               .select("_unit", "_rows", F.element_at(
                   F.filter("_runs", lambda r: r["_from"] <= F.col("_rank")), -1)["shard"].alias("shard")))
     placed = lookup(work, cut_lineage(ranked), "_unit", "_rows", "_id").withColumn("_one", F.lit(1))
-    slots = running_total(cut_lineage(placed), "shard", "_id", "_one", "slot")
-    return items.join(slots.select(F.col("_id").alias(id), "shard", "slot"), id)
+    return running_total(cut_lineage(placed), "shard", "_id", "_one", "slot").select("_row.*", "shard", "slot")
