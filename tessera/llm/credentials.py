@@ -1,9 +1,9 @@
 """Credentials in texts, told apart by how many owners hold the same value.
 
 Patterns give candidates with their places. The values are counted over the whole corpus by
-distinct owners and repositories: a value that several owners hold was copied from an example
-or a manual, one that a single owner holds looks live. Key-like strings that no fixed pattern
-explains are reported only when they belong to one owner.
+distinct owners and repositories: a value that several owners or many repositories hold was
+copied from an example or a manual, one that a single owner holds in a few looks live. Key-like
+strings that no fixed pattern explains are reported only when they look live.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ PATTERNS = [
 ]
 #: A long run of letters and digits with at least one of each kind: small, capital, digit.
 KEY_LIKE = ("key", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])[A-Za-z0-9_-]{32,}+", 0, 32)
+#: A value in more repositories than this is an example, even if they all have one owner.
+FEW = 10
 SPAN = "array<struct<start:int,kind_no:int,end:int,kind:string,value:bigint>>"
 
 
@@ -51,7 +53,7 @@ def find_credentials(docs: DataFrame, id: str, text: str, owner: str, repository
     """``id, found``: for each document with credentials, an array of its spans by place.
 
     A span has ``start, kind_no, end, kind, value`` (a hash), ``owners``, ``repositories`` and
-    ``live`` (held by one owner only; a null owner counts as one). Null texts hold nothing.
+    ``live`` (held by one owner in at most ``FEW`` repositories; a null owner counts as one). Null texts hold nothing.
     """
     fixed = F.concat(*(spans(text, n, *p) for n, p in enumerate(PATTERNS)))
     held = docs.select(F.col(id).alias("_id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("_owner"),
@@ -65,7 +67,7 @@ def find_credentials(docs: DataFrame, id: str, text: str, owner: str, repository
         rows.groupBy("value", column).agg(F.count(F.lit(1)).alias("n")).groupBy("value")
         .agg(F.count(F.lit(1)).alias(name), F.sum("n").alias("n")))
     held_by = count("_owner", "owners").join(count("_repository", "repositories").drop("n"), "value")
-    judged = lookup(rows, cut_lineage(held_by), "value", "n", "_id").withColumn("live", F.col("owners") == 1)
+    judged = lookup(rows, cut_lineage(held_by), "value", "n", "_id").withColumn("live", (F.col("owners") == 1) & (F.col("repositories") <= FEW))
     told = F.struct("start", "kind_no", "end", "kind", "value", "owners", "repositories", "live")
     return (judged.filter(F.col("live") | (F.col("kind_no") < len(PATTERNS)))
             .groupBy(F.col("_id").alias(id)).agg(F.array_sort(F.collect_list(told)).alias("found")))

@@ -76,7 +76,7 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leaked_credentials(spark: SparkSession, root: str) -> DataFrame:
-    """Credentials in every document, and how many of them only one source holds."""
+    """Credentials in every document, and how many of them look live: in one source and few documents."""
     docs = table(spark, root, "documents").withColumn("repository", F.col("doc_id"))
     found = credentials.find_credentials(docs, "doc_id", "text", "source", "repository")
     rows = docs.select("doc_id").join(found, "doc_id", "left").withColumn(
