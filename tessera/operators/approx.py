@@ -1,11 +1,8 @@
-"""Approximate aggregates: distinct counts, quantiles and heavy hitters in bounded memory."""
+"""Approximate distinct counts and quantiles, and heavy hitters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,55 +26,11 @@ def approx_quantiles(rows: DataFrame, keys: list[str], value: str, qs: list[floa
             .select(*keys, F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_i") + 1).alias("q"), "value"))
 
 
-def _misra_gries(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
-    """Keep the ``k`` largest counters after subtracting the (k+1)-th largest; return the decrement."""
-    if len(counts) <= k:
-        return counts, 0
-    cut = int(counts.nlargest(k + 1).iloc[-1])
-    kept = counts[counts > cut] - cut
-    return kept, cut
-
-
-def heavy_hitter_summaries(values: DataFrame, column: str, k: int) -> DataFrame:
-    """Per-task Misra-Gries summaries: at most ``k`` counters, plus one row with the task's row count.
-
-    Batches are counted with vectorised ``value_counts`` and folded into the summary, so
-    memory stays at ``k`` counters plus one batch.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        n = 0
-        for b in batches:
-            n += len(b)
-            merged = summary.add(b[column].dropna().value_counts(), fill_value=0).astype("int64")
-            summary, _ = _misra_gries(merged, k)
-        yield pd.DataFrame({"item": summary.index.astype("int64"),
-                            "count": summary.to_numpy(dtype="int64"), "rows": 0})
-        yield pd.DataFrame({"item": pd.array([None], dtype="Int64"), "count": [0], "rows": [n]})
-    return values.select(column).mapInPandas(summarise, "item bigint, count bigint, rows bigint")
-
-
-def heavy_hitters(values: DataFrame, column: str, share: float = 0.01, k: int = 2000) -> DataFrame:
-    """Items with more than ``share`` of all rows, counted in one bounded-memory pass.
+def heavy_hitters(values: DataFrame, column: str, share: float = 0.01) -> DataFrame:
+    """Non-null items with more than ``share`` of all rows, and ``n``, how many rows hold each.
 
-    Each task keeps a Misra-Gries summary of at most ``k`` counters; summaries are merged by
-    summing and trimming to ``k`` again (subtract the (k+1)-th largest, keep what stays
-    positive). A counter then underestimates by at most ``(N - sum of counters) / (k + 1)``;
-    adding that bound gives an estimate never below the true count and at most
-    ``N / (k + 1)`` above it. So every item above ``share`` is returned, and none at or
-    below ``share - 1 / (k + 1)``. The merge sees at most ``k`` counters per task.
+    Every task counts its own rows first, so a hot item sends one row per task.
     """
-    s = heavy_hitter_summaries(values, column, k)
-    total = s.agg(F.sum("rows").alias("n"))
-    merged = s.filter(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("c"))
-    ranked = merged.withColumn("_r", F.row_number().over(Window.orderBy(F.col("c").desc(), F.col("item"))))
-    cut = ranked.agg(F.coalesce(F.max(F.when(F.col("_r") == k + 1, F.col("c"))), F.lit(0)).alias("cut"))
-    trimmed = (ranked.crossJoin(F.broadcast(cut))
-               .select("item", (F.col("c") - F.col("cut")).alias("c")).filter(F.col("c") > 0))
-    kept = trimmed.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("kept"))
-    bound = total.crossJoin(kept).select(
-        "n", F.floor((F.col("n") - F.col("kept")) / F.lit(k + 1)).cast("bigint").alias("err"))
-    return (trimmed.crossJoin(F.broadcast(bound))
-            .select(F.col("item").alias(column), (F.col("c") + F.col("err")).alias("est"), "n")
-            .filter(F.col("est") > F.col("n") * F.lit(share))
-            .select(column, "est"))
+    total = values.agg(F.count(F.lit(1)).alias("_total"))
+    return (values.groupBy(column).agg(F.count(F.lit(1)).alias("n")).crossJoin(F.broadcast(total))
+            .filter(F.col(column).isNotNull() & (F.col("n") > F.col("_total") * F.lit(share))).select(column, "n"))

@@ -125,9 +125,9 @@ def approx_coordinate_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_hot_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Heavily edited objects of the change feed, counted in bounded memory."""
-    return (approx.heavy_hitters(read_table(spark, root, "chapter_edits"), "object_id", 0.01, 2000)
-            .withColumnRenamed("est", "est_edits"))
+    """Heavily edited objects of the change feed: those with over a hundredth of all edits."""
+    return (approx.heavy_hitters(read_table(spark, root, "chapter_edits"), "object_id", 0.01)
+            .withColumnRenamed("n", "est_edits"))
 
 
 def edit_delivery_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same, data_dir
 
+from tessera.operators import approx
 from tessera.plans import analysis_queries as aq
 from tessera.plans import edit_queries as eq
 from tessera.plans import publishing_sql as psql
@@ -70,6 +71,11 @@ def test_approx_hot_objects(spark, root):
         assert exact[o] <= est <= exact[o] + 0.001 * n
 
 
+def test_heavy_hitters_are_counted_exactly_among_many_items(spark):
+    items = spark.range(30_000).selectExpr("id % 3000 AS item").union(spark.range(1000).selectExpr("-1L")).union(spark.range(900).selectExpr("CAST(NULL AS LONG)"))
+    assert [tuple(x) for x in approx.heavy_hitters(items, "item").collect()] == [(-1, 1000)]
+
+
 @pytest.mark.parametrize("root", ROOTS)
 def test_delivery_lag_quantiles(spark, root):
     r = data_dir(root)
