@@ -28,12 +28,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: str
     names = [c for c in table.columns if c != key]
     found = F.struct(*names)
     heavy = table.filter(F.col(weight) > total * SHARE).select(key, found.alias("_heavy"))
+    # Key and salt are joined as one struct: a constant salt in a column of its own would be
+    # folded into the join condition, and rows would be shuffled by key alone.
     light = table.filter(F.col(weight) <= total * SHARE).select(
-        key, F.lit(0).alias("_salt"), found.alias("_light"))
+        F.struct(F.col(key).alias("key"), F.lit(0).alias("salt")).alias("_at"), found.alias("_light"))
     salt = F.when(F.col("_heavy").isNull() & F.col(key).isNotNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(spread), F.lit(SLICES)).cast("int") + 1)
-    joined = (rows.join(F.broadcast(heavy), key, "left").withColumn("_salt", salt)
-              .join(light, [key, "_salt"], "left"))
+    joined = (rows.join(F.broadcast(heavy), key, "left")
+              .withColumn("_at", F.struct(F.col(key).alias("key"), salt.alias("salt")))
+              .join(light, "_at", "left"))
     value = F.coalesce("_heavy", "_light")
     return joined.select(*rows.columns, *(value[c].alias(c) for c in names))
 

@@ -32,8 +32,9 @@ KIND_NOT_NUMERIC = "not_numeric"
 KIND_NUMBER = "number"
 
 _WS = re.compile(r"[ \t\n\r]*")
-# A string counts as a coordinate when it is entirely a plain decimal number.
-_DECIMAL = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)")
+# A string counts as a coordinate when it holds one decimal number, with or without an
+# exponent, and nothing else but white space around it.
+_DECIMAL = re.compile(r"[ \t\r\n]*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t\r\n]*")
 _DECODER = json.JSONDecoder()
 _SCAN = _DECODER.scan_once
 _SCANSTRING = json.decoder.scanstring

@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 
 SCOPE = ("CA", "OR", "WA")
 EXPECTED = ("OBJECTID", "ChapterID", "University_Chapter", "City", "State", "EditDate")
-DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)")
+DECIMAL = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
 
 
 def rows(root: str, name: str) -> list[dict]:

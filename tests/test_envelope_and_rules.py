@@ -62,6 +62,16 @@ def test_element_spans_and_values():
     assert bad_text["x_kind"] == bad_text["y_kind"] == "not_numeric"
 
 
+@pytest.mark.parametrize("text,number", [
+    ("-118.25", -118.25), ("1.2e1", 12.0), (" 5\n", 5.0), ("\t+.5E-1 ", 0.05), ("7.", 7.0),
+    ("1 2", None), ("", None), (" ", None), (".", None), ("e5", None), ("1e", None), ("0x1F", None), ("\u0661", None),
+    ("NaN", None), ("Infinity", None), ("1,5", None),
+])
+def test_numbers_given_as_text(text, number):
+    rec = feature_record(0, 0, 0, {"geometry": {"x": text, "y": 1}})
+    assert rec["longitude"] == number and rec["x_kind"] == ("number" if number is not None else "not_numeric")
+
+
 def _pages(spark, rows):
     return spark.createDataFrame(rows, "page_id bigint, run_id string, page_no int, requested_at timestamp, "
                                        "http_status int, body string")

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same, data_dir
+from result_sets import assert_same, data_dir
 
 from tessera.operators import approx
 from tessera.plans import analysis_queries as aq

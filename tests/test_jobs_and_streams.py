@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same, data_dir, rowset
+from result_sets import assert_same, data_dir, rowset
 
 from tessera.operators import changefeed as cf
 from tessera.plans import edit_queries as eq

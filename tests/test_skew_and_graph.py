@@ -15,6 +15,22 @@ def test_lookup_equals_a_left_join_with_a_hot_key_and_nulls(spark):
     assert got == want and len(got) == 4000
 
 
+def test_lookup_spreads_the_rows_of_a_hot_key_and_of_null(spark):
+    rows = spark.range(40_000).select("id", F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 4 == 1, None)
+                                      .otherwise(F.col("id")).alias("k")).repartition(8)
+    table = rows.filter("k is not null").groupBy("k").agg(F.count("*").alias("n"))
+    before = {c: spark.conf.get(c) for c in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = lookup(rows, table, "k", "n", "id")
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    finally:
+        for c, v in before.items():
+            spark.conf.set(c, v)
+    assert sum(sizes) == 40_000 and len(sizes) == 8 and max(sizes) < 1.3 * 40_000 / 8
+
+
 def test_running_total_leaves_no_gap_and_no_overlap(spark):
     rows = spark.range(3000).select("id", F.when(F.col("id") < 2500, "hot").otherwise("cold").alias("g"),
                                     (F.col("id") % 5).alias("v"))

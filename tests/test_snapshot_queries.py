@@ -11,7 +11,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from conftest import assert_same, data_dir, norm, rowset
+from result_sets import assert_same, data_dir, norm, rowset
 from plain_model import EXPECTED, Model, components, haversine, normalize_name, warns
 
 from tessera.plans import analysis_queries as aq

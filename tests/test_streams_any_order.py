@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, data_dir
+from result_sets import assert_same, data_dir
 from pyspark.sql import functions as F
 
 from tessera.plans import edit_queries as eq
