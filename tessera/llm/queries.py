@@ -6,11 +6,13 @@ tables, and returns one row per document, page, conversation or search result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm import (chat, credentials, decontamination, hosts, language_model, mixing,
-                         near_duplicates, neighbours, packing, toxicity)
+from tessera.llm import (alignment, chat, credentials, decontamination, hosts, language_model, mixing,
+                         near_duplicates, neighbours, packing, phrases, pieces, toxicity)
 
 SHARDS = 40
 #: Relative weights of sources in name order, repeating, and how their rate changes over a run:
@@ -20,6 +22,11 @@ URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.exa
              ("block", "net/es/"), ("block", "net/fr/")]
 
 
+def tokenizer(name: str) -> str:
+    """The path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -116,3 +123,32 @@ def judged_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of every document under a model of documents labelled good, and whether to keep it."""
     good = table(spark, root, "labels").filter("quality = 1").select(F.col("doc_id").alias("id"))
     return language_model.judge_quality(table(spark, root, "documents"), "doc_id", "text", "lang", good)
+
+
+def aligned_tokens(spark: SparkSession, root: str, left: str | None = None, right: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer correspond in every document."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = alignment.align(docs, "text", left or tokenizer("byte_bpe_50k.json"), right or tokenizer("piece_bpe_32k.model"))
+    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
+    groups = F.array_join(F.transform("aligned.groups", lambda g: F.concat(ids(g["left"]), F.lit("|"), ids(g["right"]))), ";")
+    rows = found.select("doc_id", F.col("aligned.n_left").cast("long").alias("n_a"), F.col("aligned.n_right").cast("long").alias("n_b"),
+                        F.size("aligned.groups").cast("long").alias("n_groups"),
+                        F.when(F.size("aligned.groups") > 0, F.sha2(groups, 256)).otherwise("").alias("groups_sha256"),
+                        F.col("aligned.links").alias("links"))
+    return alignment.with_link_counts(rows).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def piece_round_trip(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, and the text that these read as, in digests."""
+    model = model or tokenizer("piece_bpe_32k.model")
+    coded = pieces.encode(table(spark, root, "documents").select("doc_id", "text"), "text", model).drop("text")
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return pieces.decode(coded, "ids", model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stick together most, with their counts."""
+    found = phrases.collocations(table(spark, root, "documents"), "text", "lang")
+    return found.select(F.col("language").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
