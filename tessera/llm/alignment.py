@@ -21,13 +21,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 from tokenizers import Tokenizer
 
-from tessera.llm.pieces import Pieces, Spelling, ranges, with_column
+from tessera.llm.batches import with_column
+from tessera.llm.pieces import Pieces, Spelling, ranges
 from tessera.session import cut_lineage
 
 #: How such tokenizers split a text before merging.
@@ -36,7 +38,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 LONG = 100_000
 #: Pairs that make up more than this share of all documents' pairs are looked up without a shuffle.
 SHARE = 1e-5
-ALIGNED = ("struct<n_left:int, n_right:int, groups:array<struct<left:array<int>, right:array<int>>>, "
+ALIGNED = ("struct<n_left:int, n_right:int, n_groups:int, groups:string, "
            "links:array<struct<left:int, right:int, n:int>>>")
 
 
@@ -106,8 +108,9 @@ def overlaps(left: np.ndarray, right: np.ndarray, cut_left: np.ndarray, cut_righ
 
 
 def align(docs: DataFrame, text: str, left_file: str, right_file: str, into: str = "aligned") -> DataFrame:
-    """``docs`` plus ``aligned``: numbers of tokens, groups of ids, and distinct links with their counts.
+    """``docs`` plus ``aligned``: numbers of tokens and groups, the groups, and distinct links with their counts.
 
+    Groups are written as ``1,2|7;3|8,9``: left ids, then right ids, in the order of the text.
     ``left_file`` is the JSON file of a byte-level BPE tokenizer, ``right_file`` a SentencePiece
     model. A column named like ``into`` is replaced.
     """
@@ -143,13 +146,14 @@ def _packed(made: list[tuple[np.ndarray, ...]]) -> pa.Array:
 
     def grouped(ids: np.ndarray, cuts: np.ndarray, column: int) -> pa.Array:
         before = np.repeat(ends(column)[:-1], np.diff(ends(column + 2)))
-        return pa.ListArray.from_arrays(ints(np.append(0, cuts + before)), ints(ids))
+        return pc.binary_join(pa.ListArray.from_arrays(ints(np.append(0, cuts + before)), ints(ids).cast(pa.string())), ",")
 
-    groups = pa.StructArray.from_arrays([grouped(left, cut_left, 0), grouped(right, cut_right, 1)], ["left", "right"])
+    each = pc.binary_join_element_wise(grouped(left, cut_left, 0), grouped(right, cut_right, 1), "|")
+    groups = pc.binary_join(pa.ListArray.from_arrays(ints(ends(2)), each), ";")
     links = pa.StructArray.from_arrays([ints(pair >> 32), ints(pair & 0xFFFFFFFF), ints(n)], ["left", "right", "n"])
     return pa.StructArray.from_arrays(
-        [ints(np.diff(ends(0))), ints(np.diff(ends(1))), pa.ListArray.from_arrays(ints(ends(2)), groups),
-         pa.ListArray.from_arrays(ints(ends(4)), links)], ["n_left", "n_right", "groups", "links"])
+        [*(ints(np.diff(ends(i))) for i in range(3)), groups, pa.ListArray.from_arrays(ints(ends(4)), links)],
+        ["n_left", "n_right", "n_groups", "groups", "links"])
 
 
 def link_table(links: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Phrases whose words occur together more often than apart, per language.
 
-Tasks count the words and phrases of their own texts and Spark adds the counts up. Phrases that
-occur often enough form one table of counts. A phrase is judged by cutting it in two: the counts
-of the table are read once in the order of the first parts and once in the order of the last
-parts, and merged in step with the cuts sorted the same way, so no lookup table is ever held in
-memory. The same cuts tell each phrase how often it is part of a longer one.
+Phrases are counted word by word: a phrase can only occur often if both phrases of one word less
+inside it do. So tasks count only such phrases of their own texts, and Spark adds the counts up.
+Which phrases are frequent is known to the tasks from a table of bits of fixed size, one bit
+for all phrases of the same hash. It may let rare phrases pass, but stops no frequent one.
+
+A phrase is judged by cutting it in two: the counts of frequent phrases are read once in the
+order of the first parts and once in the order of the last parts, and merged in step with the
+cuts sorted the same way, so no lookup table is ever held in memory. The same cuts tell each
+phrase how often it is part of a longer one.
 
 Letters A-Z count as small ones. Words are parted by spaces and tabs; punctuation and line
 breaks end a phrase. Null texts have no words, and a null language is ``und``.
@@ -14,63 +18,98 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import parts
+from tessera.llm.words import mix
 from tessera.session import cut_lineage
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes(b + 32 if 65 <= b <= 90 else 10 if b in BREAKS else 32 if b == 9 else b for b in range(256))
 TOKEN = re.compile(rb"[^ \n]+|\n")
+#: Bits that tell which phrases are frequent; a multiple of the bits in a row of Spark's bitmaps.
+BITS, ROW = 1 << 26, 1 << 15
 
 
-def phrase_counter(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts ``language, phrase, words, n`` of batches of ``language, text``.
+def phrase_counter(size: int, frequent: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts ``language, phrase, slot, n`` of batches of ``language, text``, for phrases of ``size`` words.
 
-    The phrase without words stands for all words of a language.
+    ``slot`` is the place of the phrase's bit, and ``frequent`` holds the bits of phrases of one
+    word less. Among single words, an empty phrase without a slot stands for all of them.
     """
-    def counted(texts: list[str | None]) -> Iterator[tuple[pa.Array, int, np.ndarray]]:
+    def counted(language: str, texts: list[str | None]) -> tuple[pa.Array, pa.Array, np.ndarray]:
         data = "\n".join(t or "" for t in texts).encode().translate(FOLD)
         number = {b"\n": 0}
         ids = np.array([number.setdefault(w, len(number)) for w in TOKEN.findall(data)], np.int64)
         words = pa.array(list(number), pa.binary()).cast(pa.string())
-        yield pa.array([""]), 0, np.array([np.count_nonzero(ids)])
-        # ``at`` holds where phrases begin, ``which`` the number of the phrase there.
-        at, which = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for size in range(1, longest + 1):
-            inside = at + size <= len(ids)
-            at, which = at[inside], which[inside]
-            whole = ids[at + size - 1] > 0
-            at, which = at[whole], which[whole]
-            _, first, which, n = np.unique(which * len(number) + ids[at + size - 1], return_index=True,
-                                           return_inverse=True, return_counts=True)
-            parts = [words.take(pa.array(ids[at[first] + i])) for i in range(size)]
-            yield pc.binary_join_element_wise(*parts, " "), size, n
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, number), np.uint64, len(number))
+        # Phrases of one more word each time; ``at`` is where they begin, ``slot`` where their bits are.
+        at = np.flatnonzero(ids)
+        state = mix(hashes[ids[at]] + np.uint64(xxhash.xxh3_64_intdigest(language)))
+        for i in range(1, size):
+            known = np.zeros(len(ids) + 1, bool)
+            slot = (state % np.uint64(BITS)).astype(np.int64)
+            known[at] = frequent.value[slot >> 3] >> (slot & 7) & 1 if i == size - 1 else True
+            longer = known[at] & known[at + 1]
+            at, state = at[longer], state[longer]
+            state = mix(state * np.uint64(31) + hashes[ids[at + i]])
+        code = np.zeros(len(at), np.int64)
+        for i in range(size):
+            if i > 1:  # keeps the numbers small
+                code = np.unique(code, return_inverse=True)[1]
+            code = code * len(number) + ids[at + i]
+        _, first, n = np.unique(code, return_index=True, return_counts=True)
+        phrase = pc.binary_join_element_wise(*(words.take(pa.array(ids[at[first] + i])) for i in range(size)), " ")
+        slot = pa.array((state[first] % np.uint64(BITS)).astype(np.int64))
+        if size > 1:
+            return phrase, slot, n
+        return pa.concat_arrays([phrase, pa.array([""])]), pa.concat_arrays([slot, pa.nulls(1, pa.int64())]), np.append(n, len(at))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in parts(batches, "text"):
             for language in b["language"].unique():
                 texts = b["text"].filter(pc.equal(b["language"], language)).to_pylist()
-                for phrase, size, n in counted(texts):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(language, len(n)), phrase, pa.repeat(pa.scalar(size, pa.int32()), len(n)), pa.array(n, pa.int64())],
-                        names=["language", "phrase", "words", "n"])
+                phrase, slot, n = counted(language.as_py(), texts)
+                yield pa.RecordBatch.from_arrays([pa.repeat(language, len(n)), phrase, slot, pa.array(n, pa.int64())],
+                                                 names=["language", "phrase", "slot", "n"])
 
     return run
 
 
+def frequent_bits(counts: DataFrame) -> np.ndarray:
+    """The bits of the phrases in ``counts``, in a table of ``BITS`` bits."""
+    place = F.col("slot") + 1
+    rows = (counts.filter("slot IS NOT NULL").groupBy(F.bitmap_bucket_number(place).alias("row"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    bits = np.zeros((BITS // ROW, ROW // 8), np.uint8)
+    for r in rows:
+        bits[r["row"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return bits.ravel()
+
+
 def phrase_counts(docs: DataFrame, text: str, language: str, longest: int, least: int) -> DataFrame:
     """``language, phrase, words, n`` for phrases of up to ``longest`` words that occur ``least`` times.
 
     A row with an empty phrase holds the number of all words of the language.
     """
     rows = docs.select(F.coalesce(language, F.lit("und")).alias("language"), F.col(text).alias("text"))
-    return (rows.mapInArrow(phrase_counter(longest), "language string, phrase string, words int, n long")
-            .groupBy("language", "phrase", "words").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("words") == 0)))
+    levels, frequent = [], None
+    for size in range(1, longest + 1):
+        counts = rows.mapInArrow(phrase_counter(size, frequent), "language string, phrase string, slot long, n long")
+        levels.append(cut_lineage(counts.groupBy("language", "phrase").agg(F.max("slot").alias("slot"), F.sum("n").alias("n"))
+                                  .filter((F.col("n") >= least) | (F.col("phrase") == ""))))
+        if size < longest:
+            frequent = docs.sparkSession.sparkContext.broadcast(frequent_bits(levels[-1]))
+    return reduce(DataFrame.union, (c.select("language", "phrase", F.when(F.col("phrase") == "", 0).otherwise(size).alias("words"), "n")
+                                    for size, c in enumerate(levels, 1)))
 
 
 def collocations(docs: DataFrame, text: str, language: str, longest: int = 3, least: int = 10,
@@ -82,7 +121,7 @@ def collocations(docs: DataFrame, text: str, language: str, longest: int = 3, le
     left out where at least ``inside`` percent of its occurrences lie in one longer phrase. ``n``
     is the number of all words of the language. Equal scores are ordered by ``a``, then by phrase.
     """
-    counts = cut_lineage(phrase_counts(docs, text, language, longest, least))
+    counts = phrase_counts(docs, text, language, longest, least)
     cuts = (counts.filter("words > 1").withColumnRenamed("n", "a").withColumn("k", F.explode(F.expr("sequence(1, words - 1)")))
             .withColumn("head", F.expr("substring_index(phrase, ' ', k)"))
             .withColumn("tail", F.expr("substring_index(phrase, ' ', k - words)")))

@@ -12,15 +12,16 @@ texts have no ids, like empty ones.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 from sentencepiece import SentencePieceProcessor
 
+from tessera.llm.batches import with_column
+
 SPACE = "▁"
 #: A word, its leading spaces included. No piece of most models reaches beyond one.
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
@@ -165,18 +166,6 @@ def _readable(data: bytes) -> str:
             data = data[e.end:]
 
 
-def with_column(rows: DataFrame, source: str, made: StructField, work: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """``rows`` plus a column that ``work`` makes of batches of column ``source``; one of that name is replaced."""
-    kept = [f for f in rows.schema.fields if f.name != made.name]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            yield pa.RecordBatch.from_arrays([*(b[f.name] for f in kept), work(b[source])],
-                                             names=[*(f.name for f in kept), made.name])
-
-    return rows.mapInArrow(run, StructType([*kept, made]))
-
-
 def encode(docs: DataFrame, text: str, model_file: str, into: str = "ids") -> DataFrame:
     """``docs`` plus the ids of each text, without begin or end ids."""
     model = docs.sparkSession.sparkContext.broadcast(Pieces(model_file))

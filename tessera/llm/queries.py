@@ -129,11 +129,9 @@ def aligned_tokens(spark: SparkSession, root: str, left: str | None = None, righ
     """How the tokens of a byte-level and of a SentencePiece tokenizer correspond in every document."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     found = alignment.align(docs, "text", left or tokenizer("byte_bpe_50k.json"), right or tokenizer("piece_bpe_32k.model"))
-    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
-    groups = F.array_join(F.transform("aligned.groups", lambda g: F.concat(ids(g["left"]), F.lit("|"), ids(g["right"]))), ";")
-    rows = found.select("doc_id", F.col("aligned.n_left").cast("long").alias("n_a"), F.col("aligned.n_right").cast("long").alias("n_b"),
-                        F.size("aligned.groups").cast("long").alias("n_groups"),
-                        F.when(F.size("aligned.groups") > 0, F.sha2(groups, 256)).otherwise("").alias("groups_sha256"),
+    whole = lambda name: F.col(f"aligned.{name}").cast("long")
+    rows = found.select("doc_id", whole("n_left").alias("n_a"), whole("n_right").alias("n_b"), whole("n_groups").alias("n_groups"),
+                        F.when(F.col("aligned.n_groups") > 0, F.sha2("aligned.groups", 256)).otherwise("").alias("groups_sha256"),
                         F.col("aligned.links").alias("links"))
     return alignment.with_link_counts(rows).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

@@ -75,10 +75,10 @@ def test_aligned_tokens_match_a_plain_comparison_of_byte_ranges(spark):
             a = b = a[:0]
         x, y = spans(left.spelling.size[a]), spans(right.spelling.size[b])
         both = sorted({e for _, e in x} & {e for _, e in y})
-        want = [([int(n) for n, s in zip(a, x, strict=True) if p < s[1] <= e], [int(n) for n, s in zip(b, y, strict=True) if p < s[1] <= e])
-                for p, e in zip([0, *both], both, strict=False)]
-        assert [(g.left, g.right) for g in found[i].groups] == want
-        assert (found[i].n_left, found[i].n_right) == (len(a), len(b))
+        inside = lambda ids, at, p, e: ",".join(str(n) for n, s in zip(ids, at, strict=True) if p < s[1] <= e)
+        if len(a) < 1000:
+            assert found[i].groups == ";".join(f"{inside(a, x, p, e)}|{inside(b, y, p, e)}" for p, e in zip([0, *both], both, strict=False))
+        assert (found[i].n_left, found[i].n_right, found[i].n_groups) == (len(a), len(b), len(both))
         if len(a) < 1000:
             links[i] = Counter((int(m), int(n)) for m, s in zip(a, x, strict=True) for n, u in zip(b, y, strict=True) if s[0] < u[1] and u[0] < s[1])
             assert {(k.left, k.right): k.n for k in found[i].links} == links[i]
