@@ -26,6 +26,8 @@ SPACE = "▁"
 #: A word, its leading spaces included. No piece of most models reaches beyond one.
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 NONE = np.iinfo(np.int32).max
+#: Size of the table of pairs, many times the number of pairs.
+PLACES = 1 << 19
 
 
 class Spelling:
@@ -61,9 +63,24 @@ class Pieces:
         self.word = WORD if all(len(WORD.findall(p)) == 1 for p in number) else re.compile("(?s).+")
         scores = sorted({-model.get_score(i) for i in number.values()})
         rank = {s: r for r, s in enumerate(scores)}
-        pairs = sorted((number[p[:k]] * len(names) + number[p[k:]], rank[-model.get_score(i)], i)
-                       for p, i in number.items() for k in range(1, len(p)) if p[:k] in number and p[k:] in number)
-        self.pairs, self.ranks, self.merged = (np.array(x) for x in zip(*pairs, strict=True))
+        followers: dict[int, list[tuple[int, int, int]]] = {}
+        for p, i in number.items():
+            for k in range(1, len(p)):
+                if p[:k] in number and p[k:] in number:
+                    followers.setdefault(number[p[:k]], []).append((number[p[k:]], rank[-model.get_score(i)], i))
+        # The pair of ids a and b lies at place row[a] + b, if that place belongs to a. Rows are
+        # laid over each other where they leave gaps.
+        self.row = np.zeros(len(names), np.int64)
+        self.owner = np.full(PLACES + len(names), -1, np.int32)
+        self.ranks, self.merged = np.full(len(self.owner), NONE), np.zeros(len(self.owner), np.int32)
+        tries = np.random.default_rng(0)
+        for a, found in sorted(followers.items(), key=lambda f: -len(f[1])):
+            b, ranks, merged = np.array(found).T
+            at = b
+            while (self.owner[at] >= 0).any():
+                self.row[a] = tries.integers(PLACES)
+                at = self.row[a] + b
+            self.owner[at], self.ranks[at], self.merged[at] = a, ranks, merged
         # Letters that stand side by side in a piece. Between any others, a word can be cut.
         self.beside = np.array(sorted({number[a] * len(names) + number[b] for p in number for a, b in pairwise(p)}))
         # What each id reads as: control ids as nothing, the unknown id as the library shows it.
@@ -82,9 +99,8 @@ class Pieces:
         done, again = [], []
         before = np.full(word[-1] + 1 if len(word) else 0, -1)
         while len(symbol):
-            key = symbol[:-1] * self.total + symbol[1:]
-            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            rank = np.append(np.where((self.pairs[at] == key) & (word[:-1] == word[1:]), self.ranks[at], NONE), NONE)
+            at = self.row[symbol[:-1]] + symbol[1:]
+            rank = np.append(np.where((self.owner[at] == symbol[:-1]) & (word[:-1] == word[1:]), self.ranks[at], NONE), NONE)
             start = np.flatnonzero(np.diff(word, prepend=-1))
             best = np.minimum.reduceat(rank, start)
             again.append(word[start[best <= before[word[start]]]])
