@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.rules import in_scope, outcome
 from tessera.functions.time import seconds_between, utc_date
 from tessera.operators import approx, changefeed as cf, graph, history, publishing, spatial
-from tessera.operators import metrics, checks
+from tessera.operators import metrics, checks, recovery
 from tessera.operators import dedup as dd
 from tessera.plans.chain import SnapshotChain
 from tessera.sources.tables import read_table
@@ -51,6 +52,24 @@ def quality_regressions(spark: SparkSession, root: str) -> DataFrame:
     return history.quality_regressions(recent.graded, recent.successful)
 
 
+def quarantine_point_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """For every quarantined row, the object's last valid point from an earlier run."""
+    return recovery.point_recovery(SnapshotChain(spark, root).graded)
+
+
+def unpublished_chapters(spark: SparkSession, root: str) -> DataFrame:
+    """Every object ever seen that the latest run does not publish, why, and since when."""
+    c = SnapshotChain(spark, root)
+    graded = F.when(in_scope(spec=c.spec), outcome(spec=c.spec))
+    return recovery.unpublished(c.elements.withColumn("outcome", graded), c.latest_run_id, c.spec)
+
+
+def quarantine_trend_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's rejected rows by reason, and their change from the run before."""
+    c = SnapshotChain(spark, root)
+    return recovery.quarantine_trend(c.in_scope, c.quarantine(), c.successful)
+
+
 # spatial
 def _latest_valid(c: SnapshotChain) -> DataFrame:
     return c.latest_chain.valid()

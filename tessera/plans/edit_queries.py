@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import utc_date
 from tessera.operators import changefeed as cf
+from tessera.operators import episodes
+from tessera.plans.chain import SnapshotChain
 from tessera.sources.tables import read_table
 
 
@@ -49,6 +51,29 @@ def edit_sequence_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return cf.sequence_anomalies(cf.flat_edits(_edits(spark, root)))
 
 
+def chapter_census(spark: SparkSession, root: str) -> DataFrame:
+    """Active chapters per day and state, with gains and losses."""
+    return episodes.census(cf.flat_edits(_edits(spark, root)))
+
+
+def defect_repair_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long each defect that an edit brought lasted until a later edit ended it."""
+    return episodes.defect_episodes(cf.flat_edits(_edits(spark, root)))
+
+
+def value_provenance(spark: SparkSession, root: str) -> DataFrame:
+    """The edit that set each value of the current state."""
+    return episodes.value_provenance(cf.flat_edits(_edits(spark, root)))
+
+
+def edit_publication_delay(spark: SparkSession, root: str, version: str = "v1") -> DataFrame:
+    """The first publish of ``version`` that could carry each edit to consumers, and the delay."""
+    c = SnapshotChain(spark, root)
+    runs = c.ingest_runs.join(c.successful, "run_id", "left_semi").select("run_id", "started_at")
+    publishes = read_table(spark, root, "publish_events").filter(F.col("version") == version).join(runs, "run_id")
+    return episodes.publication_delay(_edits(spark, root), publishes.select("publish_id", "run_id", "started_at", "published_at"))
+
+
 # Expected-result SQL (DuckDB dialect) stating what each change-feed query returns, over a view
 # named chapter_edits. The tests run these and compare results with the Spark queries.
 _EDITS = ("WITH e AS (SELECT DISTINCT ON (edit_id) *, lower(trim(op, ' ')) AS nop "
