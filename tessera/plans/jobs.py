@@ -118,8 +118,7 @@ def bronze_ingest_job(spark: SparkSession, root: str, out: str, spec: ProductSpe
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(f"{out}/bronze/pages"))
     # Gate what was landed, from the stored pages' status columns (no body is read again).
-    stored = (_read_partitioned(spark, f"{out}/bronze/pages", PAGES_DDL, "run_id")
-              .select("run_id", "page_no", "parse_status", "feature_count")
+    stored = (read_pages(spark, out).select("run_id", "page_no", "parse_status", "feature_count")
               .join(F.broadcast(pending), "run_id", "left_semi"))
     gate = pg.run_gate(stored, runs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -144,6 +143,11 @@ def bronze_from_chain(spark: SparkSession, chain: SnapshotChain, out: str, again
     return bronze_ingest_job(spark, chain.root, out, chain.spec, chain=chain, again=again)
 
 
+def read_pages(spark: SparkSession, out: str) -> DataFrame:
+    """The landed pages of all runs."""
+    return _read_partitioned(spark, f"{out}/bronze/pages", PAGES_DDL, "run_id")
+
+
 def read_manifest(spark: SparkSession, out: str) -> DataFrame:
     return _read_partitioned(spark, f"{out}/bronze/manifest", MANIFEST_DDL, "run_id").select(*MANIFEST_DDL_COLUMNS)
 
@@ -162,10 +166,10 @@ def latest_manifest_run(spark: SparkSession, out: str) -> str:
 
 # --- refine -----------------------------------------------------------------------------
 
-def _bronze_chain(spark: SparkSession, root: str, out: str, run_ids: list[str] | None,
+def bronze_chain(spark: SparkSession, root: str, out: str, run_ids: list[str] | None,
                   clock: dt.datetime, spec: ProductSpec, spread_by: tuple[str, ...] = ()) -> SnapshotChain:
     """A snapshot chain reading stored Bronze pages of ``run_ids`` (partition-pruned)."""
-    pages = _read_partitioned(spark, f"{out}/bronze/pages", PAGES_DDL, "run_id")
+    pages = read_pages(spark, out)
     if run_ids is not None:
         pages = pages.filter(F.col("run_id").isin(*run_ids))
     chain = SnapshotChain(spark, root, spec, clock, pages=pages.withColumn("http_status", F.lit(200)),
@@ -189,7 +193,7 @@ def refine_job(spark: SparkSession, root: str, out: str, run_id: str | None = No
     started = time.monotonic()
     clock = clock or job_clock()
     run_id = run_id or latest_manifest_run(spark, out)
-    chain = _bronze_chain(spark, root, out, [run_id], clock, spec)
+    chain = bronze_chain(spark, root, out, [run_id], clock, spec)
     graded = chain.graded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine = grading.quarantine_rows(graded, clock, spec, keep=("object_id",))
@@ -253,7 +257,7 @@ def backfill_job(spark: SparkSession, root: str, out: str, clock: dt.datetime |
     withdrawn = sorted(done - passed)
     if not todo and not withdrawn:
         return
-    chain = _bronze_chain(spark, root, out, todo, clock, spec, spread_by=("run_id",))
+    chain = bronze_chain(spark, root, out, todo, clock, spec, spread_by=("run_id",))
     graded = chain.graded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine = grading.quarantine_rows(graded, clock, spec, keep=("object_id",))

@@ -1,93 +1,103 @@
-"""A Spark data source that fetches feature-service pages in parallel, one partition per page.
+"""A Spark data source that fetches a complete snapshot from a feature service, many pages at a time.
 
-Each page is requested by the executor that reads its partition, so a snapshot of many
-pages is fetched by many tasks at once. A page that cannot be fetched raises, which fails
-the task (Spark retries it) and finally the scan: a run is never landed with a page missing.
-The scan also fails when the last page says that the service holds more features, or when the
-service returns shorter pages than asked for, since features would be left out between them.
+The service is first asked for the ids of all matching features and for their number. The ids
+are dealt into partitions, and each task requests its own. A service may answer with fewer
+features than asked for, in any order; the task then asks for the rest. A response that fails,
+brings nothing new, or holds a feature twice raises, which fails the task (Spark retries it)
+and finally the scan: no snapshot is read with a feature missing or repeated.
 
 Options:
 
-* ``url``: the service's query endpoint; ``where``: the filter sent to the service (for
-  example ``State IN ('CA','OR','WA')``); ``page_size`` and ``pages``: paging;
-  ``order_by``: the field that keeps pages apart (``OBJECTID``);
+* ``url``: the service's query endpoint;
+* ``where``: which features to fetch, for example ``State IN ('CA','OR','WA')`` (all by default);
 * ``run_id``: the run the pages belong to;
-* ``replay_dir``: instead of requesting the service, read ``<replay_dir>/<page_no>.json``
-  (landed responses replayed, for tests and reprocessing).
+* ``page_size``: how many features to ask for at a time (1000); ``id_field`` (``OBJECTID``);
+  ``timeout`` of a request in seconds (60).
 
 Usage::
 
     spark.dataSource.register(FeatureServiceSource)
-    pages = (spark.read.format("feature_service").option("url", url).option("pages", 40)
-             .option("run_id", run_id).load())
+    pages = spark.read.format("feature_service").option("url", url).option("run_id", run_id).load()
+
+A service with another way of asking is a subclass of the reader that replaces ``ask``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import urllib.parse
 import urllib.request
-from pathlib import Path
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
+
+PAGE_SCHEMA = "run_id string, page_no int, page_id bigint, requested_at timestamp, http_status int, body string"
 
-PAGE_SCHEMA = StructType([
-    StructField("run_id", StringType()),
-    StructField("page_no", IntegerType()),
-    StructField("requested_at", TimestampType()),
-    StructField("http_status", IntegerType()),
-    StructField("body", StringType()),
-])
 
+class FeaturePartition(InputPartition):
+    """Ids to fetch, and the place of the first one among all ids."""
 
-class PagePartition(InputPartition):
-    def __init__(self, page_no: int):
-        super().__init__(page_no)
-        self.page_no = page_no
+    def __init__(self, first: int, ids: list[int]):
+        super().__init__(first)
+        self.first, self.ids = first, ids
 
 
 class FeatureServiceReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
 
-    def partitions(self):
-        return [PagePartition(i) for i in range(int(self.options.get("pages", "1")))]
-
-    def _request(self, page_no: int) -> tuple[int, str]:
-        o = self.options
-        if "replay_dir" in o:
-            return 200, Path(o["replay_dir"], f"{page_no}.json").read_text(encoding="utf-8")
-        size = int(o.get("page_size", "1000"))
-        query = urllib.parse.urlencode({
-            "where": o.get("where", "1=1"), "outFields": "*", "returnGeometry": "true", "f": "json",
-            "orderByFields": o.get("order_by", "OBJECTID"), "resultOffset": page_no * size, "resultRecordCount": size})
-        with urllib.request.urlopen(f"{o['url']}?{query}", timeout=float(o.get("timeout", "60"))) as r:
-            return r.status, r.read().decode("utf-8")
-
-    def read(self, partition: PagePartition):
-        requested = dt.datetime.now(dt.timezone.utc)
-        status, body = self._request(partition.page_no)
-        if status != 200:
-            raise OSError(f"page {partition.page_no}: HTTP {status}")
-        page = json.loads(body)  # an unreadable page fails the scan
-        if isinstance(page, dict) and page.get("exceededTransferLimit") is True:
-            if partition.page_no == int(self.options.get("pages", "1")) - 1:
-                raise OSError(f"the service holds more than {partition.page_no + 1} pages; raise 'pages'")
-            asked = int(self.options.get("page_size", "1000"))
-            if "replay_dir" not in self.options and len(page.get("features") or []) < asked:
-                raise OSError(f"the service returns fewer than {asked} features a page; lower 'page_size'")
-        yield (self.options.get("run_id"), partition.page_no, requested, status, body)
+    def ask(self, request: dict[str, str]) -> str:
+        """The service's answer to a request, as text."""
+        data = urllib.parse.urlencode({"f": "json"} | request).encode()
+        with urllib.request.urlopen(self.options["url"], data, timeout=float(self.options.get("timeout", "60"))) as r:
+            if r.status != 200:
+                raise OSError(f"the service answered with HTTP status {r.status}")
+            return r.read().decode("utf-8")
+
+    def _answer(self, request: dict[str, str]) -> tuple[str, dict]:
+        text = self.ask(request)
+        answer = json.loads(text)  # an unreadable answer fails the scan
+        if not isinstance(answer, dict) or "error" in answer:
+            raise OSError(f"the service refused a request: {text[:200]}")
+        return text, answer
+
+    def partitions(self) -> list[FeaturePartition]:
+        where = {"where": self.options.get("where", "1=1")}
+        ids = sorted(self._answer(where | {"returnIdsOnly": "true"})[1]["objectIds"] or [])
+        count = self._answer(where | {"returnCountOnly": "true"})[1]["count"]
+        if count != len(set(ids)):
+            raise OSError(f"the service counts {count} features, but lists {len(set(ids))} ids")
+        size = int(self.options.get("page_size", "1000"))
+        return [FeaturePartition(i, ids[i:i + size]) for i in range(0, len(ids), size)] or [FeaturePartition(0, [])]
+
+    def read(self, partition: FeaturePartition):
+        field, run = self.options.get("id_field", "OBJECTID"), self.options.get("run_id")
+        wanted = set(partition.ids)
+        while wanted:
+            requested = dt.datetime.now(dt.timezone.utc)
+            text, page = self._answer({"objectIds": ",".join(map(str, sorted(wanted))), "outFields": "*", "returnGeometry": "true"})
+            found = [f["attributes"][field] for f in page.get("features") or []]
+            if not found:
+                raise OSError(f"{len(wanted)} features are missing, the first with id {min(wanted)}")
+            if len(set(found)) < len(found) or not wanted.issuperset(found):
+                raise OSError("the service returned a feature twice, or one that was not asked for")
+            number = partition.first + len(partition.ids) - len(wanted)
+            page_id = int.from_bytes(hashlib.blake2b(f"{run}/{number}".encode(), digest_size=8).digest(), "big", signed=True)
+            yield run, number, page_id, requested, 200, text
+            wanted.difference_update(found)
 
 
 class FeatureServiceSource(DataSource):
+    reader_class = FeatureServiceReader
+
     @classmethod
     def name(cls) -> str:
         return "feature_service"
 
-    def schema(self):
+    def schema(self) -> str:
         return PAGE_SCHEMA
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return FeatureServiceReader(dict(self.options))
+        return self.reader_class(dict(self.options))

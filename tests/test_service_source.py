@@ -1,4 +1,4 @@
-"""The feature-service data source, replaying page files written by the test."""
+"""Fetching complete snapshots from made-up feature services, and importing made-up run folders."""
 
 from __future__ import annotations
 
@@ -7,41 +7,102 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from result_sets import data_dir
 
-from tessera.sources.service import FeatureServiceSource
+from tessera.plans import jobs, landing
+from tessera.sources.service import FeatureServiceReader, FeatureServiceSource
 
+RUN = "20260601_050000_00000000"
 
-def _pages(n: int, broken: int | None = None, more_until: int = 0) -> str:
-    folder = tempfile.mkdtemp(prefix="tessera-pages-")
-    for i in range(n):
-        # Made-up service responses for the test.
-        body = json.dumps({"exceededTransferLimit": i < more_until, "features": [{"attributes": {"OBJECTID": i * 10 + k, "State": "CA"},
-                                         "geometry": {"x": -120.0, "y": 35.0}} for k in range(3)]})
-        Path(folder, f"{i}.json").write_text(body[:-5] if i == broken else body, encoding="utf-8")
-    return folder
 
+def service(fault: str = "") -> type[FeatureServiceSource]:
+    """A service of 130 features that returns at most 7 at a time, last ones first, with one fault."""
+    def feature(i: int) -> dict:
+        return {"attributes": {"OBJECTID": i, "ChapterID": f"C{i}", "City": "Elm" if i % 5 else " ", "State": "CA"},
+                "geometry": {"x": -120.5 if i % 10 else 999, "y": 35.25}}
 
-def test_pages_are_read_in_parallel_partitions(spark):
-    spark.dataSource.register(FeatureServiceSource)
-    df = (spark.read.format("feature_service").option("replay_dir", _pages(5)).option("pages", 5)
-          .option("run_id", "20260601_050000_00000000").load())
-    assert df.rdd.getNumPartitions() == 5
-    rows = sorted(df.collect(), key=lambda r: r["page_no"])
-    assert [r["page_no"] for r in rows] == list(range(5))
-    assert all(r["http_status"] == 200 and len(json.loads(r["body"])["features"]) == 3 for r in rows)
+    class Reader(FeatureServiceReader):
+        def ask(self, request: dict[str, str]) -> str:
+            ids = list(range(1000, 1130)) if fault != "empty" else []
+            if "returnIdsOnly" in request:
+                assert request["where"] == self.options["where"]
+                return json.dumps({"objectIds": ids[::-1]})
+            if "returnCountOnly" in request:
+                return json.dumps({"count": len(ids) + (fault == "count")})
+            found = sorted(map(int, request["objectIds"].split(",")), reverse=True)
+            if fault == "missing":
+                found = [i for i in found if i != 1042]
+            if 1042 in found[:7]:
+                if fault == "status":
+                    raise OSError("HTTP status 504")
+                if fault == "error":
+                    return '{"error":{"code":400}}'
+                if fault == "truncated":
+                    return '{"features":[{"attributes"'
+                if fault == "repeated":
+                    found.insert(0, 1042)
+                if fault == "stranger":
+                    found.insert(0, 7)
+            return json.dumps({"exceededTransferLimit": len(found) > 7, "features": list(map(feature, found[:7]))})
 
+    class Service(FeatureServiceSource):
+        reader_class = Reader
 
-def test_an_unreadable_page_fails_the_scan(spark):
-    spark.dataSource.register(FeatureServiceSource)
-    df = (spark.read.format("feature_service").option("replay_dir", _pages(3, broken=1))
-          .option("pages", 3).load())
+        @classmethod
+        def name(cls) -> str:
+            return f"service_{fault or 'sound'}"
+
+    return Service
+
+
+def test_ids_are_dealt_into_partitions_and_short_answers_completed(spark):
+    spark.dataSource.register(service())
+    pages = spark.read.format("service_sound").options(run_id=RUN, page_size=50, where="State = 'CA'").load()
+    assert pages.rdd.getNumPartitions() == 3
+    rows = sorted(pages.collect(), key=lambda r: r.page_no)
+    ids = [f["attributes"]["OBJECTID"] for r in rows for f in json.loads(r.body)["features"]]
+    assert sorted(ids) == list(range(1000, 1130))
+    assert len({r.page_no for r in rows}) == len({r.page_id for r in rows}) == len(rows) == 21
+
+
+def test_a_fetched_run_is_refined_like_any_other(spark):
+    out, root = tempfile.mkdtemp(prefix="tessera-fetch-"), data_dir("sf0.001")
+    first = landing.fetch_snapshot_job(spark, out, RUN, "made-up", service(), {"page_size": "40"}).collect()
+    assert [(r.run_id, r.record_count, r.source, r.states) for r in first] == [(RUN, 130, "made-up", ["CA", "OR", "WA"])]
+    before = {f: f.stat().st_mtime_ns for f in Path(out).rglob("*.parquet")}
+    later = RUN.replace("0601", "0602")
+    landing.fetch_snapshot_job(spark, out, later, "made-up", service())
+    assert all(f.stat().st_mtime_ns == t for f, t in before.items())
+    assert landing.fetched_features(spark, out, later).count() == 130
+    silver = jobs.refine_job(spark, root, out).collect()
+    assert len(silver) == 117 and {r.ingest_run_id for r in silver} == {later}
+    assert sum(r.dq_status == "WARNING" for r in silver) == 13
+    with pytest.raises(jobs.GateError, match="complete"):
+        landing.fetch_snapshot_job(spark, out, later, "made-up", service())
+
+
+@pytest.mark.parametrize("fault", ["missing", "repeated", "stranger", "count", "status", "error", "truncated", "empty"])
+def test_a_fault_fails_the_run(spark, fault):
+    out = tempfile.mkdtemp(prefix="tessera-fetch-")
     with pytest.raises(Exception):
-        df.collect()
+        landing.fetch_snapshot_job(spark, out, RUN, "made-up", service(fault))
+    assert jobs.successful_runs(spark, out) == set()
 
 
-def test_too_few_pages_fail_the_scan(spark):
-    spark.dataSource.register(FeatureServiceSource)
-    source = spark.read.format("feature_service").option("replay_dir", _pages(3, more_until=2))
-    assert source.option("pages", 3).load().count() == 3
-    with pytest.raises(Exception, match="more than 2 pages"):
-        source.option("pages", 2).load().collect()
+def test_folders_are_imported_one_by_one(spark):
+    archive, out = tempfile.mkdtemp(prefix="tessera-archive-"), tempfile.mkdtemp(prefix="tessera-import-")
+    feature = lambda city, x: {"attributes": {"OBJECTID": 1, "City": city, "State": "OR"}, "geometry": {"x": x, "y": 44}}
+    good = {"features": [feature("Elm", -121), None, feature("unknown", "-1.2e2"), feature("Elm", "x"), feature("Elm", -121)]}
+    texts = [json.dumps(good, indent=2), "", '{"features": [', '{"error": null, "features": [null]}', '{"features": []}', '{"items": []}', None]
+    runs = [f"2026060{i}_050000_0000000{i}" for i in range(1, 8)]
+    for run, text in zip(runs, texts, strict=True):
+        Path(archive, run).mkdir()
+        if text is not None:
+            Path(archive, run, "raw.json").write_text(text, encoding="utf-8")
+    got = {r.run_id: tuple(r)[1:] for r in landing.import_folders_job(spark, data_dir("sf0.001"), archive, out).collect()}
+    none = (None,) * 5
+    assert [got[r] for r in runs] == [(None, 5, 4, 2, 1, 1), ("BAD_DOCUMENT", *none), ("BAD_DOCUMENT", *none), ("BAD_DOCUMENT", *none),
+                                      ("NO_RECORDS", *none), ("BAD_DOCUMENT", *none), ("NO_DOCUMENT", *none)]
+    manifest = jobs.read_manifest(spark, out).selectExpr("run_id", "string(ingest_timestamp_utc)").collect()
+    assert [tuple(r) for r in manifest] == [(runs[0], "2026-06-01 05:00:00")]
+    assert jobs.graded_from_layers(spark, out).count() == 4
