@@ -47,7 +47,7 @@ def phrase_sets(items: DataFrame, id: str, text: str) -> Iterator[dict]:
                 "groups": [(np.array(g), [sorted(holders[p]) for p in g]) for g in groups]}
 
     some, size = [], 0
-    for row in items.select(F.col(id).cast("string"), text).toLocalIterator():
+    for row in items.select(F.coalesce(F.col(id).cast("string"), F.lit("")), text).toLocalIterator():
         found = words(row[1])
         if found:
             some.append((row[0], found))
@@ -131,8 +131,8 @@ def merged(spans: Column) -> Column:
 def contamination(docs: DataFrame, text: str, items: DataFrame, item_id: str, item_text: str) -> DataFrame:
     """``docs`` plus ``found``: ``n_words``, hit word ``spans``, the same as code point ``cuts``, and ``items``.
 
-    ``items`` holds the ids, as sorted strings, of benchmark items of which a phrase occurs. A
-    null text has no words. Without benchmark words, nothing is hit.
+    ``items`` holds the ids, as sorted strings, of benchmark items of which a phrase occurs; a null
+    id counts as an empty one. A null text has no words. Without benchmark words, nothing is hit.
     """
     sets = [searcher(docs.sparkSession, p)(text) for p in phrase_sets(items, item_id, item_text)]
     if not sets:

@@ -52,7 +52,7 @@ def shrink(rows: DataFrame, prior: Column) -> DataFrame:
     one = rows.filter("n > 0").agg(
         (F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - F.col("_prior"), F.lit(2))) / seen).alias("spread"),
         (F.sum(chance) / seen).alias("noise"), (F.sum(F.col("n") * chance) / seen).alias("most"))
-    weight = F.least(F.greatest(F.col("most") / F.greatest(F.col("spread") - F.col("noise"), F.lit(1e-6)) - 1, F.lit(1.0)), F.lit(1000.0))
+    weight = F.least(F.greatest((F.col("most") - F.col("noise")) / F.greatest(F.col("spread") - F.col("noise"), F.lit(1e-6)) - 1, F.lit(1.0)), F.lit(1000.0))
     return (rows.crossJoin(F.broadcast(one.select(F.coalesce(weight, F.lit(1.0)).alias("weight"))))
             .withColumn("share", (F.col("good") + F.col("weight") * F.col("_prior")) / (F.col("n") + F.col("weight")))
             .drop("_prior"))

@@ -7,7 +7,9 @@ counted: each task counts its own, and the counts are added in shards by run. Th
 probabilities is joined to the symbols of every document where it is read.
 
 A document is kept when its perplexity is no further from the usual than that of nearly all
-trusted documents of its language, measured by quantiles.
+trusted documents of its language, measured by quantiles. There are two models, each of half of
+the trusted documents, and every document is read by the one that has not learned from it. So
+the bounds hold for new documents, and trusted ones are judged like any other.
 """
 
 from __future__ import annotations
@@ -52,13 +54,13 @@ def codes(text: str | None) -> np.ndarray:
 
 
 def count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(SYMBOLS**ORDER, np.int64)
+    total = np.zeros((2, SYMBOLS**ORDER), np.int64)
     for b in batches:
-        for text in b["text"]:
+        for text, half in zip(b["text"], b["half"], strict=True):
             at, n = np.unique(codes(text), return_counts=True)
-            total[at] += n
-    seen = np.flatnonzero(total)
-    yield pd.DataFrame({"run": seen, "n": total[seen]})
+            total[half, at] += n
+    half, run = np.nonzero(total)
+    yield pd.DataFrame({"half": half, "run": run, "n": total[half, run]})
 
 
 def kneser_ney(counts: np.ndarray) -> np.ndarray:
@@ -82,35 +84,43 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return np.log(lower).ravel()
 
 
-def score(docs: DataFrame, text: str, trusted: DataFrame) -> DataFrame:
-    """``docs`` plus ``perplexity`` per symbol; ``trusted(text)`` trains the model. Null counts as empty."""
-    shards = trusted.select("text").mapInPandas(count_runs, "run int, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    found = shards.toPandas()  # at most SYMBOLS ** ORDER rows
-    counts[found["run"].to_numpy(dtype=np.int64)] = found["n"].to_numpy(dtype=np.int64)
-    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(counts))
+def score(docs: DataFrame, text: str, half: str, trusted: DataFrame) -> DataFrame:
+    """``docs`` plus ``perplexity`` per symbol. Null counts as empty.
+
+    ``trusted(text, half)`` trains two models, of texts with ``half`` 0 and 1. A document is read
+    by the model of the other half.
+    """
+    shards = (trusted.select("text", "half").mapInPandas(count_runs, "half int, run int, n long")
+              .groupBy("half", "run").agg(F.sum("n").alias("n")))
+    counts = np.zeros((2, SYMBOLS**ORDER), np.int64)
+    found = shards.toPandas()  # at most 2 * SYMBOLS ** ORDER rows
+    counts[found["half"].to_numpy(dtype=np.int64), found["run"].to_numpy(dtype=np.int64)] = found["n"].to_numpy(dtype=np.int64)
+    models = docs.sparkSession.sparkContext.broadcast([kneser_ney(c) for c in counts])
 
     @F.pandas_udf("double")
-    def perplexity(texts: pd.Series) -> pd.Series:
-        return pd.Series([float(np.exp(-model.value[codes(t)].mean(dtype=np.float64))) for t in texts], dtype=float)
+    def perplexity(texts: pd.Series, halves: pd.Series) -> pd.Series:
+        return pd.Series([float(np.exp(-models.value[1 - h][codes(t)].mean(dtype=np.float64)))
+                          for t, h in zip(texts, halves, strict=True)], dtype=float)
 
-    return docs.withColumn("perplexity", perplexity(text))
+    return docs.withColumn("perplexity", perplexity(text, half))
 
 
 def judge_quality(docs: DataFrame, id: str, text: str, language: str, trusted_ids: DataFrame,
                   tail: float = 0.001, room: float = 1.5) -> DataFrame:
     """``id, language, perplexity, deviation, low, high, keep`` for every document.
 
-    ``trusted_ids(id)`` names the documents to learn from. A document's deviation is the distance
+    ``trusted_ids(id)`` names the documents to learn from; a hash of the id deals all documents into
+    halves. Rows that repeat an id are judged one by one. A document's deviation is the distance
     of its log perplexity from the median of its language, times the square root of its length,
     as short texts vary more. It is kept between ``room`` times the ``tail`` and ``1 - tail``
     quantiles of trusted documents of its language (of all, where it has none). Without trusted
     texts all are kept.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(language, F.lit("")).alias("language"))
+    rows = rows.withColumn("half", F.pmod(F.xxhash64("id"), F.lit(2)).cast("int"))
     good = trusted_ids.select("id").distinct()
     # Trusted ids grow with the corpus, so they are never broadcast.
-    scored = cut_lineage(score(rows, "text", rows.select("id", "text").join(good.hint("merge"), "id", "left_semi"))
+    scored = cut_lineage(score(rows, "text", "half", rows.select("id", "text", "half").join(good.hint("merge"), "id", "left_semi"))
                          .select("id", "language", "perplexity", F.sqrt(F.coalesce(F.length("text"), F.lit(0)) + 1.0).alias("size")))
     trusted = scored.join(good, "id", "left_semi")
 
