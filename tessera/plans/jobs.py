@@ -240,23 +240,33 @@ def read_metrics(spark: SparkSession, out: str) -> DataFrame:
 
 
 def backfill_job(spark: SparkSession, root: str, out: str, clock: dt.datetime | None = None,
-                 spec: ProductSpec = SPEC, again: Collection[str] = ()) -> None:
-    """Grade every successful run that has no metrics row yet, in one Spark job.
+                 spec: ProductSpec = SPEC, again: Collection[str] = (), at_once: int = 20) -> None:
+    """Grade every successful run that has no metrics row yet, ``at_once`` runs at a time.
 
     Silver history and Quarantine are written with dynamic partition overwrite, so only the
     graded runs' partitions are replaced; runs without rejects get an empty Quarantine
-    partition. The metrics row is written last and marks the run as done. Runs in ``again``
-    are graded anew; where such a run no longer passes the gate, its rows are cleared. The
-    job's time is apportioned to runs by their share of input rows (at least 1 ms each).
+    partition. The metrics rows are written last and mark their runs as done, so a job that
+    stops keeps them and a restart grades the others. Runs in ``again`` are graded anew; where
+    such a run no longer passes the gate, its rows are cleared.
     """
-    started = time.monotonic()
     clock = clock or job_clock()
     done = {r["run_id"] for r in read_metrics(spark, out).select("run_id").collect()}
     passed = successful_runs(spark, out)
     todo = sorted(passed - (done - set(again)))
     withdrawn = sorted(done - passed)
-    if not todo and not withdrawn:
-        return
+    if withdrawn:
+        _grade_runs(spark, root, out, [], withdrawn, clock, spec)
+    for i in range(0, len(todo), at_once):
+        _grade_runs(spark, root, out, todo[i:i + at_once], [], clock, spec)
+
+
+def _grade_runs(spark: SparkSession, root: str, out: str, todo: list[str], withdrawn: list[str],
+                clock: dt.datetime, spec: ProductSpec) -> None:
+    """Grade the runs ``todo`` in one Spark job, and clear the rows of runs that were withdrawn.
+
+    The time taken is shared out to the runs by their input rows (at least 1 ms each).
+    """
+    started = time.monotonic()
     chain = bronze_chain(spark, root, out, todo, clock, spec, spread_by=("run_id",))
     graded = chain.graded.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -247,3 +247,27 @@ def test_state_stream_resumes_when_more_of_the_feed_arrives(spark, out):
     pq.write_table(table.slice(half), f"{part}/chapter_edits.parquet/part-001.parquet")
     resumed_hours = feeds.edits_hourly_window_job(spark, part, hourly_out)
     assert_same(resumed_hours, feeds.edits_hourly_window_job(spark, folder, tempfile.mkdtemp()).collect())
+
+
+def test_a_stopped_backfill_keeps_its_finished_runs(spark, out, monkeypatch):
+    root = data_dir(ROOT_NAME)
+    jobs.bronze_ingest_job(spark, root, out)
+    write, calls = jobs._write_metrics, []
+
+    def stops(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        write(*args)
+
+    monkeypatch.setattr(jobs, "_write_metrics", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.backfill_job(spark, root, out, at_once=30)
+    monkeypatch.undo()
+    runs = sorted(jobs.successful_runs(spark, out))
+    assert [r.run_id for r in jobs.read_metrics(spark, out).orderBy("run_id").collect()] == runs[:30] != runs
+    finished = {f: f.stat().st_mtime_ns for r in runs[:30] for f in Path(out, "silver_history", f"ingest_run_id={r}").glob("*.parquet")}
+    jobs.backfill_job(spark, root, out, at_once=30)
+    assert [r.run_id for r in jobs.read_metrics(spark, out).orderBy("run_id").collect()] == runs
+    assert finished and all(f.stat().st_mtime_ns == t for f, t in finished.items())
+    assert_same(jobs.graded_from_layers(spark, out), q.graded_features(spark, root).collect())
