@@ -1,10 +1,10 @@
 """Quality of documents by their perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of runs of four symbols. A symbol is a
-small letter, a class of other characters, or part of a non-ASCII character; there are 48, so
-the table of all runs has a fixed size however large the corpus is. All trusted texts are
-counted: each task counts its own, and the counts are added in shards by run. The table of
-probabilities is joined to the symbols of every document where it is read.
+The model is an interpolated modified Kneser-Ney model of runs of ``ORDER`` tokens: words, and runs
+of other characters between them. Its counts are a partitioned table that grows with the trusted
+texts and is never gathered. Documents are dealt into blocks of bounded size by hash. A block asks
+the table once for each distinct run that it holds, by a join, so a run that is frequent
+everywhere costs one row per block, and works out the probabilities of its texts from the answers.
 
 A document is kept when its perplexity is no further from the usual than that of nearly all
 trusted documents of its language, measured by quantiles. There are two models, each of half of
@@ -14,95 +14,144 @@ the bounds hold for new documents, and trusted ones are judged like any other.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tessera.llm.batches import parts
+from tessera.llm.words import mix
 from tessera.session import cut_lineage
 
-ORDER, SYMBOLS = 4, 48
+#: Tokens in the longest runs.
+ORDER = 2
+#: Bytes of text in a block, about.
+BLOCK = 16_000_000
+TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+")
+#: What the table of counts holds for a run: how often it occurs, and what follows it: all
+#: occurrences, and how many different tokens follow once, twice, and more often.
+COUNTS = ["n", "total", "once", "twice", "more"]
 
 
-def symbol(byte: int) -> int:
-    """Small letters keep their identity; other characters share classes."""
-    if 97 <= byte <= 122:
-        return byte - 96
-    if 65 <= byte <= 90:
-        return 27
-    if 48 <= byte <= 57:
-        return 28
-    if byte in (9, 10, 13):
-        return 29
-    if byte >= 128:
-        return 36 + byte % 12
-    return {32: 0, 44: 30, 46: 31}.get(byte, 32 + byte % 4)
+def runs(texts: list[str | None], models: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the runs that end at each token, and of those before it, and the number of tokens per text.
 
-
-CLASSES = bytes(map(symbol, range(256)))
-
-
-def codes(text: str | None) -> np.ndarray:
-    """Numbers of the runs of ``ORDER`` symbols in a text that begins and ends with spaces."""
-    s = np.frombuffer(f"   {text or ''} ".encode("utf-8", "replace").translate(CLASSES), np.uint8).astype(np.int32)
-    code = s[:len(s) - ORDER + 1]
-    for i in range(1, ORDER):
-        code = code * SYMBOLS + s[i:len(s) - ORDER + 1 + i]
-    return code
-
-
-def count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros((2, SYMBOLS**ORDER), np.int64)
-    for b in batches:
-        for text, half in zip(b["text"], b["half"], strict=True):
-            at, n = np.unique(codes(text), return_counts=True)
-            total[half, at] += n
-    half, run = np.nonzero(total)
-    yield pd.DataFrame({"half": half, "run": run, "n": total[half, run]})
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probabilities of the last symbol given those before, from counts of all runs.
-
-    Lower orders count in how many contexts a run occurs. Each order takes one of three
-    discounts from a count (for 1, 2, and 3 or more) and gives it to the next lower order.
+    Row ``k`` of the first array holds runs of ``k + 1`` tokens, and of the second their first ``k``.
+    Texts begin with ``ORDER - 1`` marks, which are not tokens, and end with one that is. A key
+    also depends on the model that the text belongs to.
+    """
+    hashes, sizes = [], []
+    for text in texts:
+        found = TOKEN.findall((text or "").encode("utf-8", "replace"))
+        hashes += [1] * (ORDER - 1) + [xxhash.xxh3_64_intdigest(t) for t in found] + [2]
+        sizes.append(len(found) + 1)
+    x, size = np.array(hashes, np.uint64), np.array(sizes, np.int64)
+    model = np.repeat(models.astype(np.uint64), size + ORDER - 1)
+    keys, total = [mix(model + np.uint64(1))], np.zeros(len(x), np.uint64)
+    for k in range(ORDER):
+        total = total + np.roll(x, k) * np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 2**64))
+        keys.append(mix(total + model * np.uint64(0xD1B54A32D192ED03) + np.uint64(k)))
+    table = np.stack(keys).view(np.int64)
+    mark = np.concatenate([[0], np.cumsum(size + ORDER - 1)[:-1]]).astype(np.int64)
+    token = np.ones(len(x), bool)
+    for k in range(ORDER - 1):
+        token[mark + k] = False
+    at = np.flatnonzero(token)
+    return table[1:, at], table[:-1, at - 1], size
+
+
+def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct longest runs of each part of the texts, with all shorter ones that they end in."""
+    for b in parts(batches, "text"):
+        for model in (0, 1):
+            texts = b.filter(pa.compute.equal(b["half"], model))["text"].to_pylist()
+            if texts:
+                run, before, _ = runs(texts, np.full(len(texts), model))
+                _, first, n = np.unique(run[-1], return_index=True, return_counts=True)
+                columns = {"model": np.full(len(first), model, np.int32), "n": n}
+                for k in range(ORDER):
+                    columns |= {f"run{k}": run[k, first], f"before{k}": before[k, first]}
+                yield pa.RecordBatch.from_pydict(columns)
+
+
+def learn(trusted: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Counts of ``trusted(text, half)`` by run, the discounts of each model and length, and the models' vocabularies.
+
+    The longest runs count their occurrences, and shorter ones the different tokens before them.
+    The discounts for runs counted once, twice, and more often follow from how many runs have
+    counts of one to four.
     """
-    levels = [counts.reshape((SYMBOLS,) * ORDER)]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(axis=0))
-    lower = np.full(SYMBOLS, 1 / SYMBOLS)
-    for table in reversed(levels):
-        n1, n2, n3, n4 = (max(1, int((table == k).sum())) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discount = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
-        taken = discount[np.minimum(table, 3)].astype(np.float32)
-        whole = table.sum(axis=-1, keepdims=True)
-        free = np.where(whole > 0, taken.sum(axis=-1, keepdims=True) / np.maximum(whole, 1), 1)
-        lower = ((table - taken) / np.maximum(whole, 1) + free * lower).astype(np.float32)
-    return np.log(lower).ravel()
-
-
-def score(docs: DataFrame, text: str, half: str, trusted: DataFrame) -> DataFrame:
-    """``docs`` plus ``perplexity`` per symbol. Null counts as empty.
+    fields = ", ".join(f"run{k} long, before{k} long" for k in range(ORDER))
+    seen = trusted.select("text", "half").mapInArrow(count_runs, f"model int, n long, {fields}")
+    counted, count, tables = F.sum("n"), F.col("n"), []
+    discounts, vocabulary = np.zeros((2, ORDER, 4)), np.ones(2)
+    for k in reversed(range(ORDER)):
+        rest = ["model", f"before{k}", *(f"{c}{j}" for j in range(k) for c in ("run", "before"))]
+        seen = seen.groupBy(f"run{k}").agg(counted.alias("n"), *(F.first(c).alias(c) for c in rest))
+        seen, counted = cut_lineage(seen), F.count("*")
+        tables.append(seen.select(F.col(f"run{k}").alias("run"), "n", *(F.lit(0).cast("long").alias(c) for c in COUNTS[1:])))
+        tables.append(seen.groupBy(F.col(f"before{k}").alias("run")).agg(
+            F.lit(0).cast("long").alias("n"), F.sum("n").alias("total"),
+            F.count_if(count == 1).alias("once"), F.count_if(count == 2).alias("twice"), F.count_if(count > 2).alias("more")))
+        for model, size, *few in seen.groupBy("model").agg(F.count("*"), *(F.count_if(count == i) for i in (1, 2, 3, 4))).collect():
+            n1, n2, n3, n4 = (max(1, i) for i in few)
+            y = n1 / (n1 + 2 * n2)
+            discounts[model, k] = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
+            vocabulary[model] = size + 1  # the last length is a single token; one more stands for unknown ones
+    counts = tables[0]
+    for table in tables[1:]:
+        counts = counts.unionByName(table)
+    return counts.groupBy("run").agg(*(F.sum(c).alias(c) for c in COUNTS)), discounts, vocabulary
+
+
+def score(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``docs(text, half, ...)`` without the text, plus ``perplexity`` per token. Null counts as empty.
 
     ``trusted(text, half)`` trains two models, of texts with ``half`` 0 and 1. A document is read
     by the model of the other half.
     """
-    shards = (trusted.select("text", "half").mapInPandas(count_runs, "half int, run int, n long")
-              .groupBy("half", "run").agg(F.sum("n").alias("n")))
-    counts = np.zeros((2, SYMBOLS**ORDER), np.int64)
-    found = shards.toPandas()  # at most 2 * SYMBOLS ** ORDER rows
-    counts[found["half"].to_numpy(dtype=np.int64), found["run"].to_numpy(dtype=np.int64)] = found["n"].to_numpy(dtype=np.int64)
-    models = docs.sparkSession.sparkContext.broadcast([kneser_ney(c) for c in counts])
-
-    @F.pandas_udf("double")
-    def perplexity(texts: pd.Series, halves: pd.Series) -> pd.Series:
-        return pd.Series([float(np.exp(-models.value[1 - h][codes(t)].mean(dtype=np.float64)))
-                          for t, h in zip(texts, halves, strict=True)], dtype=float)
-
-    return docs.withColumn("perplexity", perplexity(text, half))
+    counts, discounts, vocabulary = learn(trusted)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = docs.withColumn("_block", F.pmod(F.xxhash64(*docs.columns), F.lit(size // BLOCK + 1)))
+    kept = [f for f in docs.schema.fields if f.name != "text"]
+
+    def ask(block: pa.Table) -> pa.Table:
+        run, before, _ = runs(block["text"].to_pylist(), 1 - block["half"].to_numpy())
+        asked = np.unique(np.concatenate([run.ravel(), before.ravel()]))
+        return pa.table({"_block": np.full(len(asked), block["_block"][0].as_py(), np.int64), "run": asked})
+
+    def read(block: pa.Table, answers: pa.Table) -> pa.Table:
+        model = 1 - block["half"].to_numpy()
+        run, before, size = runs(block["text"].to_pylist(), model)
+        model = np.repeat(model, size)
+        known = answers["run"].to_numpy()
+        order = np.argsort(known)
+        known = known[order]
+        # One more row of zeros stands for runs that the model has not seen.
+        n, total, *follow = (np.append(answers[c].to_numpy()[order], 0) for c in COUNTS)
+
+        def find(keys: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(known, keys)
+            return np.where(np.append(known, 0)[at] == keys, at, len(known))
+
+        p = 1 / vocabulary[model]
+        for k in range(ORDER):
+            at, context = find(run[k]), find(before[k])
+            free = sum(discounts[model, k, i + 1] * f[context] for i, f in enumerate(follow))
+            own = n[at] - discounts[model, k, np.minimum(n[at], 3)]
+            p = np.where(total[context] > 0, (own + free * p) / np.maximum(total[context], 1), p)
+        mean = np.add.reduceat(np.log(p), np.cumsum(size) - size) / size
+        return pa.table([*(block[f.name] for f in kept), pa.array(np.exp(-mean))], names=[*(f.name for f in kept), "perplexity"])
+
+    asked = blocks.groupBy("_block").applyInArrow(ask, "_block long, run long")
+    answers = asked.join(counts, "run").select("_block", "run", *COUNTS)
+    return blocks.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(
+        read, StructType([*kept, StructField("perplexity", DoubleType())]))
 
 
 def judge_quality(docs: DataFrame, id: str, text: str, language: str, trusted_ids: DataFrame,
@@ -117,11 +166,11 @@ def judge_quality(docs: DataFrame, id: str, text: str, language: str, trusted_id
     texts all are kept.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(language, F.lit("")).alias("language"))
-    rows = rows.withColumn("half", F.pmod(F.xxhash64("id"), F.lit(2)).cast("int"))
+    rows = (rows.withColumn("half", F.pmod(F.xxhash64("id"), F.lit(2)).cast("int"))
+            .withColumn("size", F.sqrt(F.coalesce(F.length("text"), F.lit(0)) + 1.0)))
     good = trusted_ids.select("id").distinct()
     # Trusted ids grow with the corpus, so they are never broadcast.
-    scored = cut_lineage(score(rows, "text", "half", rows.select("id", "text", "half").join(good.hint("merge"), "id", "left_semi"))
-                         .select("id", "language", "perplexity", F.sqrt(F.coalesce(F.length("text"), F.lit(0)) + 1.0).alias("size")))
+    scored = cut_lineage(score(rows, rows.select("id", "text", "half").join(good.hint("merge"), "id", "left_semi")))
     trusted = scored.join(good, "id", "left_semi")
 
     def measured(frame: DataFrame, column: Column, at: list[float], name: str) -> DataFrame:
