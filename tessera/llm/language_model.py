@@ -1,10 +1,10 @@
 """Quality of documents by their perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of runs of ``ORDER`` tokens: words, and runs
-of other characters between them. Its counts are a partitioned table that grows with the trusted
-texts and is never gathered. Documents are dealt into blocks of bounded size by hash. A block asks
-the table once for each distinct run that it holds, by a join, so a run that is frequent
-everywhere costs one row per block, and works out the probabilities of its texts from the answers.
+The model is an interpolated modified Kneser-Ney model of runs of characters, or of words. Its counts
+are a partitioned table that grows with the trusted texts and is never gathered. Documents are
+dealt into blocks of bounded size by hash. A block asks the table once for each distinct run that
+it holds, by a join, so a run that is frequent everywhere costs one row per block, and works out
+the probabilities of its texts from the answers.
 
 A document is kept when its perplexity is no further from the usual than that of nearly all
 trusted documents of its language, measured by quantiles. There are two models, each of half of
@@ -25,80 +25,85 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tessera.llm.batches import parts
-from tessera.llm.words import mix
 from tessera.session import cut_lineage
 
-#: Tokens in the longest runs.
-ORDER = 2
+#: For each kind of token, how many the longest runs have, and the base in which a run's tokens are
+#: the digits of its key. Characters are bytes of UTF-8, so their keys are exact; words are hashes.
+UNITS = {"characters": (5, 256), "words": (2, 0x9E3779B97F4A7C15)}
+#: Values that no character has, before and after each text.
+BEGIN, END = 255, 254
 #: Bytes of text in a block, about.
-BLOCK = 16_000_000
-TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+")
+BLOCK = 32_000_000
+#: Trusted documents up to which their ids are broadcast; beyond, texts are shuffled to meet them.
+BROADCAST_IDS = 2_000_000
+WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+")
 #: What the table of counts holds for a run: how often it occurs, and what follows it: all
 #: occurrences, and how many different tokens follow once, twice, and more often.
 COUNTS = ["n", "total", "once", "twice", "more"]
 
 
-def runs(texts: list[str | None], models: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the runs that end at each token, and of those before it, and the number of tokens per text.
+class Runs:
+    """The distinct longest runs of some texts, one ending at each token and at each text's end.
 
-    Row ``k`` of the first array holds runs of ``k + 1`` tokens, and of the second their first ``k``.
-    Texts begin with ``ORDER - 1`` marks, which are not tokens, and end with one that is. A key
-    also depends on the model that the text belongs to.
+    ``run[k]`` are the keys of the last ``k + 1`` tokens of each, and ``before[k]`` of the ``k`` tokens
+    before its last. ``n`` counts each run, ``where`` finds the run of every token, and ``size`` is the
+    number of tokens of each text. Keys also depend on the model that a text belongs to.
     """
-    hashes, sizes = [], []
-    for text in texts:
-        found = TOKEN.findall((text or "").encode("utf-8", "replace"))
-        hashes += [1] * (ORDER - 1) + [xxhash.xxh3_64_intdigest(t) for t in found] + [2]
-        sizes.append(len(found) + 1)
-    x, size = np.array(hashes, np.uint64), np.array(sizes, np.int64)
-    model = np.repeat(models.astype(np.uint64), size + ORDER - 1)
-    keys, total = [mix(model + np.uint64(1))], np.zeros(len(x), np.uint64)
-    for k in range(ORDER):
-        total = total + np.roll(x, k) * np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 2**64))
-        keys.append(mix(total + model * np.uint64(0xD1B54A32D192ED03) + np.uint64(k)))
-    table = np.stack(keys).view(np.int64)
-    mark = np.concatenate([[0], np.cumsum(size + ORDER - 1)[:-1]]).astype(np.int64)
-    token = np.ones(len(x), bool)
-    for k in range(ORDER - 1):
-        token[mark + k] = False
-    at = np.flatnonzero(token)
-    return table[1:, at], table[:-1, at - 1], size
-
-
-def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct longest runs of each part of the texts, with all shorter ones that they end in."""
-    for b in parts(batches, "text"):
-        for model in (0, 1):
-            texts = b.filter(pa.compute.equal(b["half"], model))["text"].to_pylist()
-            if texts:
-                run, before, _ = runs(texts, np.full(len(texts), model))
-                _, first, n = np.unique(run[-1], return_index=True, return_counts=True)
-                columns = {"model": np.full(len(first), model, np.int32), "n": n}
-                for k in range(ORDER):
-                    columns |= {f"run{k}": run[k, first], f"before{k}": before[k, first]}
-                yield pa.RecordBatch.from_pydict(columns)
-
-
-def learn(trusted: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+
+    def __init__(self, texts: list[str | None], models: np.ndarray, unit: str) -> None:
+        order, base = UNITS[unit]
+        begin, end = np.full(order - 1, BEGIN, np.uint64), np.array([END], np.uint64)
+        pieces = []
+        for text in texts:
+            raw = (text or "").encode("utf-8", "replace")
+            pieces += [begin, np.frombuffer(raw, np.uint8).astype(np.uint64) if unit == "characters" else
+                       np.array([xxhash.xxh3_64_intdigest(w) for w in WORD.findall(raw)], np.uint64), end]
+        tokens = np.concatenate(pieces)
+        self.size = np.array([len(p) + 1 for p in pieces[1::3]])
+        model = np.repeat(models, self.size).astype(np.uint64)
+        at = np.arange(len(model)) + np.repeat(np.arange(1, len(texts) + 1) * (order - 1), self.size)
+
+        def key(at: np.ndarray, length: int, model: np.ndarray) -> np.ndarray:
+            total = (model + np.uint64(2 * length)) << np.uint64(56)
+            for j in range(length):
+                total = total + tokens[at - j] * np.uint64(pow(base, j, 2**64))
+            return total.view(np.int64)
+
+        _, first, self.where, self.n = np.unique(key(at, order, model), return_index=True, return_inverse=True, return_counts=True)
+        at, model = at[first], model[first]
+        self.model = model.astype(np.int64)
+        self.run = [key(at, k + 1, model) for k in range(order)]
+        self.before = [key(at - 1, k, model) for k in range(order)]
+
+
+def learn(trusted: DataFrame, unit: str) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """Counts of ``trusted(text, half)`` by run, the discounts of each model and length, and the models' vocabularies.
 
     The longest runs count their occurrences, and shorter ones the different tokens before them.
     The discounts for runs counted once, twice, and more often follow from how many runs have
     counts of one to four.
     """
-    fields = ", ".join(f"run{k} long, before{k} long" for k in range(ORDER))
-    seen = trusted.select("text", "half").mapInArrow(count_runs, f"model int, n long, {fields}")
-    counted, count, tables = F.sum("n"), F.col("n"), []
-    discounts, vocabulary = np.zeros((2, ORDER, 4)), np.ones(2)
-    for k in reversed(range(ORDER)):
+    order, _ = UNITS[unit]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in parts(batches, "text"):
+            found = Runs(b["text"].to_pylist(), b["half"].to_numpy(), unit)
+            keys = {f"{name}{k}": keys[k] for k in range(order) for name, keys in (("run", found.run), ("before", found.before))}
+            yield pa.RecordBatch.from_pydict({"model": found.model, "n": found.n} | keys)
+
+    fields = ", ".join(f"run{k} long, before{k} long" for k in range(order))
+    seen = trusted.select("text", "half").mapInArrow(count, f"model long, n long, {fields}")
+    counted, n, tables = F.sum("n"), F.col("n"), []
+    discounts, vocabulary = np.zeros((2, order, 4)), np.ones(2)
+    for k in reversed(range(order)):
         rest = ["model", f"before{k}", *(f"{c}{j}" for j in range(k) for c in ("run", "before"))]
         seen = seen.groupBy(f"run{k}").agg(counted.alias("n"), *(F.first(c).alias(c) for c in rest))
         seen, counted = cut_lineage(seen), F.count("*")
         tables.append(seen.select(F.col(f"run{k}").alias("run"), "n", *(F.lit(0).cast("long").alias(c) for c in COUNTS[1:])))
         tables.append(seen.groupBy(F.col(f"before{k}").alias("run")).agg(
             F.lit(0).cast("long").alias("n"), F.sum("n").alias("total"),
-            F.count_if(count == 1).alias("once"), F.count_if(count == 2).alias("twice"), F.count_if(count > 2).alias("more")))
-        for model, size, *few in seen.groupBy("model").agg(F.count("*"), *(F.count_if(count == i) for i in (1, 2, 3, 4))).collect():
+            F.count_if(n == 1).alias("once"), F.count_if(n == 2).alias("twice"), F.count_if(n > 2).alias("more")))
+        for model, size, *few in seen.groupBy("model").agg(F.count("*"), *(F.count_if(n == i) for i in (1, 2, 3, 4))).collect():
             n1, n2, n3, n4 = (max(1, i) for i in few)
             y = n1 / (n1 + 2 * n2)
             discounts[model, k] = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
@@ -109,44 +114,47 @@ def learn(trusted: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     return counts.groupBy("run").agg(*(F.sum(c).alias(c) for c in COUNTS)), discounts, vocabulary
 
 
-def score(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def score(docs: DataFrame, trusted: DataFrame, unit: str = "characters") -> DataFrame:
     """``docs(text, half, ...)`` without the text, plus ``perplexity`` per token. Null counts as empty.
 
     ``trusted(text, half)`` trains two models, of texts with ``half`` 0 and 1. A document is read
     by the model of the other half.
     """
-    counts, discounts, vocabulary = learn(trusted)
+    counts, discounts, vocabulary = learn(trusted, unit)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = docs.withColumn("_block", F.pmod(F.xxhash64(*docs.columns), F.lit(size // BLOCK + 1)))
     kept = [f for f in docs.schema.fields if f.name != "text"]
 
+    def found_in(block: pa.Table) -> Iterator[tuple[pa.RecordBatch, Runs]]:
+        for b in parts(block.combine_chunks().to_batches(), "text"):
+            yield b, Runs(b["text"].to_pylist(), 1 - b["half"].to_numpy(), unit)
+
     def ask(block: pa.Table) -> pa.Table:
-        run, before, _ = runs(block["text"].to_pylist(), 1 - block["half"].to_numpy())
-        asked = np.unique(np.concatenate([run.ravel(), before.ravel()]))
+        asked = np.unique(np.concatenate([np.unique(np.concatenate(found.run + found.before)) for _, found in found_in(block)]))
         return pa.table({"_block": np.full(len(asked), block["_block"][0].as_py(), np.int64), "run": asked})
 
     def read(block: pa.Table, answers: pa.Table) -> pa.Table:
-        model = 1 - block["half"].to_numpy()
-        run, before, size = runs(block["text"].to_pylist(), model)
-        model = np.repeat(model, size)
         known = answers["run"].to_numpy()
         order = np.argsort(known)
-        known = known[order]
+        known = np.append(known[order], 0)
         # One more row of zeros stands for runs that the model has not seen.
         n, total, *follow = (np.append(answers[c].to_numpy()[order], 0) for c in COUNTS)
 
         def find(keys: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(known, keys)
-            return np.where(np.append(known, 0)[at] == keys, at, len(known))
-
-        p = 1 / vocabulary[model]
-        for k in range(ORDER):
-            at, context = find(run[k]), find(before[k])
-            free = sum(discounts[model, k, i + 1] * f[context] for i, f in enumerate(follow))
-            own = n[at] - discounts[model, k, np.minimum(n[at], 3)]
-            p = np.where(total[context] > 0, (own + free * p) / np.maximum(total[context], 1), p)
-        mean = np.add.reduceat(np.log(p), np.cumsum(size) - size) / size
-        return pa.table([*(block[f.name] for f in kept), pa.array(np.exp(-mean))], names=[*(f.name for f in kept), "perplexity"])
+            at = np.searchsorted(known[:-1], keys)
+            return np.where(known[at] == keys, at, len(known) - 1)
+
+        done = []
+        for b, found in found_in(block):
+            p = 1 / vocabulary[found.model]
+            for k, (run, before) in enumerate(zip(found.run, found.before, strict=True)):
+                at, context = find(run), find(before)
+                free = sum(discounts[found.model, k, i + 1] * f[context] for i, f in enumerate(follow))
+                own = n[at] - discounts[found.model, k, np.minimum(n[at], 3)]
+                p = np.where(total[context] > 0, (own + free * p) / np.maximum(total[context], 1), p)
+            mean = np.add.reduceat(np.log(p)[found.where], np.cumsum(found.size) - found.size) / found.size
+            done.append(pa.table([*(b[f.name] for f in kept), pa.array(np.exp(-mean))], names=[*(f.name for f in kept), "perplexity"]))
+        return pa.concat_tables(done)
 
     asked = blocks.groupBy("_block").applyInArrow(ask, "_block long, run long")
     answers = asked.join(counts, "run").select("_block", "run", *COUNTS)
@@ -155,7 +163,7 @@ def score(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, id: str, text: str, language: str, trusted_ids: DataFrame,
-                  tail: float = 0.001, room: float = 1.5) -> DataFrame:
+                  tail: float = 0.001, room: float = 1.5, unit: str = "characters") -> DataFrame:
     """``id, language, perplexity, deviation, low, high, keep`` for every document.
 
     ``trusted_ids(id)`` names the documents to learn from; a hash of the id deals all documents into
@@ -169,8 +177,8 @@ def judge_quality(docs: DataFrame, id: str, text: str, language: str, trusted_id
     rows = (rows.withColumn("half", F.pmod(F.xxhash64("id"), F.lit(2)).cast("int"))
             .withColumn("size", F.sqrt(F.coalesce(F.length("text"), F.lit(0)) + 1.0)))
     good = trusted_ids.select("id").distinct()
-    # Trusted ids grow with the corpus, so they are never broadcast.
-    scored = cut_lineage(score(rows, rows.select("id", "text", "half").join(good.hint("merge"), "id", "left_semi")))
+    few = good.hint("broadcast" if good.count() <= BROADCAST_IDS else "merge")
+    scored = cut_lineage(score(rows, rows.select("id", "text", "half").join(few, "id", "left_semi"), unit))
     trusted = scored.join(good, "id", "left_semi")
 
     def measured(frame: DataFrame, column: Column, at: list[float], name: str) -> DataFrame:
