@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -69,8 +70,11 @@ class Runs:
                 total = total + tokens[at - j] * np.uint64(pow(base, j, 2**64))
             return total.view(np.int64)
 
-        _, first, self.where, self.n = np.unique(key(at, order, model), return_index=True, return_inverse=True, return_counts=True)
-        at, model = at[first], model[first]
+        self.where, _ = pd.factorize(key(at, order, model))
+        self.n = np.bincount(self.where)
+        some = np.empty(len(self.n), np.int64)
+        some[self.where] = np.arange(len(at))
+        at, model = at[some], model[some]  # any occurrence serves
         self.model = model.astype(np.int64)
         self.run = [key(at, k + 1, model) for k in range(order)]
         self.before = [key(at - 1, k, model) for k in range(order)]
