@@ -122,7 +122,8 @@ def score(docs: DataFrame, trusted: DataFrame, unit: str = "characters") -> Data
     """``docs(text, half, ...)`` without the text, plus ``perplexity`` per token. Null counts as empty.
 
     ``trusted(text, half)`` trains two models, of texts with ``half`` 0 and 1. A document is read
-    by the model of the other half.
+    by the model of the other half. With ``words`` the model also sees whether words follow each other
+    as in trusted texts, but most runs are rare then, so blocks ask for many more of them.
     """
     counts, discounts, vocabulary = learn(trusted, unit)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -171,7 +172,8 @@ def judge_quality(docs: DataFrame, id: str, text: str, language: str, trusted_id
     """``id, language, perplexity, deviation, low, high, keep`` for every document.
 
     ``trusted_ids(id)`` names the documents to learn from; a hash of the id deals all documents into
-    halves. Rows that repeat an id are judged one by one. A document's deviation is the distance
+    halves. Rows that repeat an id are judged one by one. A null language counts as an empty one, and
+    comes back as such. ``unit`` names the tokens of the model, see ``UNITS``. A document's deviation is the distance
     of its log perplexity from the median of its language, times the square root of its length,
     as short texts vary more. It is kept between ``room`` times the ``tail`` and ``1 - tail``
     quantiles of trusted documents of its language (of all, where it has none). Without trusted
