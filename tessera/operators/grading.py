@@ -72,19 +72,6 @@ def gold_projection(silver: DataFrame, clock: dt.datetime, spec: ProductSpec = S
             .select(*GOLD_V1_COLUMNS, *keep))
 
 
-def with_raw_feature(quarantine: DataFrame, landed: DataFrame) -> DataFrame:
-    """Attach each quarantined element's source text, cut from its landed page body.
-
-    Quarantine rows carry the element's character offsets, so the text is a ``substring`` of
-    the body; only the pages that hold rejects are joined (on ``page_id``).
-    """
-    bodies = landed.select("page_id", "body")
-    return (quarantine.join(bodies, "page_id")
-            .withColumn("raw_feature",
-                        F.expr("substring(body, raw_start + 1, raw_end - raw_start)"))
-            .drop("body"))
-
-
 def coordinate_defects(in_scope_rows: DataFrame, spec: ProductSpec = SPEC) -> DataFrame:
     """Per run, axis and defect kind, the number of in-scope rows with that coordinate defect."""
     def kind(value: str, value_kind: str, lo: float, hi: float):

@@ -32,7 +32,7 @@ class SnapshotChain:
 
     def __init__(self, spark: SparkSession, root: str, spec: ProductSpec = SPEC,
                  clock: dt.datetime | None = None, pages: DataFrame | None = None,
-                 spread_by: tuple[str, ...] = ()):
+                 spread_by: tuple[str, ...] = (), extras: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root
         self.spec = spec
@@ -40,6 +40,8 @@ class SnapshotChain:
         self._pages = pages
         # Columns that small inputs are hashed on before parsing (see envelope.spread).
         self.spread_by = spread_by
+        # Further fields that the parser returns with each element (see envelope.EXTRAS).
+        self.extras = extras
 
     # raw inputs
     @cached_property
@@ -59,7 +61,7 @@ class SnapshotChain:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse_pages(self.landed, self.spread_by)
+        return parse_pages(self.landed, self.spread_by, self.extras)
 
     @cached_property
     def envelopes(self) -> DataFrame:
@@ -87,7 +89,7 @@ class SnapshotChain:
         runs' data (row-group statistics, or partition pruning for tables laid out by run).
         """
         pages = self.source_pages.filter(F.col("run_id").isin(*run_ids))
-        chain = SnapshotChain(self.spark, self.root, self.spec, self.clock, pages=pages)
+        chain = SnapshotChain(self.spark, self.root, self.spec, self.clock, pages=pages, extras=self.extras)
         chain.__dict__["ingest_runs"] = self.ingest_runs.filter(F.col("run_id").isin(*run_ids))
         return chain
 

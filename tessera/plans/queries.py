@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import checks, grading, metrics
 from tessera.operators import features as feat
 from tessera.plans.chain import SnapshotChain
+from tessera.session import cut_lineage
 from tessera.sources import pages as pg
 from tessera.sources.tables import read_table
 from tessera.spec import SPEC
@@ -100,11 +101,8 @@ def dq_grading(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_raw_payload(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine rows with the rejected element's source text."""
-    c = SnapshotChain(spark, root)
-    q = c.quarantine(keep=("page_id", "raw_start", "raw_end"))
-    return (grading.with_raw_feature(q, c.landed)
-            .select("ingest_run_id", "page_no", "position", "chapter_id", "chapter_name", "city",
-                    "state", "longitude", "latitude", "reason_code", "raw_feature"))
+    c = SnapshotChain(spark, root, extras=("raw_feature",))
+    return c.quarantine(keep=("raw_feature",)).drop("ingest_timestamp")
 
 
 def coordinate_defect_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +149,8 @@ def gold_metrics(spark: SparkSession, root: str) -> DataFrame:
 def count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per run, whether every in-scope row landed in exactly one of Silver and Quarantine."""
     c = SnapshotChain(spark, root)
-    return metrics.count_reconciliation(c.in_scope, c.silver(), c.quarantine(), c.successful)
+    rows = cut_lineage(c.graded.select(*grading.GRADED_COLUMNS))  # parsed once, read by both layers
+    return metrics.count_reconciliation(rows, grading.silver_rows(rows, c.clock), grading.quarantine_rows(rows, c.clock), c.successful)
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:

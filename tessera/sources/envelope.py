@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,26 +55,18 @@ FEATURE_STRUCT = pa.struct([
     ("longitude", pa.float64()),
     ("y_kind", pa.string()),
     ("latitude", pa.float64()),
-    ("raw_start", pa.int32()),
-    ("raw_end", pa.int32()),
 ])
 
-PARSED_PAGE_DDL = (
-    "run_id string, page_no int, page_id bigint, parse_status string, feature_count bigint, "
-    "features array<struct<position:int, is_null:boolean, has_attributes:boolean, "
-    "attr_keys:array<string>, object_id:bigint, chapter_id:string, chapter_name:string, "
-    "city:string, state:string, x_kind:string, longitude:double, y_kind:string, "
-    "latitude:double, raw_start:int, raw_end:int>>"
-)
-
-_OUT_SCHEMA = pa.schema([
-    ("run_id", pa.string()),
-    ("page_no", pa.int32()),
-    ("page_id", pa.int64()),
-    ("parse_status", pa.string()),
-    ("feature_count", pa.int64()),
-    ("features", pa.list_(FEATURE_STRUCT)),
-])
+FEATURE_DDL = ("position:int, is_null:boolean, has_attributes:boolean, attr_keys:array<string>, object_id:bigint, "
+               "chapter_id:string, chapter_name:string, city:string, state:string, x_kind:string, longitude:double, "
+               "y_kind:string, latitude:double")
+
+# Fields that the parser adds to each element on request, since they are as large as the bodies:
+# its source text, character for character, and all its attributes as text.
+EXTRAS = {
+    "raw_feature": (pa.string(), "string"),
+    "attributes": (pa.map_(pa.string(), pa.string()), "map<string,string>"),
+}
 
 _TEXT_FIELDS = (("ChapterID", "chapter_id"), ("University_Chapter", "chapter_name"),
                 ("City", "city"), ("State", "state"))
@@ -189,7 +181,7 @@ def _coordinate(geometry, key: str) -> tuple[str, float | None]:
     return KIND_NOT_NUMERIC, None
 
 
-def feature_record(position: int, start: int, end: int, value) -> dict:
+def feature_record(position: int, value) -> dict:
     """Typed view of one ``features`` element."""
     attributes = value.get("attributes") if isinstance(value, dict) else None
     geometry = value.get("geometry") if isinstance(value, dict) else None
@@ -207,28 +199,38 @@ def feature_record(position: int, start: int, end: int, value) -> dict:
         "object_id": oid,
         "x_kind": x_kind, "longitude": lon,
         "y_kind": y_kind, "latitude": lat,
-        "raw_start": start, "raw_end": end,
     }
     for source, target in _TEXT_FIELDS:
         rec[target] = _whole(_as_text(attrs.get(source)))
     return rec
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bodies = batch.column("body").to_pylist()
-        statuses, counts, features = [], [], []
-        for body in bodies:
-            status, spans = scan_body(body)
-            statuses.append(status)
-            counts.append(len(spans) if status in (STATUS_OK, STATUS_EMPTY) else 0)
-            features.append([feature_record(p, a, b, v) for p, (a, b, v) in enumerate(spans)])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("run_id"), batch.column("page_no"), batch.column("page_id"),
-             pa.array(statuses, pa.string()), pa.array(counts, pa.int64()),
-             pa.array(features, pa.list_(FEATURE_STRUCT))],
-            schema=_OUT_SCHEMA,
-        )
+def _extra(name: str, text: str, value):
+    if name == "raw_feature":
+        return text
+    attributes = value.get("attributes") if isinstance(value, dict) else None
+    return list({_whole(k): _whole(_as_text(v)) for k, v in attributes.items()}.items()) if isinstance(attributes, dict) else None
+
+
+def page_parser(extras: tuple[str, ...] = ()) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that parses pages, adding the given ``EXTRAS`` to each element."""
+    element = pa.struct([*FEATURE_STRUCT, *((e, EXTRAS[e][0]) for e in extras)])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            statuses, counts, features = [], [], []
+            for body in batch.column("body").to_pylist():
+                status, spans = scan_body(body)
+                statuses.append(status)
+                counts.append(len(spans) if status in (STATUS_OK, STATUS_EMPTY) else 0)
+                features.append([feature_record(p, v) | {e: _extra(e, body[a:b], v) for e in extras}
+                                 for p, (a, b, v) in enumerate(spans)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("run_id"), batch.column("page_no"), batch.column("page_id"),
+                 pa.array(statuses, pa.string()), pa.array(counts, pa.int64()), pa.array(features, pa.list_(element))],
+                names=["run_id", "page_no", "page_id", "parse_status", "feature_count", "features"])
+
+    return parse
 
 
 def _classify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,12 +269,15 @@ def with_envelope_status(pages: DataFrame, spread_by: tuple[str, ...] = ()) -> D
     return spread(pages, spread_by).mapInArrow(_classify_batches, ddl + ", parse_status string, feature_count bigint")
 
 
-def parse_pages(pages: DataFrame, spread_by: tuple[str, ...] = ()) -> DataFrame:
+def parse_pages(pages: DataFrame, spread_by: tuple[str, ...] = (), extras: tuple[str, ...] = ()) -> DataFrame:
     """One row per input page: ``run_id, page_no, page_id, parse_status, feature_count, features``.
 
-    ``features`` is empty unless the page parsed as ``ok``. Offsets ``raw_start``/``raw_end``
-    index the element's source text in ``body`` (0-based code points, end exclusive).
+    ``features`` is empty unless the page parsed as ``ok``. ``extras`` names fields of ``EXTRAS``
+    that each element carries as well.
     """
     narrow = pages.select("run_id", pages["page_no"].cast("int").alias("page_no"),
                           pages["page_id"].cast("bigint").alias("page_id"), "body")
-    return spread(narrow, spread_by).mapInArrow(_parse_batches, PARSED_PAGE_DDL)
+    fields = ", ".join([FEATURE_DDL, *(f"{e}:{EXTRAS[e][1]}" for e in extras)])
+    return spread(narrow, spread_by).mapInArrow(page_parser(extras), (
+        "run_id string, page_no int, page_id bigint, parse_status string, feature_count bigint, "
+        f"features array<struct<{fields}>>"))

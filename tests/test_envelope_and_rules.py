@@ -52,7 +52,7 @@ def test_element_spans_and_values():
     assert raw[0].startswith('{"attributes"') and '"x":-118.250' in raw[0]
     for text, (_, _, value) in zip(raw, spans):
         assert json.loads(text) == value or (value is not None and "NaN" in text)
-    recs = [feature_record(p, a, b, v) for p, (a, b, v) in enumerate(spans)]
+    recs = [feature_record(p, v) for p, (_, _, v) in enumerate(spans)]
     first, null, nan_row, no_geom, bad_text = recs
     assert (first["object_id"], first["chapter_id"], first["city"]) == (7, " ca-7", " Unknown ")
     assert (first["longitude"], first["latitude"]) == (-118.25, 34.5)
@@ -68,7 +68,7 @@ def test_element_spans_and_values():
     ("NaN", None), ("Infinity", None), ("1,5", None),
 ])
 def test_numbers_given_as_text(text, number):
-    rec = feature_record(0, 0, 0, {"geometry": {"x": text, "y": 1}})
+    rec = feature_record(0, {"geometry": {"x": text, "y": 1}})
     assert rec["longitude"] == number and rec["x_kind"] == ("number" if number is not None else "not_numeric")
 
 
@@ -153,7 +153,7 @@ def test_scan_agrees_with_json_module(coords, city):
     assert status == "ok" and len(spans) == 2
     a, b, v = spans[0]
     assert body[a:b] == json.dumps(feature)
-    rec = feature_record(0, a, b, v)
+    rec = feature_record(0, v)
     assert rec["city"] == city
     for key, kind in (("x", rec["x_kind"]), ("y", rec["y_kind"])):
         value = feature["geometry"][key]
@@ -165,7 +165,7 @@ def test_scan_agrees_with_json_module(coords, city):
             assert kind == "number"
 
 
-def test_raw_text_offsets_count_code_points(spark):
+def test_rejected_elements_keep_their_source_text(spark):
     from tessera.operators import grading as gr
 
     # Made-up body with characters outside the basic plane before the rejected element.
@@ -175,21 +175,22 @@ def test_raw_text_offsets_count_code_points(spark):
     pages = _pages(spark, [(1, "r1", 0, T0, 200, body)])
     runs = spark.createDataFrame([("r1",)], "run_id string")
     landed = landed_pages(pages)
-    parsed = parse_pages(landed)
+    parsed = parse_pages(landed, extras=("raw_feature",))
     rows = grading.graded(feat.scope_filter(feat.feature_elements(parsed, run_gate(parsed, runs))))
-    quarantine = gr.quarantine_rows(rows, dt.datetime(2026, 1, 1), keep=("page_id", "raw_start", "raw_end"))
-    raw = [r["raw_feature"] for r in gr.with_raw_feature(quarantine, landed).collect()]
+    quarantine = gr.quarantine_rows(rows, dt.datetime(2026, 1, 1), keep=("raw_feature",))
+    raw = [r["raw_feature"] for r in quarantine.collect()]
     assert raw == ['{"attributes":{"OBJECTID":2,"State":"CA","City":"\U0001F30A"},"geometry":{"x":500,"y":2.50}}']
 
 
 def test_half_surrogate_pairs_do_not_fail_a_page():
     import pyarrow as pa
 
-    from tessera.sources.envelope import _parse_batches
+    from tessera.sources.envelope import page_parser
 
     # Made-up page: a name and a key each hold an escape that is no character by itself.
     body = r'{"features": [{"attributes": {"OBJECTID": 1, "University_Chapter": "a\ud83d", "k\ude00": 1}}, {"attributes": {"OBJECTID": 2}}]}'
     page = pa.RecordBatch.from_pylist([{"run_id": "r", "page_no": 0, "page_id": 1, "body": body}])
-    rows = next(_parse_batches(iter([page]))).to_pylist()[0]["features"]
+    rows = next(page_parser(("attributes",))(iter([page]))).to_pylist()[0]["features"]
     assert [r["object_id"] for r in rows] == [1, 2]
     assert rows[0]["chapter_name"] == "a\ufffd" and "k\ufffd" in rows[0]["attr_keys"]
+    assert dict(rows[0]["attributes"]) == {"OBJECTID": "1", "University_Chapter": "a\ufffd", "k\ufffd": "1"}

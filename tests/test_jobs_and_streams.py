@@ -6,6 +6,7 @@ import hashlib
 from collections import Counter
 import os
 import tempfile
+import time
 from pathlib import Path
 
 import duckdb
@@ -252,22 +253,39 @@ def test_state_stream_resumes_when_more_of_the_feed_arrives(spark, out):
 def test_a_stopped_backfill_keeps_its_finished_runs(spark, out, monkeypatch):
     root = data_dir(ROOT_NAME)
     jobs.bronze_ingest_job(spark, root, out)
-    write, calls = jobs._write_metrics, []
+    runs = sorted(jobs.successful_runs(spark, out))
+    grade = jobs.grade_run
 
     def stops(*args):
-        calls.append(args)
-        if len(calls) == 2:
+        if args[3] == runs[5]:
             raise RuntimeError("stopped")
-        write(*args)
+        grade(*args)
 
-    monkeypatch.setattr(jobs, "_write_metrics", stops)
+    monkeypatch.setattr(jobs, "grade_run", stops)
     with pytest.raises(RuntimeError, match="stopped"):
-        jobs.backfill_job(spark, root, out, at_once=30)
+        jobs.backfill_job(spark, root, out, at_once=1)
     monkeypatch.undo()
-    runs = sorted(jobs.successful_runs(spark, out))
-    assert [r.run_id for r in jobs.read_metrics(spark, out).orderBy("run_id").collect()] == runs[:30] != runs
-    finished = {f: f.stat().st_mtime_ns for r in runs[:30] for f in Path(out, "silver_history", f"ingest_run_id={r}").glob("*.parquet")}
-    jobs.backfill_job(spark, root, out, at_once=30)
+    finished = [r.run_id for r in jobs.read_metrics(spark, out).orderBy("run_id").collect()]
+    assert finished[:5] == runs[:5] and runs[5] not in finished
+    files = {f: f.stat().st_mtime_ns for r in finished for f in Path(out, "silver_history", f"ingest_run_id={r}").glob("*.parquet")}
+    jobs.backfill_job(spark, root, out)
     assert [r.run_id for r in jobs.read_metrics(spark, out).orderBy("run_id").collect()] == runs
-    assert finished and all(f.stat().st_mtime_ns == t for f, t in finished.items())
+    assert files and all(f.stat().st_mtime_ns == t for f, t in files.items())
     assert_same(jobs.graded_from_layers(spark, out), q.graded_features(spark, root).collect())
+
+
+def test_execution_time_is_that_of_the_run(spark, out, monkeypatch):
+    root = data_dir(ROOT_NAME)
+    jobs.bronze_ingest_job(spark, root, out)
+    slow = sorted(jobs.successful_runs(spark, out))[3]
+    record = jobs._record_coverage
+
+    def waits(*args):
+        if args[4] == slow:
+            time.sleep(15)
+        record(*args)
+
+    monkeypatch.setattr(jobs, "_record_coverage", waits)
+    jobs.backfill_job(spark, root, out)
+    took = {r.run_id: r.execution_ms for r in jobs.read_metrics(spark, out).collect()}
+    assert took[slow] >= 15_000 and max(took, key=took.get) == slow
