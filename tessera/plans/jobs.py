@@ -168,13 +168,13 @@ def latest_manifest_run(spark: SparkSession, out: str) -> str:
 # --- refine -----------------------------------------------------------------------------
 
 def bronze_chain(spark: SparkSession, root: str, out: str, run_ids: list[str] | None,
-                  clock: dt.datetime, spec: ProductSpec, spread_by: tuple[str, ...] = ()) -> SnapshotChain:
+                  clock: dt.datetime, spec: ProductSpec, spread_by: tuple[str, ...] = (), extras: tuple[str, ...] = ()) -> SnapshotChain:
     """A snapshot chain reading stored Bronze pages of ``run_ids`` (partition-pruned)."""
     pages = read_pages(spark, out)
     if run_ids is not None:
         pages = pages.filter(F.col("run_id").isin(*run_ids))
     chain = SnapshotChain(spark, root, spec, clock, pages=pages.withColumn("http_status", F.lit(200)),
-                          spread_by=spread_by)
+                          spread_by=spread_by, extras=extras)
     manifest_runs = read_manifest(spark, out).select("run_id")
     chain.__dict__["successful"] = manifest_runs if run_ids is None else manifest_runs.filter(
         F.col("run_id").isin(*run_ids))
@@ -184,50 +184,51 @@ def bronze_chain(spark: SparkSession, root: str, out: str, run_ids: list[str] |
 
 def refine_job(spark: SparkSession, root: str, out: str, run_id: str | None = None,
                clock: dt.datetime | None = None, spec: ProductSpec = SPEC) -> DataFrame:
-    """Grade one run's Bronze (default: the latest successful run) and make it the current Silver."""
-    run_id = run_id or latest_manifest_run(spark, out)
-    grade_run(spark, root, out, run_id, clock or job_clock(), spec, current=True)
-    return spark.read.parquet(f"{out}/silver").select(*REFINE_COLUMNS)
-
+    """Grade one run's Bronze (default: the latest successful run) into Silver and Quarantine.
 
-def grade_run(spark: SparkSession, root: str, out: str, run_id: str, clock: dt.datetime,
-              spec: ProductSpec = SPEC, current: bool = False) -> None:
-    """Grade one run into its partitions of Quarantine, Silver history, coverage and metrics.
-
-    Bronze is parsed once: the graded rows are persisted and all outputs are made from them.
-    Each partition is replaced, also by no rows. With ``current``, Silver is replaced too. The
-    metrics row comes last, so it marks the run as done; its time is that of this call.
+    Bronze is parsed once: the graded rows are persisted and both outputs are filters over
+    them. Quarantine's partition for the run is replaced (cleared when there are no
+    rejects), then Silver is replaced, the run's state coverage is stored (with an alert
+    for a missing required state), and finally the run's metrics row is written.
     """
     started = time.monotonic()
-    chain = bronze_chain(spark, root, out, [run_id], clock, spec, spread_by=() if current else ("run_id",))
+    clock = clock or job_clock()
+    run_id = run_id or latest_manifest_run(spark, out)
+    chain = bronze_chain(spark, root, out, [run_id], clock, spec)
     graded = chain.graded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine = grading.quarantine_rows(graded, clock, spec, keep=("object_id",))
         _overwrite_partition(quarantine, f"{out}/quarantine", "ingest_run_id", run_id)
         silver = grading.silver_rows(graded, clock, spec, keep=SILVER_EXTRA)
-        if current:
-            silver.write.mode("overwrite").parquet(f"{out}/silver")
+        silver.write.mode("overwrite").parquet(f"{out}/silver")
         _overwrite_partition(silver, f"{out}/silver_history", "ingest_run_id", run_id)
-        counts = metrics.outcome_counts(graded, chain.successful, spec).first()
-        _record_coverage(spark, root, out, graded, run_id)
+        counts = metrics.outcome_counts(graded, chain.successful, spec).collect()
+        _record_coverage(spark, root, out, graded, chain.successful)
     finally:
         graded.unpersist()
-    _write_metrics(spark, out, run_id, [*counts[1:], max(1, int((time.monotonic() - started) * 1000))])
+    elapsed = max(1, int((time.monotonic() - started) * 1000))
+    _write_metrics(spark, out, counts, {run_id: elapsed})
+    return spark.read.parquet(f"{out}/silver").select(*REFINE_COLUMNS)
 
 
-def _record_coverage(spark: SparkSession, root: str, out: str, graded: DataFrame, run_id: str) -> None:
-    """Write the run's state coverage and raise an alert (a log error) per ALERT row."""
-    run = spark.createDataFrame([(run_id,)], "run_id string")
-    coverage = checks.state_coverage(graded, run, read_table(spark, root, "state_bounds"))
-    _overwrite_partition(coverage, f"{out}/coverage", "run_id", run_id)
-    for row in spark.read.parquet(f"{out}/coverage/run_id={run_id}").filter(F.col("status") == "ALERT").collect():
-        log.error("state coverage alert: run %s has no %s rows", run_id, row["state"])
+def _record_coverage(spark: SparkSession, root: str, out: str, graded: DataFrame,
+                     runs: DataFrame) -> None:
+    """Write each graded run's state coverage and raise an alert (a log error) per ALERT row."""
+    coverage = checks.state_coverage(graded, runs, read_table(spark, root, "state_bounds"))
+    (coverage.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(f"{out}/coverage"))
+    stored = spark.read.option("basePath", f"{out}/coverage").parquet(f"{out}/coverage")
+    alerts = stored.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
+    for row in alerts.filter(F.col("status") == "ALERT").collect():
+        log.error("state coverage alert: run %s has no %s rows", row["run_id"], row["state"])
 
 
-def _write_metrics(spark: SparkSession, out: str, run_id: str, values: list[int] | None) -> None:
-    """Replace the run's metrics row; without values, the run has none."""
-    rows = [] if values is None else [(run_id, *values)]
-    _overwrite_partition(spark.createDataFrame(rows, METRICS_DDL).coalesce(1), f"{out}/metrics", "run_id", run_id)
+def _write_metrics(spark: SparkSession, out: str, counts, elapsed_ms: dict[str, int]) -> None:
+    rows = [(r["run_id"], r["rows_in"], r["rows_ok"], r["rows_warning"], r["rows_quarantined"],
+             elapsed_ms[r["run_id"]]) for r in counts]
+    df = spark.createDataFrame(rows, METRICS_DDL)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(f"{out}/metrics"))
 
 
 METRICS_DDL = ("run_id string, rows_in bigint, rows_ok bigint, rows_warning bigint, "
@@ -240,29 +241,61 @@ def read_metrics(spark: SparkSession, out: str) -> DataFrame:
 
 
 def backfill_job(spark: SparkSession, root: str, out: str, clock: dt.datetime | None = None,
-                 spec: ProductSpec = SPEC, again: Collection[str] = (), at_once: int = 8) -> None:
-    """Grade every successful run that has no metrics row yet, ``at_once`` runs side by side.
+                 spec: ProductSpec = SPEC, again: Collection[str] = (), at_once: int = 30) -> None:
+    """Grade every successful run that has no metrics row yet, ``at_once`` runs at a time.
 
-    Each run is graded, timed and committed by itself, oldest first, so a job that stops keeps
-    its finished runs and a restart grades the others. Runs in ``again`` are graded anew; where
+    Silver history and Quarantine are written with dynamic partition overwrite, so only the
+    graded runs' partitions are replaced; runs without rejects get an empty Quarantine
+    partition. The metrics rows are written last and mark their runs as done, so a job that
+    stops keeps them and a restart grades the others. Runs in ``again`` are graded anew; where
     such a run no longer passes the gate, its rows are cleared.
     """
     clock = clock or job_clock()
     done = {r["run_id"] for r in read_metrics(spark, out).select("run_id").collect()}
     passed = successful_runs(spark, out)
-    for run in done - passed:
-        for layer in ("quarantine", "silver_history"):
-            rows = spark.read.parquet(f"{out}/{layer}/ingest_run_id={run}").limit(0)
-            _overwrite_partition(spark.createDataFrame([], rows.schema), f"{out}/{layer}", "ingest_run_id", run)
-        _write_metrics(spark, out, run, None)
-    with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(grade_run, spark, root, out, run, clock, spec) for run in sorted(passed - (done - set(again)))]
-        try:
-            for job in started:
-                job.result()
-        except BaseException:
-            pool.shutdown(cancel_futures=True)
-            raise
+    todo = sorted(passed - (done - set(again)))
+    withdrawn = sorted(done - passed)
+    if withdrawn:
+        _grade_runs(spark, root, out, [], withdrawn, clock, spec)
+    for i in range(0, len(todo), at_once):
+        _grade_runs(spark, root, out, todo[i:i + at_once], [], clock, spec)
+
+
+def _grade_runs(spark: SparkSession, root: str, out: str, todo: list[str], withdrawn: list[str],
+                clock: dt.datetime, spec: ProductSpec) -> None:
+    """Grade the runs ``todo`` in one Spark job, and clear the rows of runs that were withdrawn.
+
+    Tasks measure the time that each run's pages take to parse. A run's time is the share of this
+    job's wall-clock time that it had of all parsing (at least 1 ms).
+    """
+    started = time.monotonic()
+    chain = bronze_chain(spark, root, out, todo, clock, spec, spread_by=("run_id",), extras=("parse_ns",))
+    graded = chain.graded.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine = grading.quarantine_rows(graded, clock, spec, keep=("object_id",))
+        (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ingest_run_id").parquet(f"{out}/quarantine"))
+        silver = grading.silver_rows(graded, clock, spec, keep=SILVER_EXTRA)
+        (silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ingest_run_id").parquet(f"{out}/silver_history"))
+        counts = metrics.outcome_counts(graded, chain.successful, spec).collect()
+        parsing = dict(graded.groupBy("run_id").agg(F.sum("parse_ns")).collect())
+        _record_coverage(spark, root, out, graded, chain.successful)
+    finally:
+        graded.unpersist()
+    no_rejects, no_rows = quarantine.limit(0), silver.limit(0)
+    no_metrics = spark.createDataFrame([], METRICS_DDL)
+    emptied = [(no_metrics, "metrics", "run_id", run) for run in withdrawn]
+    emptied += [(no_rejects, "quarantine", "ingest_run_id", run) for run in withdrawn]
+    emptied += [(no_rows, "silver_history", "ingest_run_id", run) for run in withdrawn]
+    emptied += [(no_rejects, "quarantine", "ingest_run_id", r["run_id"]) for r in counts if r["rows_quarantined"] == 0]
+    emptied += [(no_rows, "silver_history", "ingest_run_id", r["run_id"]) for r in counts if r["rows_ok"] + r["rows_warning"] == 0]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda e: _overwrite_partition(e[0], f"{out}/{e[1]}", *e[2:]), emptied))
+    total_ms = max(1, int((time.monotonic() - started) * 1000))
+    total_ns = sum(parsing.values()) or 1
+    elapsed = {r["run_id"]: max(1, round(total_ms * parsing.get(r["run_id"], 0) / total_ns)) for r in counts}
+    _write_metrics(spark, out, counts, elapsed)
 
 
 # --- publish ----------------------------------------------------------------------------

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import re
+import time
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -61,11 +62,12 @@ FEATURE_DDL = ("position:int, is_null:boolean, has_attributes:boolean, attr_keys
                "chapter_id:string, chapter_name:string, city:string, state:string, x_kind:string, longitude:double, "
                "y_kind:string, latitude:double")
 
-# Fields that the parser adds to each element on request, since they are as large as the bodies:
-# its source text, character for character, and all its attributes as text.
+# Fields that the parser adds to each element on request: its source text, character for character,
+# all its attributes as text, and its share of the nanoseconds that its page took to parse.
 EXTRAS = {
     "raw_feature": (pa.string(), "string"),
     "attributes": (pa.map_(pa.string(), pa.string()), "map<string,string>"),
+    "parse_ns": (pa.int64(), "bigint"),
 }
 
 _TEXT_FIELDS = (("ChapterID", "chapter_id"), ("University_Chapter", "chapter_name"),
@@ -220,11 +222,16 @@ def page_parser(extras: tuple[str, ...] = ()) -> Callable[[Iterator[pa.RecordBat
         for batch in batches:
             statuses, counts, features = [], [], []
             for body in batch.column("body").to_pylist():
+                started = time.perf_counter_ns()
                 status, spans = scan_body(body)
                 statuses.append(status)
                 counts.append(len(spans) if status in (STATUS_OK, STATUS_EMPTY) else 0)
-                features.append([feature_record(p, v) | {e: _extra(e, body[a:b], v) for e in extras}
-                                 for p, (a, b, v) in enumerate(spans)])
+                records = [feature_record(p, v) | {e: _extra(e, body[a:b], v) for e in extras if e != "parse_ns"}
+                           for p, (a, b, v) in enumerate(spans)]
+                if "parse_ns" in extras and records:
+                    share = (time.perf_counter_ns() - started) // len(records)
+                    records = [r | {"parse_ns": share} for r in records]
+                features.append(records)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("run_id"), batch.column("page_no"), batch.column("page_id"),
                  pa.array(statuses, pa.string()), pa.array(counts, pa.int64()), pa.array(features, pa.list_(element))],

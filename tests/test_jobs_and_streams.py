@@ -6,7 +6,6 @@ import hashlib
 from collections import Counter
 import os
 import tempfile
-import time
 from pathlib import Path
 
 import duckdb
@@ -253,39 +252,40 @@ def test_state_stream_resumes_when_more_of_the_feed_arrives(spark, out):
 def test_a_stopped_backfill_keeps_its_finished_runs(spark, out, monkeypatch):
     root = data_dir(ROOT_NAME)
     jobs.bronze_ingest_job(spark, root, out)
-    runs = sorted(jobs.successful_runs(spark, out))
-    grade = jobs.grade_run
+    write, calls = jobs._write_metrics, []
 
     def stops(*args):
-        if args[3] == runs[5]:
+        calls.append(args)
+        if len(calls) == 2:
             raise RuntimeError("stopped")
-        grade(*args)
+        write(*args)
 
-    monkeypatch.setattr(jobs, "grade_run", stops)
+    monkeypatch.setattr(jobs, "_write_metrics", stops)
     with pytest.raises(RuntimeError, match="stopped"):
-        jobs.backfill_job(spark, root, out, at_once=1)
+        jobs.backfill_job(spark, root, out, at_once=30)
     monkeypatch.undo()
-    finished = [r.run_id for r in jobs.read_metrics(spark, out).orderBy("run_id").collect()]
-    assert finished[:5] == runs[:5] and runs[5] not in finished
-    files = {f: f.stat().st_mtime_ns for r in finished for f in Path(out, "silver_history", f"ingest_run_id={r}").glob("*.parquet")}
-    jobs.backfill_job(spark, root, out)
+    runs = sorted(jobs.successful_runs(spark, out))
+    assert [r.run_id for r in jobs.read_metrics(spark, out).orderBy("run_id").collect()] == runs[:30] != runs
+    finished = {f: f.stat().st_mtime_ns for r in runs[:30] for f in Path(out, "silver_history", f"ingest_run_id={r}").glob("*.parquet")}
+    jobs.backfill_job(spark, root, out, at_once=30)
     assert [r.run_id for r in jobs.read_metrics(spark, out).orderBy("run_id").collect()] == runs
-    assert files and all(f.stat().st_mtime_ns == t for f, t in files.items())
+    assert finished and all(f.stat().st_mtime_ns == t for f, t in finished.items())
     assert_same(jobs.graded_from_layers(spark, out), q.graded_features(spark, root).collect())
 
 
-def test_execution_time_is_that_of_the_run(spark, out, monkeypatch):
+def test_execution_time_follows_a_run_that_takes_long(spark, out):
     root = data_dir(ROOT_NAME)
-    jobs.bronze_ingest_job(spark, root, out)
-    slow = sorted(jobs.successful_runs(spark, out))[3]
-    record = jobs._record_coverage
-
-    def waits(*args):
-        if args[4] == slow:
-            time.sleep(15)
-        record(*args)
-
-    monkeypatch.setattr(jobs, "_record_coverage", waits)
-    jobs.backfill_job(spark, root, out)
+    folder = tempfile.mkdtemp(prefix="tessera-slow-")
+    for name in ("ingest_runs", "state_bounds"):
+        os.symlink(f"{root}/{name}.parquet", f"{folder}/{name}.parquet")
+    pages = pq.read_table(f"{root}/source_pages.parquet")
+    slow = sorted(r["run_id"] for r in q.run_manifest(spark, root).collect())[3]
+    # The padding is made up for this test: it takes long to parse and adds no rows.
+    padding = '{"padding": [' + "0.5, " * 2_000_000 + "0],"
+    rows = [r | {"body": padding + r["body"].lstrip()[1:]} if r["run_id"] == slow and r["http_status"] == 200 else r
+            for r in pages.to_pylist()]
+    pq.write_table(pa.Table.from_pylist(rows, pages.schema), f"{folder}/source_pages.parquet")
+    jobs.bronze_ingest_job(spark, folder, out)
+    jobs.backfill_job(spark, folder, out)
     took = {r.run_id: r.execution_ms for r in jobs.read_metrics(spark, out).collect()}
-    assert took[slow] >= 15_000 and max(took, key=took.get) == slow
+    assert took[slow] > 3 * sorted(took.values())[-2] and min(took.values()) > 0
