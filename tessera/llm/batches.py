@@ -1,27 +1,14 @@
-"""Arrow batches in tasks: a new column made of another, in parts of bounded size."""
+"""A new column made of another, in tasks that work on parts of bounded size."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-#: Bytes of text, or list entries, that are worked on at a time, as far as a single row has no more.
-PART = 4_000_000
-
-
-def parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most about ``PART`` bytes or entries of ``column``."""
-    for b in batches:
-        values = b[column]
-        size = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)
-        part = np.cumsum(np.asarray(size.fill_null(0), np.int64)) // PART
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(b)]
-        yield from (b.slice(i, j - i) for i, j in zip(cuts[:-1], cuts[1:], strict=True) if j > i)
+from tessera.functions.batches import parts
 
 
 def with_column(rows: DataFrame, source: str, made: StructField, work: Callable[[pa.Array], pa.Array]) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tessera.llm.batches import parts
+from tessera.functions.batches import parts
 from tessera.session import cut_lineage
 
 #: For each kind of token, how many the longest runs have, and the base in which a run's tokens are

@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import parts
+from tessera.functions.batches import parts
 from tessera.llm.words import mix
 from tessera.session import cut_lineage
 

@@ -54,7 +54,7 @@ def run_gate(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     to the attempted runs.
     """
     per_run = (parsed.groupBy("run_id")
-               .agg(F.count(F.lit(1)).alias("pages"),
+               .agg(F.count("feature_count").alias("pages"),  # null where a page's row goes on
                     F.sum("feature_count").alias("features"),
                     F.count_if(~F.col("parse_status").isin(STATUS_OK, STATUS_EMPTY))
                     .alias("bad_pages")))

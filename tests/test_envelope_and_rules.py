@@ -194,3 +194,30 @@ def test_half_surrogate_pairs_do_not_fail_a_page():
     assert [r["object_id"] for r in rows] == [1, 2]
     assert rows[0]["chapter_name"] == "a\ufffd" and "k\ufffd" in rows[0]["attr_keys"]
     assert dict(rows[0]["attributes"]) == {"OBJECTID": "1", "University_Chapter": "a\ufffd", "k\ufffd": "1"}
+
+
+def test_the_parser_holds_a_bounded_part_of_many_or_long_pages(spark):
+    import json
+
+    import pyarrow as pa
+
+    from tessera.sources.envelope import page_parser
+
+    # Made-up pages: 400 of some 12 kB each, and one of over 2 MB.
+    def body(ids):
+        return json.dumps({"features": [{"attributes": {"OBJECTID": i, "City": "x" * 150}} for i in ids], "more": False})
+
+    bodies = [body(range(60))] * 400 + [body(range(11_000))]
+    page = pa.RecordBatch.from_pylist([{"run_id": "r", "page_no": n, "page_id": n, "body": b} for n, b in enumerate(bodies)])
+    made = list(page_parser(("raw_feature", "parse_ns"))(iter([page])))
+    assert max(sum(len(f) for f in b["features"].to_pylist()) for b in made) <= 6_000
+    rows = [r for b in made for r in b.to_pylist()]
+    assert [r["feature_count"] for r in rows if r["feature_count"] is not None] == [60] * 400 + [11_000]
+    long = [f for r in rows if r["page_no"] == 400 for f in r["features"]]
+    assert [(f["position"], f["object_id"]) for f in long] == [(i, i) for i in range(11_000)]
+    assert json.loads(long[-1]["raw_feature"])["attributes"]["OBJECTID"] == 10_999
+
+    pages = _pages(spark, [(1, "r", 0, T0, 200, bodies[-1]), (2, "bad", 0, T0, 200, bodies[-1][:-1])])
+    runs = spark.createDataFrame([("r",), ("bad",)], "run_id string")
+    gate = {g.run_id: (g.pages, g.features, g.verdict) for g in run_gate(parse_pages(landed_pages(pages)), runs).collect()}
+    assert gate == {"r": (1, 11_000, "PASS"), "bad": (1, 0, "FAIL")}
