@@ -29,14 +29,21 @@ STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def table_stream(spark: SparkSession, root: str, name: str, schema: StructType,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` (a file or a folder of files) as a stream."""
+#: Compressed bytes of new files that one micro-batch takes, about.
+BATCH_BYTES = 1_000_000_000
+
+
+def table_stream(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """Read ``<root>/<name>.parquet`` (a file or a folder of files) as a stream.
+
+    Batches are bounded by bytes, not by files: each has a fixed cost, which a feed of many small files
+    would pay for every one of them.
+    """
     path = f"{root.rstrip('/')}/{name}.parquet"
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if jobs.exists(spark, path) and not _is_dir(spark, path):
-        return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-                .option("pathGlobFilter", f"{name}.parquet").parquet(root))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return stream.parquet(path)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

@@ -28,6 +28,11 @@ def out():
     return tempfile.mkdtemp(prefix="tessera-job-")
 
 
+@pytest.fixture(autouse=True)
+def a_batch_for_each_file(monkeypatch):
+    monkeypatch.setattr(feeds, "BATCH_BYTES", 1)
+
+
 def _digest(folder: str) -> dict:
     d = {}
     for p in sorted(Path(folder).rglob("*.parquet")):

@@ -26,7 +26,8 @@ def shuffled(spark, tmp_path):
     return deliver
 
 
-def test_streams_lose_no_edit_in_any_file_order_or_after_a_restart(spark, shuffled, tmp_path):
+def test_streams_lose_no_edit_in_any_file_order_or_after_a_restart(spark, shuffled, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "BATCH_BYTES", 1)  # a batch for each file
     for some in (slice(0, 2), slice(2, 3)):
         root = shuffled(some)
         state = feeds.chapter_state_stream_job(spark, root, f"{tmp_path}/state")
@@ -34,3 +35,14 @@ def test_streams_lose_no_edit_in_any_file_order_or_after_a_restart(spark, shuffl
     assert_same(state, eq.chapter_current_state(spark, data_dir("odd")).collect())
     feed = spark.read.parquet(data_dir("odd") + "/chapter_edits.parquet")
     assert hours.agg(F.sum("edits")).first()[0] == feed.select("edit_id").distinct().count()
+
+
+@pytest.mark.parametrize(("batch_bytes", "batches"), [(None, 1), (1, 6)])
+def test_small_files_share_a_batch_of_bounded_bytes(spark, tmp_path, monkeypatch, batch_bytes, batches):
+    if batch_bytes:
+        monkeypatch.setattr(feeds, "BATCH_BYTES", batch_bytes)
+    feed = spark.read.parquet(data_dir("odd") + "/chapter_edits.parquet")
+    feed.repartition(6).write.parquet(f"{tmp_path}/feed/chapter_edits.parquet")
+    graded = feeds.edit_quality_stream_job(spark, f"{tmp_path}/feed", f"{tmp_path}/out")
+    assert len(list((tmp_path / "out/graded").glob("batch_id=*"))) == batches
+    assert_same(graded, feeds.edit_quality_stream_job(spark, data_dir("odd"), f"{tmp_path}/whole").collect())
