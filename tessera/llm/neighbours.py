@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,9 @@ LEAF = 500
 PROBES = 64
 #: Neighbouring leaves that one task searches together, so that it returns one list per query.
 BUNDLE = 16
-#: Rows and visits that one task compares at a time.
+#: Queries whose visits a task returns at a time.
+WALKS = 200
+#: Rows and queries that one task compares at a time.
 ROWS, QUERIES = 20_000, 4_000
 
 
@@ -137,6 +140,25 @@ def first(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
+def walk(batches: Iterator[pd.DataFrame], tree: Tree, visits: int) -> Iterator[pd.DataFrame]:
+    """``query_id, q, bundle, leaves`` for each bundle of leaves that a query ``vec_id, v`` visits.
+
+    Bit n of ``leaves`` stands for the bundle's leaf n. Few queries are returned at a time, since each
+    has a row with its vector for every bundle.
+    """
+    bundles = tree.leaves // BUNDLE + 1
+    for b in batches:
+        for at in range(0, len(b), WALKS):
+            some = b.iloc[at:at + WALKS]
+            bits = np.zeros((len(some), bundles), np.int32)
+            for n, q in enumerate(matrix(some["v"])):
+                leaves = np.fromiter(islice(tree.visit(q), visits), np.int32)
+                np.bitwise_or.at(bits[n], leaves // BUNDLE, 1 << leaves % BUNDLE)
+            n, bundle = np.nonzero(bits)
+            yield pd.DataFrame({"query_id": some["vec_id"].to_numpy()[n], "q": some["v"].to_numpy()[n],
+                                "bundle": bundle.astype(np.int32), "leaves": bits[n, bundle]})
+
+
 def search(vectors: DataFrame, id: str, vector: str, is_query, k: int = 20, recall: float = 0.95) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k nearest other rows of each row for which ``is_query`` holds.
 
@@ -179,15 +201,9 @@ def search(vectors: DataFrame, id: str, vector: str, is_query, k: int = 20, reca
     needed = sorted(place[q][leaf] + 1 for q, leaf in zip(truth["query_id"], truth["leaf"], strict=True))
     visits = needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))] if needed else 1
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            if len(b):
-                leaves = [[leaf for leaf, _ in zip(tree.visit(q), range(visits), strict=False)] for q in matrix(b["v"])]
-                yield b.rename(columns={"vec_id": "query_id", "v": "q"}).assign(leaf=leaves).explode("leaf").astype({"leaf": "int32"})
-
-    asked = queries.mapInPandas(walk, f"query_id long, q {fine.schema['v'].dataType.simpleString()}, leaf int")
-    asked = cut_lineage(asked)
-    rows, asked = (x.withColumn("bundle", F.floor(F.col("leaf") / BUNDLE)) for x in (rows, asked))
+    asked = cut_lineage(queries.mapInPandas(lambda batches: walk(batches, tree, visits),
+                                            f"query_id long, q {fine.schema['v'].dataType.simpleString()}, bundle int, leaves int"))
+    rows = rows.withColumn("bundle", F.floor(F.col("leaf") / BUNDLE).cast("int"))
     # One row per bundle, of which there are fewer than leaves, so at most SAMPLE / 20.
     blocks = F.broadcast(cut_lineage(
         rows.groupBy("bundle").agg(F.ceil(F.count(F.lit(1)) / ROWS).cast("int").alias("row_blocks"))
@@ -197,12 +213,14 @@ def search(vectors: DataFrame, id: str, vector: str, is_query, k: int = 20, reca
     left = (rows.join(blocks, "bundle").withColumn("a", deal("vec_id", "row_blocks")).withColumn("b", every("query_blocks"))
             .select("bundle", "a", "b", "leaf", "vec_id", "v"))
     right = (asked.join(blocks, "bundle").withColumn("b", deal("query_id", "query_blocks")).withColumn("a", every("row_blocks"))
-             .select("bundle", "a", "b", "leaf", "query_id", "q"))
+             .select("bundle", "a", "b", "leaves", "query_id", "q"))
 
     def meet(r: pd.DataFrame, q: pd.DataFrame) -> pd.DataFrame:
-        held = dict(list(r.groupby("leaf")))
-        parts = [best(some["query_id"].to_numpy(), matrix(some["q"]), held[leaf]["vec_id"].to_numpy(), matrix(held[leaf]["v"]), k)
-                 for leaf, some in q.groupby("leaf") if leaf in held]
+        parts = []
+        for leaf, some in r.groupby("leaf"):
+            asking = q[(q["leaves"].to_numpy() >> (leaf % BUNDLE) & 1) == 1]
+            if len(asking):
+                parts.append(best(asking["query_id"].to_numpy(), matrix(asking["q"]), some["vec_id"].to_numpy(), matrix(some["v"]), k))
         if not parts:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return (pd.concat(parts).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
