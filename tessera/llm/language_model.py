@@ -15,7 +15,7 @@ the bounds hold for new documents, and trusted ones are judged like any other.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,8 +33,8 @@ from tessera.session import cut_lineage
 UNITS = {"characters": (5, 256), "words": (2, 0x9E3779B97F4A7C15)}
 #: Values that no character has, before and after each text.
 BEGIN, END = 255, 254
-#: Bytes of text in a block, about.
-BLOCK = 32_000_000
+#: Bytes of text in a block, about, and bytes of it whose runs are worked out at a time.
+BLOCK, PART = 96_000_000, 1_000_000
 #: Trusted documents up to which their ids are broadcast; beyond, texts are shuffled to meet them.
 BROADCAST_IDS = 2_000_000
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+")
@@ -53,15 +53,16 @@ class Runs:
 
     def __init__(self, texts: list[str | None], models: np.ndarray, unit: str) -> None:
         order, base = UNITS[unit]
-        begin, end = np.full(order - 1, BEGIN, np.uint64), np.array([END], np.uint64)
+        kind = np.uint8 if unit == "characters" else np.uint64
+        begin, end = np.full(order - 1, BEGIN, kind), np.array([END], kind)
         pieces = []
         for text in texts:
             raw = (text or "").encode("utf-8", "replace")
-            pieces += [begin, np.frombuffer(raw, np.uint8).astype(np.uint64) if unit == "characters" else
-                       np.array([xxhash.xxh3_64_intdigest(w) for w in WORD.findall(raw)], np.uint64), end]
+            pieces += [begin, np.frombuffer(raw, kind) if unit == "characters" else
+                       np.array([xxhash.xxh3_64_intdigest(w) for w in WORD.findall(raw)], kind), end]
         tokens = np.concatenate(pieces)
         self.size = np.array([len(p) + 1 for p in pieces[1::3]])
-        model = np.repeat(models, self.size).astype(np.uint64)
+        model = np.repeat(models.astype(np.uint64), self.size)
         at = np.arange(len(model)) + np.repeat(np.arange(1, len(texts) + 1) * (order - 1), self.size)
 
         def key(at: np.ndarray, length: int, model: np.ndarray) -> np.ndarray:
@@ -90,7 +91,7 @@ def learn(trusted: DataFrame, unit: str) -> tuple[DataFrame, np.ndarray, np.ndar
     order, _ = UNITS[unit]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in parts(batches, "text"):
+        for b in parts(batches, "text", PART):
             found = Runs(b["text"].to_pylist(), b["half"].to_numpy(), unit)
             keys = {f"{name}{k}": keys[k] for k in range(order) for name, keys in (("run", found.run), ("before", found.before))}
             yield pa.RecordBatch.from_pydict({"model": found.model, "n": found.n} | keys)
@@ -118,6 +119,20 @@ def learn(trusted: DataFrame, unit: str) -> tuple[DataFrame, np.ndarray, np.ndar
     return counts.groupBy("run").agg(*(F.sum(c).alias(c) for c in COUNTS)), discounts, vocabulary
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], unit: str) -> Iterator[tuple[pa.RecordBatch, Runs]]:
+    """The runs of ``text`` and the model that reads it, for about ``PART`` bytes at a time."""
+    for b in parts(batches, "text", PART):
+        yield b, Runs(b["text"].to_pylist(), 1 - b["half"].to_numpy(), unit)
+
+
+def distinct_runs(batches: Iterable[pa.RecordBatch], unit: str) -> np.ndarray:
+    """All keys, in order, that the probabilities of these texts depend on."""
+    keys = np.empty(0, np.int64)
+    for _, found in runs_of(batches, unit):
+        keys = pd.unique(np.concatenate([keys, *found.run, *found.before]))
+    return np.sort(keys)
+
+
 def score(docs: DataFrame, trusted: DataFrame, unit: str = "characters") -> DataFrame:
     """``docs(text, half, ...)`` without the text, plus ``perplexity`` per token. Null counts as empty.
 
@@ -130,13 +145,9 @@ def score(docs: DataFrame, trusted: DataFrame, unit: str = "characters") -> Data
     blocks = docs.withColumn("_block", F.pmod(F.xxhash64(*docs.columns), F.lit(size // BLOCK + 1)))
     kept = [f for f in docs.schema.fields if f.name != "text"]
 
-    def found_in(block: pa.Table) -> Iterator[tuple[pa.RecordBatch, Runs]]:
-        for b in parts(block.combine_chunks().to_batches(), "text"):
-            yield b, Runs(b["text"].to_pylist(), 1 - b["half"].to_numpy(), unit)
-
-    def ask(block: pa.Table) -> pa.Table:
-        asked = np.unique(np.concatenate([np.unique(np.concatenate(found.run + found.before)) for _, found in found_in(block)]))
-        return pa.table({"_block": np.full(len(asked), block["_block"][0].as_py(), np.int64), "run": asked})
+    def ask(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = distinct_runs(batches, unit)
+        yield pa.RecordBatch.from_pydict({"_block": np.full(len(asked), key[0].as_py(), np.int64), "run": asked})
 
     def read(block: pa.Table, answers: pa.Table) -> pa.Table:
         known = answers["run"].to_numpy()
@@ -150,7 +161,7 @@ def score(docs: DataFrame, trusted: DataFrame, unit: str = "characters") -> Data
             return np.where(known[at] == keys, at, len(known) - 1)
 
         done = []
-        for b, found in found_in(block):
+        for b, found in runs_of(block.to_batches(), unit):
             p = 1 / vocabulary[found.model]
             for k, (run, before) in enumerate(zip(found.run, found.before, strict=True)):
                 at, context = find(run), find(before)
