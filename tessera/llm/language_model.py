@@ -65,20 +65,43 @@ class Runs:
         model = np.repeat(models.astype(np.uint64), self.size)
         at = np.arange(len(model)) + np.repeat(np.arange(1, len(texts) + 1) * (order - 1), self.size)
 
-        def key(at: np.ndarray, length: int, model: np.ndarray) -> np.ndarray:
-            total = (model + np.uint64(2 * length)) << np.uint64(56)
-            for j in range(length):
-                total = total + tokens[at - j] * np.uint64(pow(base, j, 2**64))
-            return total.view(np.int64)
-
-        self.where, _ = pd.factorize(key(at, order, model))
-        self.n = np.bincount(self.where)
-        some = np.empty(len(self.n), np.int64)
-        some[self.where] = np.arange(len(at))
-        at, model = at[some], model[some]  # any occurrence serves
+        # The longest runs end at every token; the oldest token is the highest digit.
+        ends = len(tokens) - order + 1
+        longest = tokens[:ends].astype(np.uint64)
+        for j in range(1, order):
+            longest *= np.uint64(base)
+            longest += tokens[j:ends + j]
+        longest = longest[at - (order - 1)] + (model << np.uint64(40))
+        # Sorted, equal runs are neighbours, and places of similar ones in a table of counts are near each other.
+        place = places_in_order(longest, 41 if unit == "characters" else 64)
+        longest = longest[place]
+        first = np.append(True, longest[1:] != longest[:-1])
+        self.where = np.empty(len(place), np.int64)
+        self.where[place] = np.cumsum(first) - 1
+        self.n = np.diff(np.append(np.flatnonzero(first), len(place)))
+        at, model = at[place[first]], model[place[first]]  # any occurrence serves
         self.model = model.astype(np.int64)
-        self.run = [key(at, k + 1, model) for k in range(order)]
-        self.before = [key(at - 1, k, model) for k in range(order)]
+        run = before = np.zeros(len(at), np.uint64)
+        self.run, self.before = [], []
+        for k in range(order):
+            token = tokens[at - k].astype(np.uint64)
+            run = run + token * np.uint64(pow(base, k, 2**64))
+            if k:
+                before = before + token * np.uint64(pow(base, k - 1, 2**64))
+            self.run.append((run + ((model + np.uint64(2 * k + 2)) << np.uint64(56))).view(np.int64))
+            self.before.append((before + ((model + np.uint64(2 * k)) << np.uint64(56))).view(np.int64))
+
+
+def places_in_order(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The places of ``keys``, each below ``2**bits``, from the smallest key to the largest.
+
+    Where a key leaves room for its place, both are sorted as one number, which is several times faster.
+    """
+    room = 64 - bits
+    if not room or len(keys) > 2**room:
+        return np.argsort(keys)
+    both = np.sort(keys << np.uint64(room) | np.arange(len(keys), dtype=np.uint64))
+    return (both & np.uint64(2**room - 1)).astype(np.int64)
 
 
 def learn(trusted: DataFrame, unit: str) -> tuple[DataFrame, np.ndarray, np.ndarray]:
@@ -127,10 +150,16 @@ def runs_of(batches: Iterable[pa.RecordBatch], unit: str) -> Iterator[tuple[pa.R
 
 def distinct_runs(batches: Iterable[pa.RecordBatch], unit: str) -> np.ndarray:
     """All keys, in order, that the probabilities of these texts depend on."""
-    keys = np.empty(0, np.int64)
+    keys, known, fresh, size = np.empty(0, np.int64), pd.Index([], np.int64), [], 0
     for _, found in runs_of(batches, unit):
-        keys = pd.unique(np.concatenate([keys, *found.run, *found.before]))
-    return np.sort(keys)
+        # A longest run that was met before brings no shorter ones.
+        new = known.get_indexer(found.run[-1]) < 0
+        fresh += [k[new] for k in (*found.run, *found.before)]
+        size += int(new.sum())
+        if size > len(keys) // 8:
+            keys, fresh, size = pd.unique(np.concatenate([keys, *fresh])), [], 0
+            known = pd.Index(keys)
+    return np.unique(np.concatenate([keys, *fresh]))
 
 
 def score(docs: DataFrame, trusted: DataFrame, unit: str = "characters") -> DataFrame:
