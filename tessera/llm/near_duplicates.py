@@ -14,14 +14,16 @@ pair is left out. Signatures settle the clear cases, and an exact comparison of
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.batches import parts
 from tessera.llm.words import mix, shingles
 from tessera.operators.graph import connected
 from tessera.operators.skew import lookup
@@ -36,7 +38,7 @@ UNLIKE, ALIKE = 0.62, 0.94
 BATCH = 1000
 #: Members in a slice of a crowded bucket; two slices meet in a task.
 SLICE = 500
-SKETCH = T.StructType([T.StructField("signature", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])
+SKETCH = [T.StructField("signature", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))]
 
 
 def throw(shingle: np.ndarray, owner: np.ndarray, n: int, until: np.ndarray) -> np.ndarray:
@@ -72,19 +74,23 @@ def signatures(parts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return out
 
 
-@F.pandas_udf(SKETCH)
-def sketch(texts: pd.Series) -> pd.DataFrame:
-    """Signature and band hashes; no bands for a text without words."""
-    out = []
-    for at in range(0, len(texts), BATCH):
-        parts = [shingles(t) for t in texts.iloc[at:at + BATCH]]
-        rows = signatures(parts)
+def sketches_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with ``signature`` and band hashes in place of ``text``; no bands for a text without words.
+
+    They come in small frames, so that a task holds few texts and signatures at a time.
+    """
+    some = (b.slice(at, BATCH) for b in batches for at in range(0, len(b), BATCH))
+    for b in parts(some, "text"):
+        found = [shingles(t) for t in b["text"].to_pylist()]
+        rows = signatures(found)
         band = np.tile(np.arange(BANDS, dtype=np.uint64), (len(rows), 1))
         for i in range(ROWS):
             band = mix(band * np.uint64(0x9E3779B97F4A7C15) + rows[:, i::ROWS])
-        out += [(r.tobytes(), b.tolist() if len(p[0]) else [])
-                for r, b, p in zip(rows, band.view(np.int64), parts, strict=True)]
-    return pd.DataFrame(out, columns=["signature", "bands"])
+        has = np.array([len(s) > 0 for s, _ in found])
+        ends = np.append(0, np.cumsum(has * BANDS)).astype(np.int32)
+        made = {"signature": pa.array([r.tobytes() for r in rows], pa.binary()),
+                "bands": pa.ListArray.from_arrays(ends, band[has].view(np.int64).ravel())}
+        yield pa.RecordBatch.from_pydict({name: b[name] for name in b.schema.names if name != "text"} | made)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -241,8 +247,8 @@ def near_duplicate_classes(docs: DataFrame, id: str, text: str, least: float = 0
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     key = F.struct(F.xxhash64("text"), F.crc32("text"), F.length("text"))
-    made = cut_lineage(texts.filter(F.col("text").isNotNull()).select("id", F.xxhash64(key).alias("key"), sketch("text").alias("s"))
-                       .select("id", "key", "s.*"))
+    keyed = texts.filter(F.col("text").isNotNull()).select("id", F.xxhash64(key).alias("key"), "text")
+    made = cut_lineage(keyed.mapInArrow(sketches_of, T.StructType([*keyed.schema.fields[:2], *SKETCH])))
     with passing_tables(docs.sparkSession):
         classes = cut_lineage(classes_of_copies(made, texts, least), keep=True)
     found = lookup(made.select("id", "key"), classes, "key", "n", "id").select("id", "class_id", "links")
